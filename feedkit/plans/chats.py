@@ -57,11 +57,16 @@ def parsed_chats(lines: DataFrame) -> DataFrame:
 
 
 def chat_rejects(lines: DataFrame) -> DataFrame:
-    """Unparsable lines with their raw text and ``reason``."""
+    """Unparsable lines with their raw text and ``reason``.
+
+    Keeps ``line_id`` and ``file_name`` when the input has them (landed files
+    streamed from a folder carry no line id).
+    """
+    keep = [c for c in ("line_id", "file_name", "line") if c in lines.columns]
     return (
         parse_chat_lines(lines)
         .where(F.col("reject_reason").isNotNull())
-        .select("line_id", "file_name", "line", F.col("reject_reason").alias("reason"))
+        .select(*keep, F.col("reject_reason").alias("reason"))
     )
 
 

@@ -241,3 +241,74 @@ def batch_audit(lines: DataFrame, stopwords: DataFrame) -> DataFrame:
 def chat_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file audit of the chat stream's batches, computed over the whole table."""
     return batch_audit(_lines(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# chat queries return; tests compare the Spark results with it.
+
+PARSED_CHATS_SQL = """
+WITH split AS (
+  SELECT line_id, file_name, arrived_at, line,
+         CASE WHEN regexp_replace(line, '~+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, '~+$', ''), '~') END AS f
+  FROM chat_lines
+),
+judged AS (
+  SELECT line_id, file_name, arrived_at, line, len(f) AS n,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS INTEGER) END AS Id,
+         f[2] AS Chat, f[3] AS Type
+  FROM split
+),
+parsed AS (SELECT * FROM judged WHERE n >= 3 AND Id IS NOT NULL),
+all_tokens AS (SELECT p.*, u.t AS chat_splits FROM parsed p, unnest(string_split(p.Chat, ' ')) AS u(t)),
+tokens AS (SELECT * FROM all_tokens WHERE NOT EXISTS (SELECT 1 FROM stopword_lines s WHERE s.stopword = all_tokens.chat_splits))
+"""
+
+CHAT_RECORDS_SQL = PARSED_CHATS_SQL + "SELECT line_id, Id, Chat, Type FROM parsed"
+CHAT_REJECTS_SQL = PARSED_CHATS_SQL + """
+SELECT line_id, file_name, line, CASE WHEN n < 3 THEN 'field_count' ELSE 'bad_id' END AS reason
+FROM judged WHERE n < 3 OR Id IS NULL
+"""
+CUSTOMER_CHATS_SQL = PARSED_CHATS_SQL + "SELECT line_id, Id, Chat FROM parsed WHERE Type = 'c'"
+KEPT_TOKENS_SQL = PARSED_CHATS_SQL + "SELECT Id, chat_splits FROM tokens"
+REPEATED_KEYWORDS_SQL = PARSED_CHATS_SQL + "SELECT chat_splits AS chatkeywords, count(*) AS occurance FROM tokens GROUP BY 1 HAVING count(*) >= 2"
+TOKEN_STOPWORD_LOOKUP_SQL = PARSED_CHATS_SQL + """
+SELECT a.Id, a.chat_splits, s.stopword FROM all_tokens a LEFT JOIN stopword_lines s ON a.chat_splits = s.stopword
+"""
+KEYWORDS_PER_CHAT_SQL = PARSED_CHATS_SQL + "SELECT Id, chat_splits AS chatkeywords, count(*) AS occurance FROM tokens GROUP BY 1, 2 HAVING count(*) >= 2"
+KEYWORDS_BY_TYPE_SQL = PARSED_CHATS_SQL + "SELECT Type, chat_splits AS chatkeywords, count(*) AS occurance FROM tokens GROUP BY 1, 2 HAVING count(*) >= 2"
+TOP_KEYWORDS_SQL = PARSED_CHATS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY occurance DESC, chatkeywords) AS INTEGER) AS rank, chatkeywords, occurance
+FROM (SELECT chat_splits AS chatkeywords, count(*) AS occurance FROM tokens GROUP BY 1)
+ORDER BY occurance DESC, chatkeywords LIMIT 20
+"""
+DISTINCT_RECORD_KEYWORDS_SQL = PARSED_CHATS_SQL + """,
+records AS (SELECT DISTINCT Id, Chat, Type FROM parsed),
+rec_tokens AS (SELECT u.t AS chat_splits FROM records r, unnest(string_split(r.Chat, ' ')) AS u(t))
+SELECT chat_splits AS chatkeywords, count(*) AS occurance FROM rec_tokens
+WHERE NOT EXISTS (SELECT 1 FROM stopword_lines s WHERE s.stopword = rec_tokens.chat_splits)
+GROUP BY 1 HAVING count(*) >= 2
+"""
+CHAT_FILE_AUDIT_SQL = PARSED_CHATS_SQL + """,
+per_file AS (
+  SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines,
+         count(*) FILTER (WHERE n >= 3 AND Id IS NOT NULL) AS parsed,
+         count(*) FILTER (WHERE NOT (n >= 3 AND Id IS NOT NULL)) AS rejected
+  FROM judged GROUP BY file_name
+),
+per_token AS (SELECT file_name, chat_splits, count(*) AS c FROM tokens GROUP BY 1, 2),
+tok AS (SELECT file_name, sum(c) AS tokens, count(*) FILTER (WHERE c >= 2) AS keywords FROM per_token GROUP BY 1)
+SELECT p.file_name, p.arrived_at, p.lines, p.parsed, p.rejected,
+       CAST(coalesce(t.tokens, 0) AS BIGINT) AS tokens, CAST(coalesce(t.keywords, 0) AS BIGINT) AS keywords
+FROM per_file p LEFT JOIN tok t USING (file_name)
+"""
+LAST_FILE_KEYWORDS_SQL = PARSED_CHATS_SQL + """,
+last_file AS (SELECT file_name FROM chat_lines GROUP BY file_name ORDER BY max(arrived_at) DESC, file_name DESC LIMIT 1)
+SELECT chat_splits AS chatkeywords, count(*) AS occurance FROM tokens
+WHERE file_name = (SELECT file_name FROM last_file) GROUP BY 1 HAVING count(*) >= 2
+"""
+HOURLY_KEYWORDS_SQL = PARSED_CHATS_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, CAST(arrived_at AS TIMESTAMP)) AS window_start, chat_splits AS chatkeywords, count(*) AS occurance
+FROM tokens GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -211,3 +211,52 @@ def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     issuer_curated(spark, tables_dir)
     chat_tokens(spark, tables_dir)
     return list_catalog(spark)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# curation queries return with the default ``as_of``; tests compare with it.
+
+STAGED_ISSUERS_SQL = """
+SELECT IssuerId, IssuerId2, CAST(IssuerId AS VARCHAR) || ' ' || CAST(IssuerId2 AS VARCHAR) AS issueridcomposite,
+       BusinessDate, StateCode AS stcd, SourceName AS srcnm, NetworkName, NetworkURL, custnum, MarketCoverage,
+       DATE '2019-11-01' AS sysdt, TIMESTAMP '2019-11-01 00:00:00' AS systs
+FROM issuer_records
+"""
+CURATED_ISSUERS_SQL = f"""
+SELECT IssuerId, IssuerId2, issueridcomposite, BusinessDate, stcd, srcnm,
+       regexp_replace(NetworkName, '[^\\p{{L}}\\p{{Nd}} ]', '', 'g') AS NetworkName,
+       NetworkURL, custnum, MarketCoverage, sysdt, systs
+FROM ({STAGED_ISSUERS_SQL}) s
+WHERE IssuerId IS NOT NULL AND IssuerId2 IS NOT NULL AND issueridcomposite IS NOT NULL AND BusinessDate IS NOT NULL
+  AND stcd IS NOT NULL AND srcnm IS NOT NULL AND NetworkName IS NOT NULL AND NetworkURL IS NOT NULL
+  AND custnum IS NOT NULL AND MarketCoverage IS NOT NULL
+"""
+CURATION_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM issuer_records) AS staged,
+       (SELECT count(*) FROM ({CURATED_ISSUERS_SQL})) AS not_null,
+       (SELECT count(*) FROM ({CURATED_ISSUERS_SQL})) AS cleaned
+"""
+CURATED_SINK_COPIES_SQL = f"""
+SELECT s.sink, c.* FROM (VALUES ('json'), ('csv'), ('table')) s(sink), ({CURATED_ISSUERS_SQL}) c
+"""
+NETWORK_NAME_CLEANING_SQL = """
+SELECT NetworkName, regexp_replace(NetworkName, '[^\\p{L}\\p{Nd} ]', '', 'g') AS cleannetworkname, count(*) AS rows
+FROM issuer_records WHERE NetworkName IS NOT NULL GROUP BY NetworkName
+"""
+CLEAN_NAME_COLLISIONS_SQL = f"""
+SELECT cleannetworkname, count(*) AS raw_names, CAST(sum(rows) AS BIGINT) AS rows
+FROM ({NETWORK_NAME_CLEANING_SQL}) GROUP BY 1 HAVING count(*) >= 2
+"""
+MONTHLY_ISSUER_VOLUME_SQL = """
+SELECT CAST(year(BusinessDate) AS INTEGER) AS yr, CAST(month(BusinessDate) AS INTEGER) AS mth, SourceName AS srcnm,
+       count(*) AS rows, count(DISTINCT IssuerId) AS issuers
+FROM issuer_records GROUP BY ALL
+"""
+URL_PROTOCOL_CASE = """CASE WHEN substring(NetworkURL, 1, 5) = 'https' THEN 'https'
+            WHEN substring(NetworkURL, 1, 4) = 'http' THEN 'http' ELSE 'noprotocal' END"""
+URL_PROTOCOL_COUNTS_SQL = f"""
+SELECT {URL_PROTOCOL_CASE} AS protocal, count(*) AS rows, count(*) FILTER (WHERE NetworkURL IS NULL) AS null_urls,
+       count(DISTINCT NetworkURL) AS distinct_urls
+FROM issuer_records GROUP BY 1
+"""

@@ -283,3 +283,105 @@ def feed_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_text(merged: DataFrame) -> DataFrame:
     """Merged rows rendered as comma-separated lines (ids decimal, dates ISO)."""
     return merged.select(render_line(ISSUER_COLUMNS).alias("line"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# feed queries return; tests compare the Spark results with it.
+
+JUDGED_FEED_LINES_SQL = """
+WITH hdr AS (SELECT file_name, line AS header FROM feed_lines WHERE line_no = 1),
+split AS (
+  SELECT l.line_id, l.file_name, l.line_no, l.feed, l.line,
+         coalesce(l.line = h.header, false) AS is_header, string_split(l.line, ',') AS f
+  FROM feed_lines l LEFT JOIN hdr h USING (file_name)
+),
+typed AS (
+  SELECT *, len(f) AS n,
+    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS INTEGER) END AS id1,
+    CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS INTEGER) END AS id2,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(f[3], '%Y-%m-%d') AS DATE) END AS d_ymd,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN CAST(try_strptime(f[3], '%d-%m-%Y') AS DATE) END AS d_dmy,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(f[3], '%d/%m/%Y') AS DATE) END AS d_dmy2
+  FROM split
+),
+dated AS (
+  SELECT *, CASE WHEN feed = 'feed1' THEN d_ymd ELSE coalesce(d_ymd, d_dmy, d_dmy2) END AS bdate FROM typed
+),
+judged AS (
+  SELECT *,
+    CASE WHEN feed = 'feed1' THEN
+           CASE WHEN n <> 10 THEN 'field_count' WHEN id1 IS NULL OR id2 IS NULL OR bdate IS NULL THEN 'bad_value' END
+         ELSE
+           CASE WHEN f[1] = '' THEN 'empty_key' WHEN n < 10 THEN 'field_count'
+                WHEN id1 IS NULL OR id2 IS NULL OR bdate IS NULL THEN 'bad_value' END
+    END AS reason0
+  FROM dated
+),
+staged AS (
+  SELECT *,
+    CASE WHEN is_header THEN 'header' WHEN line = '' THEN 'blank'
+         WHEN reason0 IS NULL THEN 'accepted' ELSE 'rejected' END AS stage
+  FROM judged
+),
+merged AS (
+  SELECT feed, id1 AS IssuerId, id2 AS IssuerId2, bdate AS BusinessDate, f[4] AS StateCode, f[5] AS SourceName,
+         f[6] AS NetworkName, f[7] AS NetworkURL, f[8] AS custnum, f[9] AS MarketCoverage, f[10] AS DentalOnlyPlan
+  FROM staged WHERE stage = 'accepted'
+)
+"""
+
+_TEN = "IssuerId, IssuerId2, BusinessDate, StateCode, SourceName, NetworkName, NetworkURL, custnum, MarketCoverage, DentalOnlyPlan"
+
+MERGED_FEED_ROWS_SQL = JUDGED_FEED_LINES_SQL + f"SELECT {_TEN} FROM merged"
+FEED1_ACCEPTED_ROWS_SQL = JUDGED_FEED_LINES_SQL + f"SELECT {_TEN} FROM merged WHERE feed = 'feed1'"
+FEED2_ACCEPTED_ROWS_SQL = JUDGED_FEED_LINES_SQL + f"SELECT {_TEN} FROM merged WHERE feed = 'feed2'"
+FEED_REJECTS_SQL = JUDGED_FEED_LINES_SQL + "SELECT file_name, line_no, feed, line, reason0 AS reason FROM staged WHERE stage = 'rejected'"
+FEED_STAGE_COUNTS_SQL = JUDGED_FEED_LINES_SQL + """,
+feeds AS (SELECT * FROM (VALUES ('feed1'), ('feed2')) t(feed)),
+stages AS (SELECT * FROM (VALUES ('raw'), ('header'), ('blank'), ('accepted'), ('rejected')) t(stage)),
+counted AS (
+  SELECT fd.feed, st.stage,
+    (SELECT count(*) FROM staged s WHERE s.feed = fd.feed AND (st.stage = 'raw' OR s.stage = st.stage)) AS rows
+  FROM feeds fd CROSS JOIN stages st
+),
+dup AS (SELECT count(*) AS m, count(DISTINCT (IssuerId, IssuerId2, BusinessDate, StateCode, SourceName, NetworkName, NetworkURL, custnum, MarketCoverage, DentalOnlyPlan)) AS d FROM merged)
+SELECT feed, stage, CAST(rows AS BIGINT) AS rows FROM counted
+UNION ALL SELECT 'merged', 'merged', m FROM dup
+UNION ALL SELECT 'merged', 'distinct', d FROM dup
+UNION ALL SELECT 'merged', 'surplus', m - d FROM dup
+"""
+DISTINCT_MERGED_ROWS_SQL = JUDGED_FEED_LINES_SQL + f"SELECT DISTINCT {_TEN} FROM merged"
+MERGED_SURPLUS_SQL = JUDGED_FEED_LINES_SQL + f"""
+SELECT CAST(count(*) AS BIGINT) AS merged, CAST((SELECT count(*) FROM (SELECT DISTINCT {_TEN} FROM merged)) AS BIGINT) AS distinct_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_TEN} FROM merged)) AS BIGINT) AS surplus
+FROM merged
+"""
+REPORT_DATE_SLICES_SQL = JUDGED_FEED_LINES_SQL + f"SELECT {_TEN} FROM merged WHERE BusinessDate IN (DATE '2019-10-01', DATE '2019-10-02')"
+FIELD_COUNT_PROFILE_SQL = JUDGED_FEED_LINES_SQL + "SELECT feed, CAST(n AS INTEGER) AS fields, count(*) AS lines FROM staged WHERE stage NOT IN ('header', 'blank') GROUP BY ALL"
+CROSS_FEED_DUPLICATES_SQL = JUDGED_FEED_LINES_SQL + f"""
+SELECT {_TEN}, count(*) FILTER (WHERE feed = 'feed1') AS feed1_copies, count(*) FILTER (WHERE feed = 'feed2') AS feed2_copies
+FROM merged GROUP BY ALL HAVING feed1_copies > 0 AND feed2_copies > 0
+"""
+ISSUER_KEY_CONFLICTS_SQL = JUDGED_FEED_LINES_SQL + f"""
+SELECT IssuerId, IssuerId2, count(*) AS distinct_rows, count(DISTINCT BusinessDate) AS business_dates
+FROM (SELECT DISTINCT {_TEN} FROM merged) GROUP BY ALL HAVING count(*) >= 2
+"""
+DAILY_FEED_COUNTS_SQL = JUDGED_FEED_LINES_SQL + f"""
+SELECT feed, BusinessDate, CAST(sum(c) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT feed, {_TEN}, count(*) AS c FROM merged GROUP BY ALL) GROUP BY feed, BusinessDate
+"""
+REJECT_REASON_COUNTS_SQL = JUDGED_FEED_LINES_SQL + """
+SELECT feed, reason0 AS reason, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM staged WHERE stage = 'rejected' GROUP BY ALL
+"""
+TOP_ISSUER_SHARE_SQL = JUDGED_FEED_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, IssuerId) AS INTEGER) AS rank, IssuerId, rows, rows / (SELECT count(*) FROM merged) AS share
+FROM (SELECT IssuerId, count(*) AS rows FROM merged GROUP BY IssuerId) ORDER BY rows DESC, IssuerId LIMIT 10
+"""
+REPEATED_MERGED_ROWS_SQL = JUDGED_FEED_LINES_SQL + f"SELECT {_TEN}, count(*) AS copies FROM merged GROUP BY ALL HAVING count(*) >= 2"
+MERGED_TEXT_LINES_SQL = JUDGED_FEED_LINES_SQL + """
+SELECT concat_ws(',', CAST(IssuerId AS VARCHAR), CAST(IssuerId2 AS VARCHAR), strftime(BusinessDate, '%Y-%m-%d'),
+       StateCode, SourceName, NetworkName, NetworkURL, custnum, MarketCoverage, DentalOnlyPlan) AS line
+FROM merged
+"""

@@ -143,3 +143,60 @@ def customer_age_by_profession(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_distinct("_c0").alias("customers"),
         F.avg(parse_decimal("_c3")).alias("avg_age"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).  The CSV parse is
+# written for the quoting the mixed file uses: a whole field in double quotes
+# holding at most one comma.
+
+MIXED_FIELDS_SQL = """
+WITH csv AS (
+  SELECT line_id, line,
+         list_transform(
+           string_split(regexp_replace(regexp_replace(line, '"([^",]*),([^"]*)"', '\\1' || chr(1) || '\\2', 'g'), '"([^"]*)"', '\\1', 'g'), ','),
+           lambda x: replace(x, chr(1), ',')) AS f
+  FROM cust_state_lines WHERE line <> ''
+),
+cols AS (
+  SELECT line_id, line, nullif(f[1], '') AS _c0, nullif(f[2], '') AS _c1, nullif(f[3], '') AS _c2,
+         nullif(f[4], '') AS _c3, nullif(f[5], '') AS _c4
+  FROM csv
+),
+customers AS (SELECT * FROM cols WHERE _c0 IS NOT NULL AND _c1 IS NOT NULL AND _c2 IS NOT NULL AND _c3 IS NOT NULL AND _c4 IS NOT NULL),
+states AS (SELECT * FROM cols WHERE _c2 IS NULL AND _c3 IS NULL AND _c4 IS NULL),
+arity AS (
+  SELECT line_id, line,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS fields
+  FROM cust_state_lines
+)
+"""
+_AGE_EXPR = "CASE WHEN regexp_full_match(trim(_c3), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(_c3) AS DOUBLE) END"
+
+COMPLETE_CUSTOMERS_SQL = MIXED_FIELDS_SQL + "SELECT line_id, _c0, _c1, _c2, _c3, _c4 FROM customers"
+STATE_RECORDS_SQL = MIXED_FIELDS_SQL + "SELECT line_id, _c0, _c1 FROM states"
+ARITY_KINDS_SQL = MIXED_FIELDS_SQL + """
+SELECT line_id, CASE len(fields) WHEN 5 THEN 'customer' ELSE 'state' END AS kind, fields FROM arity WHERE len(fields) IN (5, 2)
+"""
+DEMUX_DISAGREEMENT_SQL = MIXED_FIELDS_SQL + """
+SELECT * FROM (
+  SELECT a.line_id, a.line,
+         CASE len(a.fields) WHEN 5 THEN 'customer' WHEN 2 THEN 'state' ELSE 'none' END AS by_arity,
+         CASE WHEN c.line_id IS NOT NULL THEN 'customer' WHEN s.line_id IS NOT NULL THEN 'state' ELSE 'none' END AS by_nulls
+  FROM arity a LEFT JOIN customers c USING (line_id) LEFT JOIN states s USING (line_id)
+) WHERE by_arity <> by_nulls
+"""
+MIXED_LINE_REJECTS_SQL = MIXED_FIELDS_SQL + """
+SELECT l.line_id, l.line, CASE WHEN l.line = '' THEN 'empty' ELSE 'incomplete' END AS reason
+FROM cust_state_lines l
+WHERE l.line_id NOT IN (SELECT line_id FROM customers) AND l.line_id NOT IN (SELECT line_id FROM states)
+"""
+DUPLICATE_CUSTOMER_IDS_SQL = MIXED_FIELDS_SQL + """
+SELECT _c0, count(*) AS records, count(DISTINCT (_c1, _c2, _c3, _c4)) AS distinct_records, count(DISTINCT _c3) AS distinct_ages
+FROM customers GROUP BY _c0 HAVING count(*) >= 2
+"""
+PROFESSION_AGES_SQL = MIXED_FIELDS_SQL + f"""
+SELECT _c4 AS profession, count(*) AS records, count(DISTINCT _c0) AS customers, avg({_AGE_EXPR}) AS avg_age
+FROM customers GROUP BY _c4
+"""

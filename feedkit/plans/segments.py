@@ -204,3 +204,64 @@ def stage_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ranked": rank_segments(segment_groups(enriched)).schema,
     }
     return schema_report(spark, stages)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), default ``as_of``.
+
+def _segment_sql():
+    from .curation import STAGED_ISSUERS_SQL, URL_PROTOCOL_CASE
+    from .mixed import MIXED_FIELDS_SQL
+
+    return MIXED_FIELDS_SQL + f""",
+staged AS ({STAGED_ISSUERS_SQL}),
+enriched AS (
+  SELECT i.IssuerId, i.IssuerId2, i.issueridcomposite, CAST(month(i.BusinessDate) AS INTEGER) AS mth,
+         CAST(year(i.BusinessDate) AS INTEGER) AS yr, i.stcd, i.srcnm, i.NetworkName,
+         regexp_replace(i.NetworkName, '[^\\p{{L}}\\p{{Nd}} ]', '', 'g') AS cleannetworkname, i.NetworkURL,
+         {URL_PROTOCOL_CASE.replace('NetworkURL', 'i.NetworkURL')} AS protocal,
+         i.custnum, i.MarketCoverage, i.sysdt AS curdt, i.systs AS curts, st._c1 AS statedesc, cu._c3 AS age, cu._c4 AS profession
+  FROM staged i JOIN states st ON i.stcd = st._c0 JOIN customers cu ON i.custnum = cu._c0
+),
+groups AS (
+  SELECT avg(CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(age) AS DOUBLE) END) AS Avgage,
+         count(*) AS countage, statedesc, protocal, profession
+  FROM enriched GROUP BY statedesc, protocal, profession
+)
+"""
+
+
+ENRICHED_ISSUERS_SQL = _segment_sql() + "SELECT * FROM enriched"
+RANKED_SEGMENTS_SQL = _segment_sql() + """
+SELECT CAST(row_number() OVER (PARTITION BY protocal ORDER BY countage, statedesc NULLS FIRST, profession NULLS FIRST) AS INTEGER) AS seq_num,
+       Avgage, countage, statedesc, protocal, profession
+FROM groups
+"""
+TOP3_SEGMENTS_SQL = _segment_sql() + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (PARTITION BY protocal ORDER BY countage DESC, statedesc NULLS FIRST, profession NULLS FIRST) AS INTEGER) AS seq_num,
+         Avgage, countage, statedesc, protocal, profession
+  FROM groups) WHERE seq_num <= 3
+"""
+UNMATCHED_ISSUER_ROWS_SQL = _segment_sql() + """,
+tagged AS (
+  SELECT CASE WHEN stcd IS NULL OR stcd NOT IN (SELECT _c0 FROM states WHERE _c0 IS NOT NULL) THEN 'no_state'
+              WHEN custnum IS NULL OR custnum NOT IN (SELECT _c0 FROM customers) THEN 'no_customer' END AS reason,
+         stcd, custnum
+  FROM staged
+)
+SELECT reason, count(*) AS rows,
+       CASE WHEN reason = 'no_state' THEN count(DISTINCT stcd) ELSE count(DISTINCT custnum) END AS distinct_keys,
+       CASE WHEN reason = 'no_state' THEN count(*) FILTER (WHERE stcd IS NULL) ELSE count(*) FILTER (WHERE custnum IS NULL) END AS null_keys
+FROM tagged WHERE reason IS NOT NULL GROUP BY reason
+"""
+STATE_PROTOCOL_MIX_SQL = _segment_sql().replace("WITH csv AS", "WITH csv AS", 1) + """
+SELECT st._c1 AS statedesc, CASE WHEN substring(i.NetworkURL, 1, 5) = 'https' THEN 'https'
+            WHEN substring(i.NetworkURL, 1, 4) = 'http' THEN 'http' ELSE 'noprotocal' END AS protocal,
+       count(*) AS rows, count(DISTINCT i.IssuerId) AS issuers
+FROM staged i JOIN states st ON i.stcd = st._c0 GROUP BY 1, 2
+"""
+TOP_CUSTOMERS_SQL = _segment_sql() + """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, custnum) AS INTEGER) AS rank, custnum, rows, rows / (SELECT count(*) FROM enriched) AS share
+FROM (SELECT custnum, count(*) AS rows FROM enriched GROUP BY custnum) ORDER BY rows DESC, custnum LIMIT 10
+"""

@@ -30,13 +30,26 @@ def lookup(
     return fact.join(d, fact[fact_key] == d[dim_key], how).drop(d[dim_key])
 
 
-def exclude(df: DataFrame, col: str, values: DataFrame, value_col: str, null_aware: bool = False) -> DataFrame:
+def exclude(
+    df: DataFrame,
+    col: str,
+    values: DataFrame,
+    value_col: str,
+    null_aware: bool = False,
+    broadcast: bool | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no value of ``values.value_col``.
 
     ``null_aware=True`` gives SQL ``NOT IN`` semantics: if ``values`` holds a
-    NULL, no row survives, and a NULL ``col`` never survives.
+    NULL, no row survives, and a NULL ``col`` never survives.  ``broadcast``
+    is ``None`` to check the size of ``values`` first, or the caller's own
+    decision when it has already checked.
     """
-    v = broadcast_if_small(values.select(F.col(value_col).alias("_v")))
+    v = values.select(F.col(value_col).alias("_v"))
+    if broadcast is None:
+        v = broadcast_if_small(v)
+    elif broadcast:
+        v = F.broadcast(v)
     if not null_aware:
         return df.join(v, df[col] == v["_v"], "left_anti")
     # NOT IN as a null-aware anti join: Spark plans it without a cartesian product.

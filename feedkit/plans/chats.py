@@ -62,12 +62,13 @@ def chat_rejects(lines: DataFrame) -> DataFrame:
     Keeps ``line_id`` and ``file_name`` when the input has them (landed files
     streamed from a folder carry no line id).
     """
-    keep = [c for c in ("line_id", "file_name", "line") if c in lines.columns]
-    return (
-        parse_chat_lines(lines)
-        .where(F.col("reject_reason").isNotNull())
-        .select(*keep, F.col("reject_reason").alias("reason"))
-    )
+    return chat_rejects_of(parse_chat_lines(lines))
+
+
+def chat_rejects_of(judged: DataFrame) -> DataFrame:
+    """The rejects of already judged lines (output of ``parse_chat_lines``)."""
+    keep = [c for c in ("line_id", "file_name", "line") if c in judged.columns]
+    return judged.where(F.col("reject_reason").isNotNull()).select(*keep, F.col("reject_reason").alias("reason"))
 
 
 def all_tokens(chats: DataFrame, keep: tuple[str, ...] = ("Id",)) -> DataFrame:
@@ -75,14 +76,22 @@ def all_tokens(chats: DataFrame, keep: tuple[str, ...] = ("Id",)) -> DataFrame:
     return chats.select(*keep, F.explode(tokenize("Chat")).alias("chat_splits"))
 
 
-def remove_stopwords(tokens: DataFrame, stopwords: DataFrame, col: str = "chat_splits") -> DataFrame:
-    """Tokens equal to no stop word (exact, case-sensitive, untrimmed)."""
-    return exclude(tokens, col, stopwords, "stopword")
+def remove_stopwords(
+    tokens: DataFrame, stopwords: DataFrame, col: str = "chat_splits", broadcast: bool | None = None
+) -> DataFrame:
+    """Tokens equal to no stop word (exact, case-sensitive, untrimmed).
+
+    The list is broadcast after a size check unless ``broadcast`` says
+    otherwise.
+    """
+    return exclude(tokens, col, stopwords, "stopword", broadcast=broadcast)
 
 
-def keyword_tokens(lines: DataFrame, stopwords: DataFrame, keep: tuple[str, ...] = ("Id",)) -> DataFrame:
+def keyword_tokens(
+    lines: DataFrame, stopwords: DataFrame, keep: tuple[str, ...] = ("Id",), broadcast: bool | None = None
+) -> DataFrame:
     """Parsed chat lines to kept tokens: ``keep`` columns plus ``chat_splits``."""
-    return remove_stopwords(all_tokens(parsed_chats(lines), keep), stopwords)
+    return remove_stopwords(all_tokens(parsed_chats(lines), keep), stopwords, broadcast=broadcast)
 
 
 def repeated_keywords(tokens: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -30,6 +30,14 @@ RECOMMENDED_CONF = {
 
 # Row bound under which a dimension or per-file lookup is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Byte bound for the same decision when Spark's plan statistics can prove it.
+# Statistics of file scans count stored (compressed) bytes, so the bound stays
+# near Spark's own automatic broadcast threshold.
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+
+# Logical operators whose size estimate never undercounts their output: a
+# scan's estimate is its files' size, and filters and projections only shrink.
+_BOUNDED_OPERATORS = ("Project", "Filter", "Relation", "LocalRelation", "LogicalRDD", "Deduplicate", "Aggregate")
 
 
 def builder(app_name: str = "feedkit", master: str | None = None, **conf: str) -> SparkSession.Builder:
@@ -90,13 +98,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate for ``df`` when it is an upper bound, else ``None``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stops early on a large
-    side.  A side over the bound is returned unmarked and joins by shuffle,
-    where adaptive execution can still split skewed keys.
+    Only plans built from scans, filters, projections and aggregates qualify;
+    a join or a generator (explode) can produce more than its estimate.
+    """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+        nodes = [line.strip(" :+-") for line in plan.treeString().splitlines()]
+        if any(n and not n.startswith(_BOUNDED_OPERATORS) for n in nodes):
+            return None
+        return int(str(plan.stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small.
+
+    Proof is either Spark's plan statistics (for plans whose estimate is an
+    upper bound) staying within ``max_bytes``, or a count that reads at most
+    ``max_rows + 1`` rows and so stops early on a large side.  A side over the
+    bound is returned unmarked and joins by shuffle, where adaptive execution
+    can still split skewed keys.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -22,21 +22,51 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.chats import batch_audit, chat_keyword_batch, keyword_tokens, publish_tokens
+from ..plans.chats import (
+    all_tokens,
+    chat_rejects_of,
+    keyword_tokens,
+    parse_chat_lines,
+    publish_tokens,
+    remove_stopwords,
+    repeated_keywords,
+)
+from ..session import broadcast_if_small
 from ..sources.files import stream_lines
 from ..sources.sinks import write_json
 
+AUDIT_SCHEMA = (
+    "batch_id bigint, arrived_at timestamp, lines bigint, parsed bigint, rejected bigint, tokens bigint, keywords bigint"
+)
+
 StopwordLoader = Callable[[SparkSession], DataFrame]
 
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer``; ``state_partitions`` fixes the number of state-store partitions.
+
+    A stateful stream keeps the partition count it first started with, so
+    the setting only matters on the first start of a checkpoint.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
+    if state_partitions is None:
+        return writer.start()
+    spark = writer._spark if hasattr(writer, "_spark") else None
+    conf = spark.conf if spark is not None else None
+    previous = conf.get("spark.sql.shuffle.partitions") if conf is not None else None
+    if conf is not None:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        if conf is not None:
+            conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def keyword_batch_function(
@@ -48,27 +78,48 @@ def keyword_batch_function(
     """The per-batch keyword job for ``foreachBatch``.
 
     Writes under ``out_dir``: ``keywords`` (JSON lines, replaced each batch),
-    ``rejects/batch_id=<n>`` and ``audit/batch_id=<n>``; replaces the catalog
-    table ``database.tokens_table``.  Empty batches change nothing.
+    ``rejects/batch_id=<n>`` and ``audit/batch_id=<n>`` (lines, parsed,
+    rejected, tokens and keywords of the batch); replaces the catalog table
+    ``database.tokens_table`` with the batch's tokens ordered by ``Id``.
+    Empty batches change nothing.  The audit figures are observed while the
+    outputs are written, so they cost no extra pass over the batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        batch = batch.persist()
+        sw = broadcast_if_small(stopwords(spark).select("stopword"))
+        line_obs, token_obs, keyword_obs = Observation(), Observation(), Observation()
+        parsed = parse_chat_lines(batch).persist()
         try:
-            sw = stopwords(spark).select("stopword").persist()
-            result = chat_keyword_batch(batch, sw)
-            result.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
-            batch_audit(batch, sw).write.mode("overwrite").parquet(f"{out_dir}/audit/batch_id={batch_id}")
-            publish_tokens(
-                keyword_tokens(batch, sw, keep=("Id", "file_name", "line")), tokens_table, database, ("line",)
+            observed = parsed.observe(
+                line_obs,
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if(F.col("reject_reason").isNull()).alias("parsed"),
+                F.max("arrived_at").alias("arrived_at"),
             )
-            write_json(result.keywords, f"{out_dir}/keywords")
-            sw.unpersist()
+            chat_rejects_of(observed).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+            tokens = remove_stopwords(
+                all_tokens(parsed.where(F.col("reject_reason").isNull()), keep=("Id", "line")), sw, broadcast=False
+            ).persist()
+            publish_tokens(tokens.observe(token_obs, F.count(F.lit(1)).alias("tokens")), tokens_table, database, ("line",))
+            keywords = repeated_keywords(tokens).observe(keyword_obs, F.count(F.lit(1)).alias("keywords"))
+            write_json(keywords, f"{out_dir}/keywords")
+            tokens.unpersist()
+            seen = line_obs.get
+            audit = {
+                "batch_id": batch_id,
+                "arrived_at": seen["arrived_at"],
+                "lines": seen["lines"],
+                "parsed": seen["parsed"],
+                "rejected": seen["lines"] - seen["parsed"],
+                "tokens": token_obs.get["tokens"],
+                "keywords": keyword_obs.get["keywords"],
+            }
+            spark.createDataFrame([audit], AUDIT_SCHEMA).write.mode("overwrite").json(f"{out_dir}/audit/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return process
 
@@ -95,8 +146,8 @@ def latest_keywords(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_audit(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Audit rows recorded by the keyword stream, one per processed file."""
-    return spark.read.option("basePath", f"{out_dir}/audit").parquet(f"{out_dir}/audit")
+    """Audit rows recorded by the keyword stream, one per non-empty batch."""
+    return spark.read.schema(AUDIT_SCHEMA).json(f"{out_dir}/audit")
 
 
 def _update_log_writer(out_dir: str, columns: list) -> Callable[[DataFrame, int], None]:
@@ -113,15 +164,19 @@ def start_running_keywords(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep total token counts across batches; each batch publishes the changed totals."""
+    """Keep total token counts across batches; each batch publishes the changed totals.
+
+    Every arriving file is its own micro-batch.
+    """
     tokens = keyword_tokens(stream_lines(spark, landing_dir, max_files_per_trigger=1), stopwords, keep=())
     counts = tokens.groupBy("chat_splits").agg(F.count(F.lit(1)).alias("occurance"))
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_update_log_writer(out_dir, [F.col("chat_splits").alias("chatkeywords"), "occurance"]))
     )
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def running_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2) -> DataFrame:
@@ -143,6 +198,8 @@ def start_hourly_keywords(
     trigger: dict | None = None,
     window: str = "1 hour",
     lateness: str = "0 seconds",
+    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Token counts per arrival window; each batch publishes the windows it changed.
 
@@ -150,7 +207,7 @@ def start_hourly_keywords(
     arrival by ``lateness``; a window's count is final once the watermark has
     passed its end, and its state is then dropped.
     """
-    lines = stream_lines(spark, landing_dir, max_files_per_trigger=1)
+    lines = stream_lines(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     tokens = keyword_tokens(lines, stopwords, keep=("arrived_at",))
     counts = (
         tokens.withWatermark("arrived_at", lateness)
@@ -159,7 +216,7 @@ def start_hourly_keywords(
     )
     cols = [F.col("w.start").alias("window_start"), F.col("chat_splits").alias("chatkeywords"), "occurance"]
     writer = counts.writeStream.outputMode("update").foreachBatch(_update_log_writer(out_dir, cols))
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions)
 
 
 def hourly_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2) -> DataFrame:

@@ -80,6 +80,18 @@ def segment_stats(df: DataFrame, keys: list[str], measure: Column, avg_name: str
     return df.groupBy(*keys).agg(F.avg(measure).alias(avg_name), F.count(F.lit(1)).alias(count_name))
 
 
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values, as a double.
+
+    Uses a DataSketches HLL sketch: small sets are kept as exact lists of
+    hashed coupons, so few distinct values count exactly, and large sets carry
+    a relative standard error of about ``1.04 / sqrt(2 ** lg_k)`` (0.8% at the
+    default).  Sketches are small, partially aggregated before the shuffle and
+    mergeable.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
 def stage_counts(counts: dict[str, Column]) -> list[Column]:
     """``count_if`` aggregates, one per named condition, to run in a single pass."""
     return [F.count_if(cond).alias(name) for name, cond in counts.items()]

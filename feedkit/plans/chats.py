@@ -207,12 +207,12 @@ def chat_keywords_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def chat_distinct_tokens_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact token rows and estimated distinct tokens (HyperLogLog, ~1% error) per UTC arrival day."""
+    """Exact token rows and estimated distinct tokens (HLL sketch, ~0.8% error) per UTC arrival day."""
     tokens = keyword_tokens(_lines(spark, tables_dir), _stopwords(spark, tables_dir), keep=("arrived_at",))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
     return tokens.groupBy(day.alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("chat_splits", 0.01).cast("double").alias("distinct_tokens"),
+        agg.approx_distinct("chat_splits").alias("distinct_tokens"),
     )
 
 

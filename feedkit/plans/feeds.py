@@ -257,10 +257,10 @@ def issuer_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_distinct_issuers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct issuers (HyperLogLog, ~1% error) and exact rows per business date."""
+    """Estimated distinct issuers (HLL sketch: exact for small sets, ~0.8% error beyond) and exact rows per business date."""
     m = _merged(spark, tables_dir)
     return m.groupBy("BusinessDate").agg(
-        F.approx_count_distinct("IssuerId", 0.01).cast("double").alias("issuers"),
+        agg.approx_distinct("IssuerId").alias("issuers"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -168,11 +168,11 @@ def top_customers_by_rows(spark: SparkSession, tables_dir: str, as_of: dt.dateti
 
 
 def segment_distinct_customers_approx(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
-    """Exact rows and estimated distinct customers (HyperLogLog, ~1% error) per segment."""
+    """Exact rows and estimated distinct customers (HLL sketch: exact for small sets, ~0.8% error beyond) per segment."""
     e = _enriched(spark, tables_dir, as_of)
     return e.groupBy(*SEGMENT_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("custnum", 0.01).cast("double").alias("customers"),
+        agg.approx_distinct("custnum").alias("customers"),
     )
 
 

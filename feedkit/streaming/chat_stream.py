@@ -33,7 +33,6 @@ from ..plans.chats import (
     parse_chat_lines,
     publish_tokens,
     remove_stopwords,
-    repeated_keywords,
 )
 from ..session import broadcast_if_small
 from ..sources.files import stream_lines
@@ -82,7 +81,8 @@ def keyword_batch_function(
     rejected, tokens and keywords of the batch); replaces the catalog table
     ``database.tokens_table`` with the batch's tokens ordered by ``Id``.
     Empty batches change nothing.  The audit figures are observed while the
-    outputs are written, so they cost no extra pass over the batch.
+    rejects and keywords are written (token totals are the sum of the
+    per-token counts), so they cost no extra pass over the batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +90,7 @@ def keyword_batch_function(
             return
         spark = batch.sparkSession
         sw = broadcast_if_small(stopwords(spark).select("stopword"))
-        line_obs, token_obs, keyword_obs = Observation(), Observation(), Observation()
+        line_obs, count_obs = Observation(), Observation()
         parsed = parse_chat_lines(batch).persist()
         try:
             observed = parsed.observe(
@@ -103,9 +103,17 @@ def keyword_batch_function(
             tokens = remove_stopwords(
                 all_tokens(parsed.where(F.col("reject_reason").isNull()), keep=("Id", "line")), sw, broadcast=False
             ).persist()
-            publish_tokens(tokens.observe(token_obs, F.count(F.lit(1)).alias("tokens")), tokens_table, database, ("line",))
-            keywords = repeated_keywords(tokens).observe(keyword_obs, F.count(F.lit(1)).alias("keywords"))
-            write_json(keywords, f"{out_dir}/keywords")
+            publish_tokens(tokens, tokens_table, database, ("line",))
+            counts = (
+                tokens.groupBy(F.col("chat_splits").alias("chatkeywords"))
+                .agg(F.count(F.lit(1)).alias("occurance"))
+                .observe(
+                    count_obs,
+                    F.coalesce(F.sum("occurance"), F.lit(0)).alias("tokens"),
+                    F.count_if(F.col("occurance") >= 2).alias("keywords"),
+                )
+            )
+            write_json(counts.where(F.col("occurance") >= 2), f"{out_dir}/keywords")
             tokens.unpersist()
             seen = line_obs.get
             audit = {
@@ -114,8 +122,8 @@ def keyword_batch_function(
                 "lines": seen["lines"],
                 "parsed": seen["parsed"],
                 "rejected": seen["lines"] - seen["parsed"],
-                "tokens": token_obs.get["tokens"],
-                "keywords": keyword_obs.get["keywords"],
+                "tokens": count_obs.get["tokens"],
+                "keywords": count_obs.get["keywords"],
             }
             spark.createDataFrame([audit], AUDIT_SCHEMA).write.mode("overwrite").json(f"{out_dir}/audit/batch_id={batch_id}")
         finally:

@@ -1,7 +1,16 @@
 """Column-level functions: JVM-side expressions, no Python per row."""
 
 from .parsing import DATE_FORMATS, parse_date, parse_decimal, parse_int, split_fields
-from .text import NO_PROTOCOL, SPECIAL_CHARS, clean_text, composite_key, render_line, tokenize, url_protocol
+from .text import (
+    NO_PROTOCOL,
+    SPECIAL_CHARS,
+    clean_text,
+    composite_key,
+    register_text_cleaner,
+    render_line,
+    tokenize,
+    url_protocol,
+)
 
 __all__ = [
     "DATE_FORMATS",
@@ -12,6 +21,7 @@ __all__ = [
     "parse_date",
     "parse_decimal",
     "parse_int",
+    "register_text_cleaner",
     "render_line",
     "split_fields",
     "tokenize",

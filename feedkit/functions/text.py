@@ -53,3 +53,17 @@ def tokenize(c: ColumnOrName, sep: str = " ") -> Column:
 def render_line(cols: list[ColumnOrName], sep: str = ",") -> Column:
     """Join values as text by ``sep``: dates as yyyy-MM-dd, NULL as empty."""
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def register_text_cleaner(spark, name: str = "clean_text", pattern: str = SPECIAL_CHARS) -> str:
+    """Register ``name(s STRING)`` for SQL, removing every character matching ``pattern``.
+
+    It is a SQL function, not a Python UDF: Catalyst inlines its body, so
+    queries using it keep whole-stage code generation.  Returns ``name``.
+    """
+    literal = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING "
+        f"RETURN regexp_replace(s, '{literal}', '')"
+    )
+    return name

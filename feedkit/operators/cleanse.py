@@ -147,3 +147,80 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
 def slice_by_date(df: DataFrame, col: str, dates: list[str]) -> dict[str, DataFrame]:
     """One filtered DataFrame per date (ISO text)."""
     return {d: df.where(F.col(col) == F.lit(d).cast("date")) for d in dates}
+
+
+# ----------------------------------------------------------------------------
+# Building blocks for line-level cleansing of any delimited text.  Each takes
+# and returns a DataFrame, so they chain with ``DataFrame.transform``.
+
+
+def drop_header(lines: DataFrame, headers: DataFrame | None = None, header: str | None = None) -> DataFrame:
+    """Remove every line equal to its file's header (or to one given ``header``)."""
+    if header is not None:
+        return lines.where(F.col("line") != F.lit(header))
+    headers = headers if headers is not None else file_headers(lines)
+    with_header = attach_headers(lines, headers)
+    return with_header.where(F.col("header").isNull() | (F.col("line") != F.col("header"))).drop("header")
+
+
+def drop_blank(lines: DataFrame) -> DataFrame:
+    """Remove empty lines; lines of spaces stay."""
+    return lines.where(F.length("line") > 0)
+
+
+def with_fields(lines: DataFrame, sep: str = ",", keep_trailing: bool = True) -> DataFrame:
+    """Add ``fields``: the line split at every ``sep``."""
+    return lines.withColumn("fields", split_fields("line", sep, keep_trailing))
+
+
+def require_arity(df: DataFrame, n: int) -> DataFrame:
+    """Rows whose ``fields`` number exactly ``n``."""
+    return df.where(F.size("fields") == n)
+
+
+def arity_rejects(df: DataFrame, n: int) -> DataFrame:
+    """Rows whose ``fields`` do not number ``n``, with reason ``field_count``."""
+    return df.where(F.size("fields") != n).withColumn("reason", F.lit(FIELD_COUNT))
+
+
+def require_key(df: DataFrame, i: int = 0) -> DataFrame:
+    """Rows whose field ``i`` is present and not empty."""
+    return df.where(F.get("fields", i) != "")
+
+
+def key_rejects(df: DataFrame, i: int = 0) -> DataFrame:
+    """Rows whose field ``i`` is empty or missing, with reason ``empty_key``."""
+    return df.where(F.coalesce(F.get("fields", i) == "", F.lit(True))).withColumn("reason", F.lit(EMPTY_KEY))
+
+
+def bind_fields(df: DataFrame, rule: FeedRule = ARITY_RULE) -> tuple[DataFrame, DataFrame]:
+    """Typed issuer rows and rejects of already filtered lines, under one feed rule."""
+    judged = classify_lines(df.withColumn("header", F.lit(None).cast("string")).withColumn("_feed", F.lit("x")), {"x": rule}, "_feed")
+    return accepted_rows(judged), judged.where(F.col("stage") == REJECTED).drop("_feed", "header")
+
+
+def apply_schema(df: DataFrame, schema) -> DataFrame:
+    """Name columns by position and convert them to ``schema``'s types.
+
+    Values that do not convert become NULL rather than failing the job.
+    """
+    named = df.toDF(*schema.fieldNames())
+    return named.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def merge(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; repeats are kept."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row holding the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def preview(df: DataFrame, n: int = 20, *order) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (a bounded top-n, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)

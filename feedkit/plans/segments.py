@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_decimal
-from ..functions.text import clean_text, url_protocol
+from ..functions.text import clean_text, register_text_cleaner, url_protocol
 from ..operators import aggregate as agg
 from ..session import broadcast_if_small, run_folder
+from ..sources.catalog import run_sql
 from ..sources.files import load_table
 from ..sources.sinks import write_jdbc, write_parquet
 from .curation import DEFAULT_AS_OF, stage_issuers
@@ -68,6 +69,36 @@ def enrich(staged: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -
     )
 
 
+ENRICH_QUERY = """
+SELECT IssuerId, IssuerId2, issueridcomposite, month(BusinessDate) AS mth, year(BusinessDate) AS yr,
+       stcd, srcnm, NetworkName, {cleaner}(NetworkName) AS cleannetworkname, NetworkURL,
+       CASE WHEN substring(NetworkURL, 1, 5) = 'https' THEN 'https'
+            WHEN substring(NetworkURL, 1, 4) = 'http' THEN 'http' ELSE 'noprotocal' END AS protocal,
+       custnum, MarketCoverage, sysdt AS curdt, systs AS curts, st._c1 AS statedesc, cust._c3 AS age, cust._c4 AS profession
+FROM {{issuers}} ins
+JOIN {{states}} st ON ins.stcd = st._c0
+JOIN {{customers}} cust ON ins.custnum = cust._c0
+"""
+
+
+def enrich_sql(staged: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -> DataFrame:
+    """The enrichment written as Spark SQL over the three inputs.
+
+    The network-name cleaner is a registered SQL function, which Catalyst
+    inlines; the plan matches ``enrich`` apart from join hints.
+    """
+    spark = staged.sparkSession
+    cleaner = register_text_cleaner(spark, "clean_network_name")
+    query = ENRICH_QUERY.format(cleaner=cleaner)
+    return run_sql(
+        spark,
+        query,
+        issuers=staged,
+        states=broadcast_if_small(state_recs),
+        customers=broadcast_if_small(customer_recs),
+    )
+
+
 def segment_groups(enriched: DataFrame) -> DataFrame:
     """Average readable age and row count per (statedesc, protocal, profession)."""
     return agg.segment_stats(enriched, SEGMENT_KEYS, parse_decimal("age"))

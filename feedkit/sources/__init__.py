@@ -1,6 +1,6 @@
 """Sources, sinks and catalog access."""
 
-from .catalog import list_catalog, schema_report
+from .catalog import list_catalog, register_views, run_sql, schema_report
 from .files import (
     load_table,
     parse_csv_line,
@@ -35,7 +35,9 @@ __all__ = [
     "read_table",
     "read_typed_csv",
     "read_word_list",
+    "register_views",
     "replace_table",
+    "run_sql",
     "schema_report",
     "stream_lines",
     "write_delimited",

@@ -50,3 +50,15 @@ def schema_report(spark: SparkSession, stages: dict[str, T.StructType]) -> DataF
         for i, f in enumerate(schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)
+
+
+def register_views(**dfs: DataFrame) -> list[str]:
+    """Name DataFrames as temporary views for SQL; returns the names."""
+    for name, df in dfs.items():
+        df.createOrReplaceTempView(name)
+    return list(dfs)
+
+
+def run_sql(spark: SparkSession, query: str, **dfs: DataFrame) -> DataFrame:
+    """Run SQL whose ``{name}`` placeholders refer to the given DataFrames."""
+    return spark.sql(query, **dfs)

@@ -235,3 +235,9 @@ def hourly_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2)
         .agg(F.max("occurance").alias("occurance"))
         .where(F.col("occurance") >= min_count)
     )
+
+
+def preview_stream(stream: DataFrame, n: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch to the console (for watching a feed)."""
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()

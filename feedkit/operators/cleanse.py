@@ -62,17 +62,21 @@ def attach_headers(lines: DataFrame, headers: DataFrame, file_col: str = "file_n
     return lines.join(broadcast_if_small(headers), file_col, "left")
 
 
-def _rule_columns(fields: Column, rule: FeedRule) -> tuple[Column, Column, list[Column]]:
-    """(reject reason or NULL, has-right-count flag, typed values) under one rule."""
-    n = F.size(fields)
-    count_ok = (n == rule.exact_fields) if rule.exact_fields is not None else (n >= rule.min_fields)
+def _typed_values(fields: Column, rule: FeedRule) -> list[Column]:
+    """The ten issuer values under one rule: ids and date parsed, text as split."""
     f = [F.get(fields, i) for i in range(len(rule.columns))]
-    typed = [parse_int(f[0]), parse_int(f[1]), parse_date(f[2], rule.date_formats)] + f[3:]
-    values_ok = typed[0].isNotNull() & typed[1].isNotNull() & typed[2].isNotNull()
+    return [parse_int(f[0]), parse_int(f[1]), parse_date(f[2], rule.date_formats)] + f[3:]
+
+
+def _reject_reason(rule: FeedRule) -> Column:
+    """The rule's reject reason from already computed columns, NULL when accepted."""
+    n = F.col("n_fields")
+    count_ok = (n == rule.exact_fields) if rule.exact_fields is not None else (n >= rule.min_fields)
+    values_ok = F.col("IssuerId").isNotNull() & F.col("IssuerId2").isNotNull() & F.col("BusinessDate").isNotNull()
     reason = F.when(~count_ok, F.lit(FIELD_COUNT)).when(~values_ok, F.lit(BAD_VALUE))
     if rule.key_required:
-        reason = F.when(f[0] == "", F.lit(EMPTY_KEY)).otherwise(reason)
-    return reason, count_ok, typed
+        reason = F.when(F.get(F.col("_fields"), 0) == "", F.lit(EMPTY_KEY)).otherwise(reason)
+    return reason
 
 
 def classify_lines(
@@ -87,25 +91,32 @@ def classify_lines(
     typed issuer columns (meaningful for accepted lines only).  A line equal
     to its file's header is a header copy wherever it occurs; an empty line
     is blank; a line of spaces is judged like any other.
+
+    Each step refers to the columns of the step before, so a line is split
+    once and each value parsed once.  ``stage`` is guarded by an always-true
+    test on the partition id, which Spark treats as nondeterministic: the
+    optimizer then keeps a later filter on ``stage`` above this projection
+    instead of copying the whole parse into the filter and running it twice.
     """
     rules = rules or DEFAULT_FEED_RULES
     seps = {r.sep for r in rules.values()}
     if len(seps) != 1:
         raise ValueError("all feeds of one classification must share a separator")
-    fields = split_fields("line", seps.pop(), keep_trailing=True)
-    split = lines.withColumn("_fields", fields)
+    split = lines.withColumn("_fields", split_fields("line", seps.pop(), keep_trailing=True)).withColumn(
+        "n_fields", F.size("_fields")
+    )
 
-    reason: Column | None = None
     typed: list[Column] | None = None
+    reason: Column | None = None
     for feed, rule in rules.items():
-        r, _, t = _rule_columns(F.col("_fields"), rule)
         is_feed = F.col(feed_col) == feed
+        t = _typed_values(F.col("_fields"), rule)
+        typed = [F.when(is_feed, c) for c in t] if typed is None else [prev.when(is_feed, c) for prev, c in zip(typed, t)]
+        r = _reject_reason(rule)
         reason = F.when(is_feed, r) if reason is None else reason.when(is_feed, r)
-        typed = [F.when(is_feed, c) for c in t] if typed is None else [
-            prev.when(is_feed, c) for prev, c in zip(typed, t)
-        ]
     reason = reason.otherwise(F.lit("unknown_feed"))
 
+    valued = split.withColumns(dict(zip(ISSUER_COLUMNS, typed)))
     line = F.col("line")
     stage = (
         F.when(line == F.col("header"), F.lit(HEADER))
@@ -113,13 +124,9 @@ def classify_lines(
         .when(F.col("_reason").isNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    out = split.withColumn("_reason", reason).withColumns(
-        {name: c for name, c in zip(ISSUER_COLUMNS, typed)}
-    )
-    out = out.withColumn("stage", stage).withColumn(
-        "reject_reason", F.when(F.col("stage") == REJECTED, F.col("_reason"))
-    ).withColumn("n_fields", F.size("_fields"))
-    return out.drop("_fields", "_reason")
+    judged = valued.withColumn("_reason", reason).withColumn("stage", F.when(F.spark_partition_id() >= 0, stage))
+    marked = judged.withColumn("reject_reason", F.when(F.col("stage") == REJECTED, F.col("_reason")))
+    return marked.drop("_fields", "_reason")
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:

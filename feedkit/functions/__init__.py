@@ -1,5 +1,6 @@
 """Column-level functions: JVM-side expressions, no Python per row."""
 
+from .barrier import pinned
 from .parsing import DATE_FORMATS, parse_date, parse_decimal, parse_int, split_fields
 from .text import (
     NO_PROTOCOL,
@@ -21,6 +22,7 @@ __all__ = [
     "parse_date",
     "parse_decimal",
     "parse_int",
+    "pinned",
     "register_text_cleaner",
     "render_line",
     "split_fields",

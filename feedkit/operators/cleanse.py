@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.barrier import pinned
 from ..functions.parsing import parse_date, parse_int, split_fields
 from ..schemas import ISSUER_COLUMNS
 from ..session import broadcast_if_small
@@ -93,10 +94,8 @@ def classify_lines(
     is blank; a line of spaces is judged like any other.
 
     Each step refers to the columns of the step before, so a line is split
-    once and each value parsed once.  ``stage`` is guarded by an always-true
-    test on the partition id, which Spark treats as nondeterministic: the
-    optimizer then keeps a later filter on ``stage`` above this projection
-    instead of copying the whole parse into the filter and running it twice.
+    once and each value parsed once.  ``stage`` is pinned, so a later filter
+    on it reads the computed value instead of repeating the parse.
     """
     rules = rules or DEFAULT_FEED_RULES
     seps = {r.sep for r in rules.values()}
@@ -124,7 +123,7 @@ def classify_lines(
         .when(F.col("_reason").isNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    judged = valued.withColumn("_reason", reason).withColumn("stage", F.when(F.spark_partition_id() >= 0, stage))
+    judged = valued.withColumn("_reason", reason).withColumn("stage", pinned(stage))
     marked = judged.withColumn("reject_reason", F.when(F.col("stage") == REJECTED, F.col("_reason")))
     return marked.drop("_fields", "_reason")
 

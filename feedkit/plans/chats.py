@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.barrier import pinned
 from ..functions.parsing import parse_int, split_fields
 from ..functions.text import tokenize
 from ..operators import aggregate as agg
@@ -36,19 +37,21 @@ def parse_chat_lines(lines: DataFrame) -> DataFrame:
 
     Reasons: ``field_count`` (fewer than three fields once trailing empty
     fields are removed; empty lines included), else ``bad_id``.  Fields after
-    the third are ignored.
+    the third are ignored.  The line is split once; the reason is pinned so
+    filters on it do not repeat the split.
     """
     fields = split_fields("line", "~", keep_trailing=False, empty_line_fields=0)
-    with_fields = lines.withColumn("_f", fields)
-    chat_id = parse_int(F.get(F.col("_f"), 0))
-    reason = F.when(F.size("_f") < 3, F.lit("field_count")).when(chat_id.isNull(), F.lit("bad_id"))
-    return with_fields.select(
-        "*",
-        chat_id.alias("Id"),
-        F.get(F.col("_f"), 1).alias("Chat"),
-        F.get(F.col("_f"), 2).alias("Type"),
-        reason.alias("reject_reason"),
-    ).drop("_f")
+    split = lines.withColumn("_f", fields)
+    typed = split.withColumns(
+        {
+            "Id": parse_int(F.get(F.col("_f"), 0)),
+            "Chat": F.get(F.col("_f"), 1),
+            "Type": F.get(F.col("_f"), 2),
+            "_n": F.size("_f"),
+        }
+    )
+    reason = F.when(F.col("_n") < 3, F.lit("field_count")).when(F.col("Id").isNull(), F.lit("bad_id"))
+    return typed.withColumn("reject_reason", pinned(reason)).drop("_f", "_n")
 
 
 def parsed_chats(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.barrier import pinned
 from ..functions.parsing import parse_decimal, split_fields
 from ..schemas import MIXED_CSV_SCHEMA
 from ..sources.files import load_table, parse_csv_line
@@ -26,10 +27,26 @@ CUSTOMER, STATE, NONE = "customer", "state", "none"
 CSV_COLUMNS = MIXED_CSV_SCHEMA.fieldNames()
 
 
+def _csv_columns(lines: DataFrame) -> DataFrame:
+    """Every line with ``_c0`` to ``_c4`` parsed from it (all NULL for an empty line)."""
+    parsed = lines.withColumn("_r", F.when(F.col("line") != "", parse_csv_line("line", MIXED_CSV_SCHEMA)))
+    return parsed.select("*", *[F.col(f"_r.{c}").alias(c) for c in CSV_COLUMNS]).drop("_r")
+
+
+def classify_mixed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its CSV columns and ``kind`` by the missing-value rule.
+
+    ``kind`` is ``customer``, ``state`` or ``none`` (empty lines are
+    ``none``).  Each line is parsed once; ``kind`` is pinned so filters on it
+    do not repeat the parse.
+    """
+    kind = F.when(F.col("line") == "", F.lit(NONE)).otherwise(kind_by_nulls())
+    return _csv_columns(lines).withColumn("kind", pinned(kind))
+
+
 def parse_mixed_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines parsed as CSV into ``_c0`` to ``_c4`` (strings, empty as NULL)."""
-    parsed = lines.where(F.col("line") != "").withColumn("_r", parse_csv_line("line", MIXED_CSV_SCHEMA))
-    return parsed.select("*", *[F.col(f"_r.{c}").alias(c) for c in CSV_COLUMNS]).drop("_r")
+    return _csv_columns(lines.where(F.col("line") != ""))
 
 
 def is_customer() -> Column:
@@ -61,12 +78,12 @@ def kind_by_arity(fields: Column) -> Column:
 
 def customers(lines: DataFrame) -> DataFrame:
     """Complete customer records: ``line_id, _c0 .. _c4``."""
-    return parse_mixed_lines(lines).where(is_customer()).select("line_id", *CSV_COLUMNS)
+    return classify_mixed_lines(lines).where(F.col("kind") == CUSTOMER).select("line_id", *CSV_COLUMNS)
 
 
 def states(lines: DataFrame) -> DataFrame:
     """State records: ``line_id, _c0`` (code), ``_c1`` (description)."""
-    return parse_mixed_lines(lines).where(is_state()).select("line_id", "_c0", "_c1")
+    return classify_mixed_lines(lines).where(F.col("kind") == STATE).select("line_id", "_c0", "_c1")
 
 
 # ----------------------------------------------------------------------------
@@ -100,25 +117,18 @@ def demux_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both rules are per-line expressions, so this is one projection and a
     filter, with no join.
     """
-    lines = _lines(spark, tables_dir)
-    parsed = lines.withColumn(
-        "_r", F.when(F.col("line") != "", parse_csv_line("line", MIXED_CSV_SCHEMA))
-    ).select("line_id", "line", *[F.col(f"_r.{c}").alias(c) for c in CSV_COLUMNS])
-    by_nulls = F.when(F.col("line") == "", F.lit(NONE)).otherwise(kind_by_nulls())
-    out = parsed.select(
-        "line_id", "line", kind_by_arity(arity_fields()).alias("by_arity"), by_nulls.alias("by_nulls")
+    classified = classify_mixed_lines(_lines(spark, tables_dir))
+    out = classified.select(
+        "line_id", "line", pinned(kind_by_arity(arity_fields())).alias("by_arity"), F.col("kind").alias("by_nulls")
     )
     return out.where(F.col("by_arity") != F.col("by_nulls"))
 
 
 def mixed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are neither a complete customer nor a state, with a reason."""
-    lines = _lines(spark, tables_dir)
-    parsed = lines.withColumn(
-        "_r", F.when(F.col("line") != "", parse_csv_line("line", MIXED_CSV_SCHEMA))
-    ).select("line_id", "line", *[F.col(f"_r.{c}").alias(c) for c in CSV_COLUMNS])
-    reason = F.when(F.col("line") == "", F.lit("empty")).when(~is_customer() & ~is_state(), F.lit("incomplete"))
-    return parsed.select("line_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    classified = classify_mixed_lines(_lines(spark, tables_dir))
+    reason = F.when(F.col("line") == "", F.lit("empty")).when(F.col("kind") == NONE, F.lit("incomplete"))
+    return classified.select("line_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def duplicate_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions.barrier import pinned
 from ..functions.parsing import parse_date, parse_int, split_fields
 from ..schemas import ISSUER_COLUMNS
-from ..session import broadcast_if_small
 
 HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
 FIELD_COUNT, EMPTY_KEY, BAD_VALUE = "field_count", "empty_key", "bad_value"
@@ -56,11 +55,14 @@ def file_headers(lines: DataFrame, file_col: str = "file_name", line_no_col: str
 def attach_headers(lines: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Add each line's file header.
 
-    The header table has one row per file; it is broadcast when its row count
-    is within the broadcast bound, and otherwise joined by shuffle, where
-    adaptive execution splits a file that holds a large share of all lines.
+    The header table has one row per file; it is broadcast when proven small,
+    and otherwise joined with the lines of very large files split across
+    tasks (``skew_safe_join``).
     """
-    return lines.join(broadcast_if_small(headers), file_col, "left")
+    from .joins import skew_safe_join
+
+    h = headers.withColumnRenamed(file_col, "_header_file")
+    return skew_safe_join(lines, h, file_col, "_header_file", "left")
 
 
 def _typed_values(fields: Column, rule: FeedRule) -> list[Column]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ..session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def lookup(
@@ -55,3 +55,57 @@ def exclude(
     # NOT IN as a null-aware anti join: Spark plans it without a cartesian product.
     cond = (df[col] == v["_v"]) | df[col].isNull() | v["_v"].isNull()
     return df.join(v, cond, "left_anti")
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "inner",
+    hot_share: float = 0.01,
+    salts: int = 32,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Equi-join a large fact to a dimension, splitting keys that hold many fact rows.
+
+    A dimension proven small is broadcast.  Otherwise the fact's hot keys,
+    those with at least ``hot_share`` of its rows, are found with a bounded
+    frequency sketch (at most ``1 / hot_share`` keys).  Fact rows of hot keys
+    are spread over ``salts`` buckets by a hash of the whole row, and the
+    dimension rows of those keys are copied once per bucket, so no task
+    receives a whole hot key.  Other keys join by a plain shuffle.  The salt
+    is a hash, not a random number, so a retried task rebuilds the same
+    buckets.  ``how`` is ``inner`` or ``left``; the dimension's key column is
+    dropped.
+    """
+    from .sketches import heavy_hitters
+
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    small = broadcast_if_small(dim, max_broadcast_rows, max_broadcast_bytes)
+    if small is not dim:
+        return fact.join(small, fact[fact_key] == small[dim_key], how).drop(small[dim_key])
+
+    hot = heavy_hitters(fact.select(fact_key), fact_key, support=hot_share, error=hot_share / 10).select(
+        F.col("chatkeywords").alias("_hot_key")
+    )
+    hot = F.broadcast(hot)
+    key_type = dict(fact.dtypes)[fact_key]
+    hot = hot.select(F.col("_hot_key").cast(key_type).alias("_hot_key"))
+
+    fact_hot = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_semi")
+    fact_cold = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_anti")
+    dim_hot = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_semi")
+    dim_cold = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_anti")
+
+    salted_fact = fact_hot.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
+    salted_dim = dim_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    hot_joined = salted_fact.join(
+        salted_dim,
+        (salted_fact[fact_key] == salted_dim[dim_key]) & (salted_fact["_salt"] == salted_dim["_salt"]),
+        how,
+    ).drop(salted_dim[dim_key]).drop("_salt")
+    cold_joined = fact_cold.join(dim_cold, fact_cold[fact_key] == dim_cold[dim_key], how).drop(dim_cold[dim_key])
+    return hot_joined.unionByName(cold_joined)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_decimal
 from ..functions.text import clean_text, register_text_cleaner, url_protocol
 from ..operators import aggregate as agg
+from ..operators.joins import skew_safe_join
 from ..session import broadcast_if_small, run_folder
 from ..sources.catalog import run_sql
 from ..sources.files import load_table
@@ -39,14 +40,16 @@ REPORT_JDBC_TABLE = "seqnumdf"
 
 
 def enrich(staged: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -> DataFrame:
-    """Staged rows joined to states (``stcd``) and customers (``custnum``), 18 columns."""
+    """Staged rows joined to states (``stcd``) and customers (``custnum``), 18 columns.
+
+    States are few and broadcast after a size check.  Customers grow with the
+    data; when they are too many to broadcast, customers referenced by a
+    large share of issuer rows are split across tasks (``skew_safe_join``).
+    """
     st = broadcast_if_small(state_recs.select(F.col("_c0").alias("_st_code"), F.col("_c1").alias("statedesc")))
-    cu = broadcast_if_small(
-        customer_recs.select(F.col("_c0").alias("_cust_id"), F.col("_c3").alias("age"), F.col("_c4").alias("profession"))
-    )
-    joined = staged.join(st, staged["stcd"] == st["_st_code"], "inner").join(
-        cu, F.col("custnum") == cu["_cust_id"], "inner"
-    )
+    cu = customer_recs.select(F.col("_c0").alias("_cust_id"), F.col("_c3").alias("age"), F.col("_c4").alias("profession"))
+    with_state = staged.join(st, staged["stcd"] == st["_st_code"], "inner").drop("_st_code")
+    joined = skew_safe_join(with_state, cu, "custnum", "_cust_id", "inner")
     return joined.select(
         "IssuerId",
         "IssuerId2",

@@ -101,3 +101,39 @@ def test_ragged_csv_pads_short_rows(spark, tmp_path):
     df = read_ragged_csv(spark, str(p))
     states = df.where(mixed.is_state()).collect()
     assert sorted(r["_c0"] for r in states) == ["AK", "AL"]
+
+
+def test_skew_safe_join_splits_hot_keys_and_matches_plain_join(spark):
+    from feedkit.operators.joins import skew_safe_join
+
+    # Made-up fact rows where one customer holds a third of all rows.
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else f"c{i % 50}") for i in range(3000)] + [(9999, None), (10000, "missing")],
+        "id int, custnum string",
+    )
+    dim = spark.createDataFrame([("hot", 30), ("hot", 31)] + [(f"c{i}", i) for i in range(50)], "cust string, age int")
+    for how in ("inner", "left"):
+        plain = fact.join(dim, fact["custnum"] == dim["cust"], how).drop("cust")
+        salted = skew_safe_join(fact, dim, "custnum", "cust", how, 0.05, 8, 0, 0)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    plan = skew_safe_join(fact, dim, "custnum", "cust", "inner", 0.05, 8, 0, 0)
+    assert "_salt" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_header_join_without_broadcast_keeps_results(spark):
+    from feedkit.operators import joins
+    from feedkit.plans import feeds
+
+    from .test_feeds import FEED1, FEED2, feed_lines
+
+    lines = feed_lines(spark, {("feed1", "f1.csv"): FEED1, ("feed2", "f2.csv"): FEED2})
+    expected = sorted(map(tuple, feeds.accepted_rows(feeds.classify_feed_lines(lines)).collect()), key=str)
+    original = joins.skew_safe_join.__defaults__
+    try:
+        joins.skew_safe_join.__defaults__ = ("inner", 0.01, 32, 0, 0)
+        classified = feeds.classify_feed_lines(lines)
+        assert "_salt" in classified._jdf.queryExecution().optimizedPlan().toString()
+        got = sorted(map(tuple, feeds.accepted_rows(classified).collect()), key=str)
+    finally:
+        joins.skew_safe_join.__defaults__ = original
+    assert got == expected

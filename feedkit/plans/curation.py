@@ -73,15 +73,19 @@ def publish_curated(
     table: str = CURATED_TABLE,
     database: str = CURATED_DATABASE,
 ) -> dict[str, str]:
-    """Publish the curated rows as JSON lines, one '~'-delimited file and a catalog table.
+    """Publish the curated rows as a catalog table, JSON lines and one '~'-delimited file.
 
-    Returns where each copy went: ``json`` and ``csv`` folders and the
+    The table is written first; the JSON and delimited copies are exported
+    from it, so the curated rows are computed once however many sinks there
+    are.  Returns where each copy went: ``json`` and ``csv`` folders and the
     qualified ``table`` name.
     """
-    json_path, csv_path = f"{out_dir}/json", f"{out_dir}/csv"
-    write_json(curated, json_path)
-    write_delimited(curated, csv_path, sep="~", single_file=True, header=True)
+    spark = curated.sparkSession
     name = replace_table(curated, table, database)
+    stored = spark.table(name)
+    json_path, csv_path = f"{out_dir}/json", f"{out_dir}/csv"
+    write_json(stored, json_path)
+    write_delimited(stored, csv_path, sep="~", single_file=True, header=True)
     return {"json": json_path, "csv": csv_path, "table": name}
 
 
@@ -95,8 +99,8 @@ def curation_job(
     """Stage, curate and publish; returns the curated rows, the logged counts and the sinks.
 
     The counts (staged rows, rows without NULL, rows after cleaning) are
-    observed while the JSON copy is written, so they cost no extra pass; they
-    are also stored as JSON under ``out_dir/counts``.
+    observed while the catalog table is written, so they cost no extra pass;
+    they are also stored as JSON under ``out_dir/counts``.
     """
     staged_obs, complete_obs, cleaned_obs = Observation("staged"), Observation("complete"), Observation("cleaned")
     staged = stage_issuers(records, as_of).observe(staged_obs, F.count(F.lit(1)).alias("rows"))

@@ -385,3 +385,15 @@ SELECT concat_ws(',', CAST(IssuerId AS VARCHAR), CAST(IssuerId2 AS VARCHAR), str
        StateCode, SourceName, NetworkName, NetworkURL, custnum, MarketCoverage, DentalOnlyPlan) AS line
 FROM merged
 """
+
+
+def feed_partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """Merged rows per partition after spreading them evenly over ``partitions`` partitions.
+
+    Shows whether the merged feed spreads evenly before it is written out:
+    round-robin spreading puts the same number of rows, give or take one per
+    input partition, in each partition, whatever the keys.
+    """
+    from ..operators.layout import partition_profile, rebalance
+
+    return partition_profile(rebalance(_merged(spark, tables_dir), partitions))

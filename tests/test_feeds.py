@@ -154,3 +154,11 @@ def test_incremental_merge_is_order_independent(spark, golden):
     assert sorted(map(tuple, spark.table(a.name).select(*cols).collect())) == sorted(
         map(tuple, spark.table(b.name).select(*cols).collect())
     )
+
+
+def test_partition_profile_is_balanced_and_complete(spark, sf001):
+    profile = feeds.feed_partition_profile(spark, sf001).collect()
+    merged = feeds.feed_ingest(spark, sf001).count()
+    assert len(profile) == 8 and sum(r["rows"] for r in profile) == merged
+    inputs = spark.read.parquet(f"{sf001}/feed_lines.parquet").rdd.getNumPartitions()
+    assert max(r["rows"] for r in profile) - min(r["rows"] for r in profile) <= 8 * inputs

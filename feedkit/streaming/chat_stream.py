@@ -20,6 +20,7 @@ id and are overwritten on replay, which makes the at-least-once
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,7 +37,7 @@ from ..plans.chats import (
 )
 from ..session import broadcast_if_small
 from ..sources.files import stream_lines
-from ..sources.sinks import write_json
+from ..sources.sinks import replace_table, write_json, write_small_json
 
 AUDIT_SCHEMA = (
     "batch_id bigint, arrived_at timestamp, lines bigint, parsed bigint, rejected bigint, tokens bigint, keywords bigint"
@@ -73,16 +74,20 @@ def keyword_batch_function(
     out_dir: str,
     tokens_table: str = "joindfhive",
     database: str = "custdb",
+    small_batch_tokens: int = 5_000_000,
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch keyword job for ``foreachBatch``.
 
-    Writes under ``out_dir``: ``keywords`` (JSON lines, replaced each batch),
-    ``rejects/batch_id=<n>`` and ``audit/batch_id=<n>`` (lines, parsed,
+    Writes under ``out_dir``: ``rejects/batch_id=<n>``, ``keywords`` (JSON
+    lines, replaced each batch) and ``audit/batch_<n>.json`` (lines, parsed,
     rejected, tokens and keywords of the batch); replaces the catalog table
     ``database.tokens_table`` with the batch's tokens ordered by ``Id``.
-    Empty batches change nothing.  The audit figures are observed while the
-    rejects and keywords are written (token totals are the sum of the
-    per-token counts), so they cost no extra pass over the batch.
+    Empty batches change nothing.
+
+    The audit figures are observed while the rejects and keywords are
+    written (token totals are the sum of the per-token counts), so they cost
+    no extra pass.  A batch of at most ``small_batch_tokens`` tokens is sorted
+    in one partition; larger batches are range-partitioned by ``Id``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +108,6 @@ def keyword_batch_function(
             tokens = remove_stopwords(
                 all_tokens(parsed.where(F.col("reject_reason").isNull()), keep=("Id", "line")), sw, broadcast=False
             ).persist()
-            publish_tokens(tokens, tokens_table, database, ("line",))
             counts = (
                 tokens.groupBy(F.col("chat_splits").alias("chatkeywords"))
                 .agg(F.count(F.lit(1)).alias("occurance"))
@@ -114,18 +118,24 @@ def keyword_batch_function(
                 )
             )
             write_json(counts.where(F.col("occurance") >= 2), f"{out_dir}/keywords")
+            totals = count_obs.get
+            if totals["tokens"] <= small_batch_tokens:
+                ordered = tokens.coalesce(1).sortWithinPartitions("Id", "line").select("Id", "chat_splits")
+                replace_table(ordered, tokens_table, database)
+            else:
+                publish_tokens(tokens, tokens_table, database, ("line",))
             tokens.unpersist()
             seen = line_obs.get
             audit = {
                 "batch_id": batch_id,
-                "arrived_at": seen["arrived_at"],
+                "arrived_at": seen["arrived_at"].astimezone(dt.timezone.utc).isoformat() if seen["arrived_at"] else None,
                 "lines": seen["lines"],
                 "parsed": seen["parsed"],
                 "rejected": seen["lines"] - seen["parsed"],
-                "tokens": count_obs.get["tokens"],
-                "keywords": count_obs.get["keywords"],
+                "tokens": totals["tokens"],
+                "keywords": totals["keywords"],
             }
-            spark.createDataFrame([audit], AUDIT_SCHEMA).write.mode("overwrite").json(f"{out_dir}/audit/batch_id={batch_id}")
+            write_small_json(spark, f"{out_dir}/audit/batch_{batch_id}.json", audit)
         finally:
             parsed.unpersist()
 

@@ -9,8 +9,8 @@ oldest first, its modification time being its arrival time):
   keywords replace the previous batch's outputs.  Counts never carry over.
 - ``start_running_keywords``: counts kept across batches in Spark's state
   store; every batch publishes the tokens whose totals changed.
-- ``start_hourly_keywords``: counts per one-hour arrival window, with a
-  watermark so state of past hours is dropped once the stream moves on.
+- ``start_hourly_keywords``: counts per one-hour arrival window; a window is
+  published once, when the watermark passes its end, and its state dropped.
 
 Progress lives in the checkpoint folder, so a restart neither skips nor
 repeats a file.  Outputs written per batch go to a folder named by the batch
@@ -218,33 +218,59 @@ def start_hourly_keywords(
     lateness: str = "0 seconds",
     state_partitions: int | None = None,
     max_files_per_trigger: int | None = 1,
+    min_count: int = 2,
 ) -> StreamingQuery:
-    """Token counts per arrival window; each batch publishes the windows it changed.
+    """Repeated keywords per arrival window, each window published once it has closed.
 
     Windows are aligned to UTC midnight.  The watermark trails the latest
-    arrival by ``lateness``; a window's count is final once the watermark has
-    passed its end, and its state is then dropped.
+    arrival by ``lateness``; when it passes a window's end, the window's
+    final counts leave the state store and its tokens with at least
+    ``min_count`` occurrences are written to ``out_dir/closed/batch_id=<n>``.
+    Windows still open live in the checkpointed state
+    (see ``hourly_keyword_counts``).
     """
     lines = stream_lines(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     tokens = keyword_tokens(lines, stopwords, keep=("arrived_at",))
     counts = (
         tokens.withWatermark("arrived_at", lateness)
-        .groupBy(F.window("arrived_at", window).alias("w"), "chat_splits")
+        .groupBy(F.window("arrived_at", window).alias("window"), "chat_splits")
         .agg(F.count(F.lit(1)).alias("occurance"))
     )
-    cols = [F.col("w.start").alias("window_start"), F.col("chat_splits").alias("chatkeywords"), "occurance"]
-    writer = counts.writeStream.outputMode("update").foreachBatch(_update_log_writer(out_dir, cols))
+
+    def publish_closed(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.where(F.col("occurance") >= min_count).select(
+            F.col("window.start").alias("window_start"), F.col("chat_splits").alias("chatkeywords"), "occurance"
+        )
+        closed.write.mode("overwrite").parquet(f"{out_dir}/closed/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(publish_closed)
     return _start(writer, checkpoint, trigger, state_partitions)
 
 
-def hourly_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2) -> DataFrame:
-    """Per window and token, the latest published count, keeping counts of ``min_count`` or more."""
-    log = spark.read.parquet(f"{out_dir}/updates")
-    return (
-        log.groupBy("window_start", "chatkeywords")
-        .agg(F.max("occurance").alias("occurance"))
-        .where(F.col("occurance") >= min_count)
-    )
+HOURLY_SCHEMA = "window_start timestamp, chatkeywords string, occurance bigint"
+
+
+def hourly_keyword_counts(spark: SparkSession, out_dir: str, checkpoint: str, min_count: int = 2) -> DataFrame:
+    """Every window's repeated keywords: closed windows as published, open ones from the state store.
+
+    The state data source reads the counts the stream has checkpointed for
+    windows the watermark has not yet passed; a window is either published
+    or in the state, never both.
+    """
+    try:
+        closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/closed")
+    except Exception:
+        closed = spark.createDataFrame([], HOURLY_SCHEMA)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        open_windows = state.select(
+            F.col("key.window.start").alias("window_start"),
+            F.col("key.chat_splits").alias("chatkeywords"),
+            F.col("value.count").cast("bigint").alias("occurance"),
+        ).where(F.col("occurance") >= min_count)
+    except Exception:
+        open_windows = spark.createDataFrame([], HOURLY_SCHEMA)
+    return closed.select("window_start", "chatkeywords", "occurance").unionByName(open_windows)
 
 
 def preview_stream(stream: DataFrame, n: int = 10, trigger: dict | None = None) -> StreamingQuery:

@@ -95,8 +95,16 @@ def test_hourly_windows_follow_arrival_hours(spark):
     land(landing, "b.txt", ["2~y z~c"], 40)
     land(landing, "c.txt", ["3~x x~c"], 70)
     run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE, state_partitions=2))
-    got = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, out).collect())
+    # The 06:00 hour closed when the 07:10 file arrived and was published once.
+    closed = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in spark.read.parquet(f"{out}/closed").collect())
+    assert closed == [(6, "x", 2), (6, "y", 2)]
+    got = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, out, ckpt).collect())
     assert got == [(6, "x", 2), (6, "y", 2), (7, "x", 2)]
+    # A later file in the 08:00 hour closes 07:00; a restart adds it without double counting.
+    land(landing, "d.txt", ["4~x w w~c"], 130)
+    run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE, state_partitions=2))
+    got = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, out, ckpt).collect())
+    assert got == [(6, "x", 2), (6, "y", 2), (7, "x", 2), (8, "w", 2)]
 
 
 def test_feed_stream_equals_batch_ingest_and_restarts_cleanly(spark):

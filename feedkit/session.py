@@ -29,7 +29,8 @@ RECOMMENDED_CONF = {
 }
 
 # Row bound under which a dimension or per-file lookup is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# The count behind it reads at most this many rows per partition.
+DEFAULT_BROADCAST_ROWS = 250_000
 # Byte bound for the same decision when Spark's plan statistics can prove it.
 # Statistics of file scans count stored (compressed) bytes, so the bound stays
 # near Spark's own automatic broadcast threshold.
@@ -121,7 +122,8 @@ def broadcast_if_small(
 
     Proof is either Spark's plan statistics (for plans whose estimate is an
     upper bound) staying within ``max_bytes``, or a count that reads at most
-    ``max_rows + 1`` rows and so stops early on a large side.  A side over the
+    ``max_rows + 1`` rows from each partition and so stops early on a large
+    side.  A side over the
     bound is returned unmarked and joins by shuffle, where adaptive execution
     can still split skewed keys.
     """

@@ -11,7 +11,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedkit.session import builder
+from feedkit.schemas import ISSUER_SCHEMA
+from feedkit.session import builder, run_folder
+from feedkit.sources import files
+
+from .samples import FEED1, FEED2, MIXED, write_text
 
 PROJECT_TABLES = ("feed_lines", "issuer_records", "cust_state_lines", "chat_lines", "stopword_lines")
 
@@ -48,6 +52,20 @@ def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
+@pytest.fixture(scope="session")
+def landed(spark):
+    folder = run_folder(spark, "test_curation").removeprefix("file:")
+    write_text(folder + "/feeds", "insuranceinfo1.csv", FEED1)
+    write_text(folder + "/feeds", "insuranceinfo2.csv", FEED2)
+    write_text(folder, "custs_states.csv", MIXED)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def records(spark, landed):
+    return files.read_typed_csv(spark, f"{landed}/feeds/insuranceinfo*.csv", ISSUER_SCHEMA)
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else float(f"{v:.9g}")

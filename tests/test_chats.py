@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from feedkit.operators.sketches import heavy_hitters
 from feedkit.plans import chats
 
-# Invented chat lines for the test.
-BATCH1 = ["1~my bill is wrong~c", "2~the bill is fixed~a", "3~The refund refund~c"]
-BATCH2 = ["4~bill  again  now~c"]
-STOPWORDS = ["my", "is", "the"]
+from .samples import BATCH1, BATCH2, STOPWORDS
 
 
 def chat_lines(spark, lines, file_name="chat1.txt", start=0):

@@ -3,42 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 
 from feedkit.plans import curation, mixed, segments
-from feedkit.schemas import ISSUER_SCHEMA, STAGED_COLUMNS
+from feedkit.schemas import RANKED_SCHEMA, STAGED_COLUMNS
 from feedkit.session import run_folder
-from feedkit.sources import files, sinks
+from feedkit.sources import sinks
 
-from .test_feeds import FEED1, FEED2
-
-# Invented mixed file: two states around five customers, one without a
-# profession and one without a last name.
-MIXED = ["AK,Alaska", "4001,Ann,Lee,30,Pilot", "4002,Bo,Kim,50,Nurse", "4003,Cy,Roy,40,Pilot", "4004,Di,Fox,25,", "4005,Ed,,61,Chef", "AL,Alabama"]
-
-
-def write_text(folder: str, name: str, lines: list[str]) -> str:
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
-    return path
-
-
-@pytest.fixture(scope="module")
-def landed(spark):
-    folder = run_folder(spark, "test_curation").removeprefix("file:")
-    write_text(folder + "/feeds", "insuranceinfo1.csv", FEED1)
-    write_text(folder + "/feeds", "insuranceinfo2.csv", FEED2)
-    write_text(folder, "custs_states.csv", MIXED)
-    return folder
-
-
-@pytest.fixture(scope="module")
-def records(spark, landed):
-    return files.read_typed_csv(spark, f"{landed}/feeds/insuranceinfo*.csv", ISSUER_SCHEMA)
+from .samples import MIXED
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +61,7 @@ def test_sinks_round_trip_awkward_text(spark):
 
 
 def test_jdbc_round_trip_in_process_database(spark):
-    ranked = spark.createDataFrame([(1, 50.0, 2, "Alabama", "http", "Nurse"), (2, None, 1, None, "http", None)], segments.RANKED_SCHEMA if hasattr(segments, "RANKED_SCHEMA") else "seq_num int, Avgage double, countage bigint, statedesc string, protocal string, profession string")
+    ranked = spark.createDataFrame([(1, 50.0, 2, "Alabama", "http", "Nurse"), (2, None, 1, None, "http", None)], RANKED_SCHEMA)
     url = "jdbc:derby:memory:feedkit_test;create=true"
     for _ in range(2):
         segments.publish_segment_report(ranked, url, "seqnumdf")

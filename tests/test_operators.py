@@ -11,8 +11,7 @@ from feedkit.plans import curation, mixed, segments
 from feedkit.schemas import FEED_HEADER, ISSUER_SCHEMA
 from feedkit.sources import read_ragged_csv, register_views, run_sql
 
-from .test_curation_segments import MIXED, landed, records
-from .test_feeds import FEED1
+from .samples import FEED1, MIXED
 
 
 def lines_df(spark, lines, name="f.csv"):
@@ -124,7 +123,7 @@ def test_header_join_without_broadcast_keeps_results(spark):
     from feedkit.operators import joins
     from feedkit.plans import feeds
 
-    from .test_feeds import FEED1, FEED2, feed_lines
+    from .samples import FEED1, FEED2, feed_lines
 
     lines = feed_lines(spark, {("feed1", "f1.csv"): FEED1, ("feed2", "f2.csv"): FEED2})
     expected = sorted(map(tuple, feeds.accepted_rows(feeds.classify_feed_lines(lines)).collect()), key=str)

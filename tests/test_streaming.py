@@ -12,8 +12,7 @@ from feedkit.session import run_folder
 from feedkit.sources.files import read_word_list
 from feedkit.streaming import chat_stream, feed_stream
 
-from .test_chats import BATCH1, BATCH2
-from .test_feeds import FEED1, FEED2, feed_lines
+from .samples import BATCH1, BATCH2, FEED1, FEED2, feed_lines
 
 ONCE = {"availableNow": True}
 BASE = dt.datetime(2019, 10, 1, 6, 0, 0, tzinfo=dt.timezone.utc)

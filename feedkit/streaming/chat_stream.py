@@ -35,7 +35,7 @@ from ..plans.chats import (
     publish_tokens,
     remove_stopwords,
 )
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, path_exists
 from ..sources.files import stream_lines
 from ..sources.sinks import replace_table, write_json, write_small_json
 
@@ -257,19 +257,17 @@ def hourly_keyword_counts(spark: SparkSession, out_dir: str, checkpoint: str, mi
     windows the watermark has not yet passed; a window is either published
     or in the state, never both.
     """
-    try:
-        closed = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/closed")
-    except Exception:
-        closed = spark.createDataFrame([], HOURLY_SCHEMA)
-    try:
+    empty = spark.createDataFrame([], HOURLY_SCHEMA)
+    closed_path = f"{out_dir}/closed"
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(closed_path) if path_exists(spark, closed_path) else empty
+    open_windows = empty
+    if path_exists(spark, f"{checkpoint}/state"):
         state = spark.read.format("statestore").load(checkpoint)
         open_windows = state.select(
             F.col("key.window.start").alias("window_start"),
             F.col("key.chat_splits").alias("chatkeywords"),
             F.col("value.count").cast("bigint").alias("occurance"),
         ).where(F.col("occurance") >= min_count)
-    except Exception:
-        open_windows = spark.createDataFrame([], HOURLY_SCHEMA)
     return closed.select("window_start", "chatkeywords", "occurance").unionByName(open_windows)
 
 

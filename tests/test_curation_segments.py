@@ -141,3 +141,14 @@ def test_approximate_median_is_a_near_middle_age(spark, sf001):
         mid = -(-len(a) // 2)
         window = [a[k - 1] for k in range(1, len(a) + 1) if abs(k - mid) <= 0.01 * len(a)]
         assert r["median_age"] in window
+
+
+def test_segment_report_publishes_over_jdbc_when_configured(spark, sf001):
+    url = "jdbc:derby:memory:feedkit_report;create=true"
+    spark.conf.set(segments.REPORT_JDBC_URL_CONF, url)
+    try:
+        ranked = segments.segment_rank(spark, sf001)
+    finally:
+        spark.conf.unset(segments.REPORT_JDBC_URL_CONF)
+    back = sinks.read_jdbc(spark, url, segments.REPORT_JDBC_TABLE)
+    assert back.count() == ranked.count() and back.columns == ranked.columns

@@ -136,3 +136,11 @@ def test_feed_stream_finds_headers_of_large_multi_split_files(spark):
     assert feed_stream.ingested_rows(spark, out).count() == 20000
     assert feed_stream.quarantined_lines(spark, out).count() == 0
     assert feed_stream.ingested_rows(spark, out).where(F.col("IssuerId") != 101).count() == 0
+
+
+def test_preview_stream_prints_batches(spark):
+    root = scratch(spark, "test_preview")
+    land(f"{root}/landing", "chat1.txt", BATCH1, 1)
+    from feedkit.sources.files import stream_lines
+
+    run(chat_stream.preview_stream(stream_lines(spark, f"{root}/landing"), 5, ONCE))

@@ -48,25 +48,45 @@ StopwordLoader = Callable[[SparkSession], DataFrame]
 DEFAULT_TRIGGER = {"processingTime": "50 seconds"}
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``writer``; ``state_partitions`` fixes the number of state-store partitions.
+# State store settings for the stateful streams: RocksDB keeps the state off
+# the JVM heap (running token totals grow with the vocabulary), and changelog
+# checkpointing writes only each batch's changes.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(
+    writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None, state_conf: dict | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with the given state settings.
 
-    A stateful stream keeps the partition count it first started with, so
-    the setting only matters on the first start of a checkpoint.
+    ``state_partitions`` fixes the number of state-store partitions and
+    ``state_conf`` the state store; a stream keeps both from its first start,
+    so they only matter on the first start of a checkpoint.  The session's
+    own settings are restored afterwards.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
-    if state_partitions is None:
+    settings = dict(state_conf or {})
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if not settings:
         return writer.start()
-    spark = writer._spark if hasattr(writer, "_spark") else None
-    conf = spark.conf if spark is not None else None
-    previous = conf.get("spark.sql.shuffle.partitions") if conf is not None else None
-    if conf is not None:
-        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    conf = writer._spark.conf
+    previous = {k: conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        conf.set(k, v)
     try:
         return writer.start()
     finally:
-        if conf is not None:
-            conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                conf.unset(k)
+            else:
+                conf.set(k, v)
 
 
 def keyword_batch_function(
@@ -183,6 +203,7 @@ def start_running_keywords(
     checkpoint: str,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    state_conf: dict | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
     """Keep total token counts across batches; each batch publishes the changed totals.
 
@@ -194,7 +215,7 @@ def start_running_keywords(
         counts.writeStream.outputMode("update")
         .foreachBatch(_update_log_writer(out_dir, [F.col("chat_splits").alias("chatkeywords"), "occurance"]))
     )
-    return _start(writer, checkpoint, trigger, state_partitions)
+    return _start(writer, checkpoint, trigger, state_partitions, state_conf)
 
 
 def running_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2) -> DataFrame:
@@ -219,6 +240,7 @@ def start_hourly_keywords(
     state_partitions: int | None = None,
     max_files_per_trigger: int | None = 1,
     min_count: int = 2,
+    state_conf: dict | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
     """Repeated keywords per arrival window, each window published once it has closed.
 
@@ -244,7 +266,7 @@ def start_hourly_keywords(
         closed.write.mode("overwrite").parquet(f"{out_dir}/closed/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("append").foreachBatch(publish_closed)
-    return _start(writer, checkpoint, trigger, state_partitions)
+    return _start(writer, checkpoint, trigger, state_partitions, state_conf)
 
 
 HOURLY_SCHEMA = "window_start timestamp, chatkeywords string, occurance bigint"

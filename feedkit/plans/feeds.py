@@ -170,11 +170,14 @@ def feed_accept_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined feed lines with file, line number, feed, raw line and reason.
 
-    The rejects are also written as text (file, line number, reason, raw line).
+    The rejects are stored once as Parquet, which also cuts the lineage, and
+    written from there as text (file, line number, reason, raw line).
     """
-    rejects = rejected_lines(_classified(spark, tables_dir))
-    write_lines(rejects, f"{run_folder(spark, 'feed_rejects')}/rejects", ["file_name", "line_no", "reason", "line"], sep="\t")
-    return rejects
+    folder = run_folder(spark, "feed_rejects")
+    rejected_lines(_classified(spark, tables_dir)).write.parquet(f"{folder}/rejects_table")
+    stored = spark.read.parquet(f"{folder}/rejects_table")
+    write_lines(stored, f"{folder}/rejects", ["file_name", "line_no", "reason", "line"], sep="\t")
+    return stored
 
 
 def feed_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,14 +198,16 @@ def feed_surplus_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_date_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows (repeats kept) dated 2019-10-01 or 2019-10-02.
 
-    Each date's rows are also written to their own text output.
+    The rows of both dates are stored once as Parquet; each date's rows are
+    written from there to their own text output.
     """
-    merged = _merged(spark, tables_dir)
     folder = run_folder(spark, "feed_date_slices")
     dates = [F.lit(d).cast("date") for d in REPORT_DATES]
+    _merged(spark, tables_dir).where(F.col("BusinessDate").isin(*dates)).write.parquet(f"{folder}/slices_table")
+    stored = spark.read.parquet(f"{folder}/slices_table")
     for d in REPORT_DATES:
-        write_lines(merged.where(F.col("BusinessDate") == F.lit(d).cast("date")), f"{folder}/slice_{d}", ISSUER_COLUMNS)
-    return merged.where(F.col("BusinessDate").isin(*dates))
+        write_lines(stored.where(F.col("BusinessDate") == F.lit(d).cast("date")), f"{folder}/slice_{d}", ISSUER_COLUMNS)
+    return stored
 
 
 def feed_field_count_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,22 @@ def test_heavy_hitters_use_arrow_batches_not_rows(spark, sf001):
 def test_small_dimensions_are_broadcast(spark, sf001):
     plan = physical_plan(segments.segment_rank(spark, sf001))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def optimized_plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "query,call,times",
+    [
+        (feeds.feed_accept_arity, "split(line", 1),
+        (feeds.feed_reject_reasons, "split(line", 1),
+        (chats.chat_parse, "split(", 1),
+        (mixed.customer_records, "from_csv(", 1),
+        (segments.segment_rank, "from_csv(", 2),  # one scan for states, one for customers
+    ],
+    ids=["feed_accept_arity", "feed_reject_reasons", "chat_parse", "customer_records", "segment_rank"],
+)
+def test_each_line_is_parsed_once(spark, sf001, query, call, times):
+    assert optimized_plan(query(spark, sf001)).count(call) == times

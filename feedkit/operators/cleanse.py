@@ -52,6 +52,22 @@ def file_headers(lines: DataFrame, file_col: str = "file_name", line_no_col: str
     return lines.where(F.col(line_no_col) == 1).select(file_col, F.col("line").alias("header"))
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line, for lines read straight from text files.
+
+    ``lines`` needs ``file_name``, ``block_start`` (the split's offset in its
+    file) and ``_seq`` (a number increasing in read order, such as
+    ``monotonically_increasing_id`` taken right after the scan).  A text
+    split is read in order, so the smallest number among the rows of the
+    split starting at offset 0 is line 1; nothing is sorted or shuffled.
+    """
+    return (
+        lines.where(F.col("block_start") == 0)
+        .groupBy("file_name")
+        .agg(F.min_by("line", "_seq").alias("header"))
+    )
+
+
 def attach_headers(lines: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Add each line's file header.
 

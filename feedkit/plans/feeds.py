@@ -33,6 +33,7 @@ from ..operators.cleanse import (
     attach_headers,
     classify_lines,
     file_headers,
+    first_lines,
     rejected_lines,
 )
 from ..schemas import ISSUER_COLUMNS
@@ -45,10 +46,39 @@ REPORT_DATES = ("2019-10-01", "2019-10-02")
 
 
 def classify_feed_lines(lines: DataFrame, rules: dict[str, FeedRule] | None = None) -> DataFrame:
-    """Every feed line with its stage, reject reason and typed values."""
+    """Every feed line with its stage, reject reason and typed values.
+
+    ``lines`` either carries ``line_no`` (line 1 is each file's header) or
+    already carries each file's ``header`` (as ``read_feed_files`` gives).
+    """
+    if "header" in lines.columns:
+        return classify_lines(lines, rules)
     return classify_lines(attach_headers(lines, file_headers(lines)), rules)
 
 
+def read_feed_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Lines of feed files on disk, ``{feed: folder or glob}``, with each file's header.
+
+    Columns: ``file_name``, ``feed``, ``line`` and ``header`` (the file's
+    first line).  Ready for ``classify_feed_lines`` or ``ingest_feeds``.
+    """
+    parts = []
+    for feed, path in folders.items():
+        parts.append(
+            spark.read.text(path).select(
+                F.col("_metadata.file_path").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                F.col("value").alias("line"),
+                F.lit(feed).alias("feed"),
+                F.monotonically_increasing_id().alias("_seq"),
+            )
+        )
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    return attach_headers(lines, first_lines(lines)).drop("block_start", "_seq")
+
+
 def _feed_lines(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
     lines = load_table(spark, tables_dir, "feed_lines")
     return lines.where(F.col("feed") == feed) if feed else lines
@@ -127,16 +157,17 @@ def ingest_feeds(
     """
     spark = lines.sparkSession
     classified = classify_feed_lines(lines, rules)
-    keep = ["file_name", "line_no", "feed", "line", "stage", "reject_reason", "n_fields", *ISSUER_COLUMNS]
+    keep = [c for c in ("file_name", "line_no", "feed", "line") if c in classified.columns]
+    keep += ["stage", "reject_reason", "n_fields", *ISSUER_COLUMNS]
     classified.select(*keep).write.mode("overwrite").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
 
     merged = accepted_rows(stored)
-    rejects = rejected_lines(stored)
+    rejects = rejected_lines(stored, tuple(c for c in ("file_name", "line_no", "feed", "line") if c in stored.columns))
     counts = stage_count_table(stored, tuple((rules or DEFAULT_FEED_RULES).keys()))
 
     write_lines(merged, f"{out_dir}/merged", ISSUER_COLUMNS)
-    write_lines(rejects, f"{out_dir}/rejects", ["file_name", "line_no", "reason", "line"], sep="\t")
+    write_lines(rejects, f"{out_dir}/rejects", [c for c in ("file_name", "line_no", "reason", "line") if c in rejects.columns], sep="\t")
     for d in slice_dates:
         write_lines(merged.where(F.col("BusinessDate") == F.lit(d).cast("date")), f"{out_dir}/slice_{d}", ISSUER_COLUMNS)
     write_json(counts, f"{out_dir}/stage_counts")

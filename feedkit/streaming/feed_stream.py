@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.cleanse import DEFAULT_FEED_RULES, FeedRule, accepted_rows, classify_lines, rejected_lines
+from ..operators.cleanse import DEFAULT_FEED_RULES, FeedRule, accepted_rows, classify_lines, first_lines, rejected_lines
 from ..schemas import ISSUER_SCHEMA
 
 
@@ -35,27 +35,14 @@ def stream_feed_folder(spark: SparkSession, folder: str, feed: str, max_files_pe
     )
 
 
-def headers_of_batch(batch: DataFrame) -> DataFrame:
-    """Each file's first line: the earliest line read from the split starting at offset 0.
-
-    A text split is read in order, so numbering rows as they leave the scan
-    and taking the smallest number among the first split's rows gives line 1
-    without sorting or shuffling the file's lines.
-    """
-    return (
-        batch.where(F.col("block_start") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by("line", "_seq").alias("header"))
-    )
-
-
 def feed_batch_function(out_dir: str, rules: dict[str, FeedRule] | None = None) -> Callable[[DataFrame, int], None]:
     """The per-batch ingestion for ``foreachBatch``: append accepted rows and rejects."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # One header per file of the batch: at most maxFilesPerTrigger rows per feed.
         numbered = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         try:
-            with_header = numbered.join(F.broadcast(headers_of_batch(numbered)), "file_name", "left")
+            with_header = numbered.join(F.broadcast(first_lines(numbered)), "file_name", "left")
             classified = classify_lines(with_header, rules).persist()
             accepted_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/merged/batch_id={batch_id}")
             rejected_lines(classified, keep=("file_name", "feed", "line")).write.mode("overwrite").parquet(

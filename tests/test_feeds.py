@@ -133,3 +133,16 @@ def test_partition_profile_is_balanced_and_complete(spark, sf001):
     assert len(profile) == 8 and sum(r["rows"] for r in profile) == merged
     inputs = spark.read.parquet(f"{sf001}/feed_lines.parquet").rdd.getNumPartitions()
     assert max(r["rows"] for r in profile) - min(r["rows"] for r in profile) <= 8 * inputs
+
+
+def test_feed_files_on_disk_match_the_lines_table(spark, tmp_path):
+    from .samples import write_text
+
+    write_text(str(tmp_path / "feed1"), "f1.csv", FEED1)
+    write_text(str(tmp_path / "feed2"), "f2.csv", FEED2)
+    lines = feeds.read_feed_files(spark, {"feed1": str(tmp_path / "feed1"), "feed2": str(tmp_path / "feed2")})
+    from_files = feeds.accepted_rows(feeds.classify_feed_lines(lines))
+    from_table = feeds.accepted_rows(feeds.classify_feed_lines(feed_lines(spark, {("feed1", "f1.csv"): FEED1, ("feed2", "f2.csv"): FEED2})))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    result = feeds.ingest_feeds(lines, run_folder(spark, "test_ingest_files"))
+    assert result.merged.count() == 7 and result.rejects.count() == 3

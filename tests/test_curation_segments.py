@@ -152,3 +152,27 @@ def test_segment_report_publishes_over_jdbc_when_configured(spark, sf001):
         spark.conf.unset(segments.REPORT_JDBC_URL_CONF)
     back = sinks.read_jdbc(spark, url, segments.REPORT_JDBC_TABLE)
     assert back.count() == ranked.count() and back.columns == ranked.columns
+
+
+def test_stage_schema_report_matches_declared_schemas(spark, sf001):
+    from feedkit.schemas import ENRICHED_SCHEMA, ISSUER_SCHEMA, STAGED_SCHEMA
+
+    report = segments.stage_schema_report(spark, sf001).collect()
+    by_stage = {}
+    for r in sorted(report, key=lambda r: (r["stage"], r["position"])):
+        by_stage.setdefault(r["stage"], []).append((r["column_name"], r["data_type"]))
+    declared = {
+        "raw": ISSUER_SCHEMA,
+        "staged": STAGED_SCHEMA,
+        "curated": STAGED_SCHEMA,
+        "enriched": ENRICHED_SCHEMA,
+        "ranked": RANKED_SCHEMA,
+    }
+    for stage, schema in declared.items():
+        assert by_stage[stage] == [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def test_catalog_lists_published_tables(spark, sf001):
+    rows = curation.catalog_tables(spark, sf001).collect()
+    tables = {(r["database"], r["table_name"]) for r in rows}
+    assert {("custdb", "dfhivetbl"), ("custdb", "joindfhive")} <= tables

@@ -146,3 +146,16 @@ def test_feed_files_on_disk_match_the_lines_table(spark, tmp_path):
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
     result = feeds.ingest_feeds(lines, run_folder(spark, "test_ingest_files"))
     assert result.merged.count() == 7 and result.rejects.count() == 3
+
+
+def test_distinct_issuers_per_date_within_tolerance(spark, sf001):
+    merged = feeds.feed_ingest(spark, sf001)
+    exact = {
+        r["BusinessDate"]: (r["n"], r["c"])
+        for r in merged.groupBy("BusinessDate").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("IssuerId").alias("c")).collect()
+    }
+    got = feeds.feed_distinct_issuers_approx(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, c = exact[r["BusinessDate"]]
+        assert r["rows"] == n and abs(r["issuers"] - c) <= 0.05 * c

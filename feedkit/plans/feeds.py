@@ -79,6 +79,17 @@ def read_feed_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return attach_headers(lines, first_lines(lines)).drop("block_start", "_seq")
 
 
+def write_date_slices(merged: DataFrame, out_dir: str, dates: tuple[str, ...] = REPORT_DATES) -> None:
+    """Write the rows of each date in ``dates`` as comma-separated text, one folder per date.
+
+    One pass writes all dates, partitioned by business date:
+    ``out_dir/BusinessDate=<date>/``.
+    """
+    wanted = merged.where(F.col("BusinessDate").isin(*[F.lit(d).cast("date") for d in dates]))
+    rendered = wanted.select(render_line(ISSUER_COLUMNS).alias("value"), F.col("BusinessDate").cast("string").alias("BusinessDate"))
+    rendered.write.mode("overwrite").partitionBy("BusinessDate").text(out_dir)
+
+
 def _feed_lines(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
     lines = load_table(spark, tables_dir, "feed_lines")
     return lines.where(F.col("feed") == feed) if feed else lines
@@ -152,8 +163,8 @@ def ingest_feeds(
     From that table the job writes: the merged rows as comma-separated text
     (``merged``), the rejects as tab-separated text with file, line number,
     reason and raw line (``rejects``), one text output per business date in
-    ``slice_dates`` (``slice_<date>``) and the per-stage audit counts as JSON
-    (``stage_counts``).
+    ``slice_dates`` (``slices/BusinessDate=<date>``) and the per-stage audit
+    counts as JSON (``stage_counts``).
     """
     spark = lines.sparkSession
     classified = classify_feed_lines(lines, rules)
@@ -168,8 +179,7 @@ def ingest_feeds(
 
     write_lines(merged, f"{out_dir}/merged", ISSUER_COLUMNS)
     write_lines(rejects, f"{out_dir}/rejects", [c for c in ("file_name", "line_no", "reason", "line") if c in rejects.columns], sep="\t")
-    for d in slice_dates:
-        write_lines(merged.where(F.col("BusinessDate") == F.lit(d).cast("date")), f"{out_dir}/slice_{d}", ISSUER_COLUMNS)
+    write_date_slices(merged, f"{out_dir}/slices", slice_dates)
     write_json(counts, f"{out_dir}/stage_counts")
     return IngestResult(out_dir, stored, merged, rejects, spark.read.schema("feed string, stage string, rows bigint").json(f"{out_dir}/stage_counts"))
 
@@ -229,15 +239,14 @@ def feed_surplus_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_date_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows (repeats kept) dated 2019-10-01 or 2019-10-02.
 
-    The rows of both dates are stored once as Parquet; each date's rows are
-    written from there to their own text output.
+    The rows of both dates are stored once as Parquet; from there one pass
+    writes each date's rows to its own text output.
     """
     folder = run_folder(spark, "feed_date_slices")
     dates = [F.lit(d).cast("date") for d in REPORT_DATES]
     _merged(spark, tables_dir).where(F.col("BusinessDate").isin(*dates)).write.parquet(f"{folder}/slices_table")
     stored = spark.read.parquet(f"{folder}/slices_table")
-    for d in REPORT_DATES:
-        write_lines(stored.where(F.col("BusinessDate") == F.lit(d).cast("date")), f"{folder}/slice_{d}", ISSUER_COLUMNS)
+    write_date_slices(stored, f"{folder}/slices")
     return stored
 
 

@@ -79,8 +79,8 @@ def test_ingest_job_writes_every_output(spark, golden):
     result = feeds.ingest_feeds(golden, folder)
     assert result.merged.count() == 7
     assert spark.read.text(f"{folder}/merged").count() == 7
-    assert spark.read.text(f"{folder}/slice_2019-10-01").count() == 4
-    assert spark.read.text(f"{folder}/slice_2019-10-02").count() == 2
+    assert spark.read.text(f"{folder}/slices/BusinessDate=2019-10-01").count() == 4
+    assert spark.read.text(f"{folder}/slices/BusinessDate=2019-10-02").count() == 2
     rejects = [r[0] for r in spark.read.text(f"{folder}/rejects").collect()]
     assert any(line.endswith('\t105,5,2019-10-01,AK,SRC1,"Delta, Inc",HTTPS://d.example,4001,Group,No') for line in rejects)
     assert result.stage_counts.count() == 13

@@ -159,3 +159,22 @@ def test_distinct_issuers_per_date_within_tolerance(spark, sf001):
     for r in got:
         n, c = exact[r["BusinessDate"]]
         assert r["rows"] == n and abs(r["issuers"] - c) <= 0.05 * c
+
+
+def test_compaction_keeps_rows_and_leaves_one_file_per_bucket(spark, golden):
+    import glob
+
+    from feedkit.plans.incremental import compact_target
+
+    folder = run_folder(spark, "test_compact")
+    target = MergeTarget(folder, table="compacted", buckets=4)
+    out = merge_files_incrementally(spark, golden, target, compact_every=1)
+    expected = feeds.accepted_rows(feeds.classify_feed_lines(golden)).distinct()
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+    location = compact_target(spark, target)
+    files = [f for f in glob.glob(location.removeprefix("file:") + "/part-*")]
+    assert 0 < len(files) <= 4
+    assert sorted(map(tuple, spark.table(target.name).collect())) == sorted(map(tuple, expected.collect()))
+    # Merging continues on the compacted table.
+    merge_file(spark, golden.where(F.col("file_name") == "f2.csv"), "f2.csv", target)
+    assert spark.table(target.name).count() == expected.count()

@@ -68,6 +68,34 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based, per file) to lines read straight from text files.
+
+    ``lines`` needs ``file_name``, ``block_start`` and ``_seq`` as for
+    ``first_lines``.  A split's lines are read in order and numbered
+    consecutively, so a line's number is the count of lines in the file's
+    earlier splits plus its place in its own split.  Only the small table of
+    splits (one row per split) is aggregated; the lines join it by split.
+    """
+    from pyspark.sql import Window
+
+    from .joins import skew_safe_join
+
+    splits = lines.groupBy("file_name", "block_start").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        F.concat_ws("#", "file_name", F.col("block_start").cast("string")).alias("_split"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    keyed = lines.withColumn("_split", F.concat_ws("#", "file_name", F.col("block_start").cast("string")))
+    joined = skew_safe_join(keyed, offsets.withColumnRenamed("_split", "_split_key"), "_split", "_split_key", "inner")
+    line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return joined.withColumn("line_no", line_no).drop("_split", "_first", "_before")
+
+
 def attach_headers(lines: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Add each line's file header.
 

@@ -34,6 +34,7 @@ from ..operators.cleanse import (
     classify_lines,
     file_headers,
     first_lines,
+    number_lines,
     rejected_lines,
 )
 from ..schemas import ISSUER_COLUMNS
@@ -57,10 +58,11 @@ def classify_feed_lines(lines: DataFrame, rules: dict[str, FeedRule] | None = No
 
 
 def read_feed_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """Lines of feed files on disk, ``{feed: folder or glob}``, with each file's header.
+    """Lines of feed files on disk, ``{feed: folder or glob}``, numbered, with each file's header.
 
-    Columns: ``file_name``, ``feed``, ``line`` and ``header`` (the file's
-    first line).  Ready for ``classify_feed_lines`` or ``ingest_feeds``.
+    Columns: ``file_name``, ``feed``, ``line``, ``line_no`` (1-based within
+    its file) and ``header`` (the file's first line).  Ready for
+    ``classify_feed_lines`` or ``ingest_feeds``; rejects carry line numbers.
     """
     parts = []
     for feed, path in folders.items():
@@ -76,7 +78,8 @@ def read_feed_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    return attach_headers(lines, first_lines(lines)).drop("block_start", "_seq")
+    numbered = number_lines(lines)
+    return attach_headers(numbered, first_lines(lines)).drop("block_start", "_seq")
 
 
 def write_date_slices(merged: DataFrame, out_dir: str, dates: tuple[str, ...] = REPORT_DATES) -> None:

@@ -3,7 +3,8 @@
 Each feed's folder is watched as a stream of text files.  Every micro-batch
 finds each file's first line (its header) from the file's first split, judges
 the lines with that feed's rules, appends the accepted typed rows to the
-merged output and the rejects, with their reason, to the quarantine.  Both
+merged output and the rejects, with their line number and reason, to the
+quarantine.  Both
 outputs are written to a folder named by the batch id and overwritten on
 replay, so a restart after a failure adds no file twice and skips none.
 """
@@ -16,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.cleanse import DEFAULT_FEED_RULES, FeedRule, accepted_rows, classify_lines, first_lines, rejected_lines
+from ..operators.cleanse import (
+    DEFAULT_FEED_RULES,
+    FeedRule,
+    accepted_rows,
+    classify_lines,
+    first_lines,
+    number_lines,
+    rejected_lines,
+)
 from ..schemas import ISSUER_SCHEMA
 
 
@@ -42,10 +51,10 @@ def feed_batch_function(out_dir: str, rules: dict[str, FeedRule] | None = None)
         # One header per file of the batch: at most maxFilesPerTrigger rows per feed.
         numbered = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         try:
-            with_header = numbered.join(F.broadcast(first_lines(numbered)), "file_name", "left")
+            with_header = number_lines(numbered).join(F.broadcast(first_lines(numbered)), "file_name", "left")
             classified = classify_lines(with_header, rules).persist()
             accepted_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/merged/batch_id={batch_id}")
-            rejected_lines(classified, keep=("file_name", "feed", "line")).write.mode("overwrite").parquet(
+            rejected_lines(classified, keep=("file_name", "line_no", "feed", "line")).write.mode("overwrite").parquet(
                 f"{out_dir}/quarantine/batch_id={batch_id}"
             )
             classified.unpersist()

@@ -178,3 +178,21 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_bucket(spark, golden):
     # Merging continues on the compacted table.
     merge_file(spark, golden.where(F.col("file_name") == "f2.csv"), "f2.csv", target)
     assert spark.table(target.name).count() == expected.count()
+
+
+def test_lines_from_files_are_numbered_across_splits(spark, tmp_path):
+    from .samples import write_text
+
+    body = [f"{i},1,2019-10-01,AK,S,N,U,C,M,D" for i in range(1, 30001)]
+    write_text(str(tmp_path / "feed1"), "big.csv", [FEED_HEADER] + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = feeds.read_feed_files(spark, {"feed1": str(tmp_path / "feed1")})
+        rows = lines.select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 30001
+    by_no = {r["line_no"]: r["line"] for r in rows}
+    assert by_no[1] == FEED_HEADER
+    assert all(by_no[i + 1].startswith(f"{i},") for i in (1, 777, 15000, 30000))
+    assert sorted(by_no) == list(range(1, 30002))

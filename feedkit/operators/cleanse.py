@@ -48,8 +48,15 @@ DEFAULT_FEED_RULES = {"feed1": ARITY_RULE, "feed2": KEY_RULE}
 
 
 def file_headers(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no") -> DataFrame:
-    """Each file's first line, as ``(file_name, header)``."""
-    return lines.where(F.col(line_no_col) == 1).select(file_col, F.col("line").alias("header"))
+    """Each file's first line, as ``(file_name, header)``, exactly one per file.
+
+    Should a file carry line 1 twice, the row with the smallest ``line_id``
+    (or the smallest text, without ids) is its header, so the later join
+    never repeats the file's lines.
+    """
+    order = "line_id" if "line_id" in lines.columns else "line"
+    first = lines.where(F.col(line_no_col) == 1)
+    return first.groupBy(file_col).agg(F.min_by("line", order).alias("header"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

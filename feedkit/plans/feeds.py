@@ -338,7 +338,7 @@ def merged_text(merged: DataFrame) -> DataFrame:
 # feed queries return; tests compare the Spark results with it.
 
 JUDGED_FEED_LINES_SQL = """
-WITH hdr AS (SELECT file_name, line AS header FROM feed_lines WHERE line_no = 1),
+WITH hdr AS (SELECT file_name, arg_min(line, line_id) AS header FROM feed_lines WHERE line_no = 1 GROUP BY file_name),
 split AS (
   SELECT l.line_id, l.file_name, l.line_no, l.feed, l.line,
          coalesce(l.line = h.header, false) AS is_header, string_split(l.line, ',') AS f

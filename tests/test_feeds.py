@@ -196,3 +196,12 @@ def test_lines_from_files_are_numbered_across_splits(spark, tmp_path):
     assert by_no[1] == FEED_HEADER
     assert all(by_no[i + 1].startswith(f"{i},") for i in (1, 777, 15000, 30000))
     assert sorted(by_no) == list(range(1, 30002))
+
+
+def test_a_repeated_first_line_does_not_repeat_the_file(spark):
+    # Made-up file whose line 1 was delivered twice with different text.
+    rows = [(0, "a.csv", "feed1", 1, FEED_HEADER), (1, "a.csv", "feed1", 1, "junk"), (2, "a.csv", "feed1", 2, FEED1[1])]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, feed string, line_no int, line string")
+    classified = feeds.classify_feed_lines(lines)
+    assert classified.count() == 3
+    assert sorted(r["stage"] for r in classified.collect()) == ["accepted", "header", "rejected"]

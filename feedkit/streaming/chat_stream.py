@@ -218,8 +218,22 @@ def start_running_keywords(
     return _start(writer, checkpoint, trigger, state_partitions, state_conf)
 
 
-def running_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2) -> DataFrame:
-    """Current totals from the running stream's update log (totals only grow)."""
+def running_keyword_counts(
+    spark: SparkSession, out_dir: str, checkpoint: str | None = None, min_count: int = 2
+) -> DataFrame:
+    """Current totals of the running stream, keeping tokens seen at least ``min_count`` times.
+
+    With ``checkpoint``, the totals are read from the stream's checkpointed
+    state (Spark's state data source), which costs one pass over the
+    vocabulary however long the stream has run.  Without it, they are the
+    latest published total per token in the update log (totals only grow).
+    """
+    if checkpoint is not None and path_exists(spark, f"{checkpoint}/state"):
+        state = spark.read.format("statestore").load(checkpoint)
+        totals = state.select(
+            F.col("key.chat_splits").alias("chatkeywords"), F.col("value.count").cast("bigint").alias("occurance")
+        )
+        return totals.where(F.col("occurance") >= min_count)
     log = spark.read.parquet(f"{out_dir}/updates")
     return (
         log.groupBy("chatkeywords")

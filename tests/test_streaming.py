@@ -83,6 +83,8 @@ def test_running_counts_survive_restart(spark):
     run(chat_stream.start_running_keywords(spark, landing, sw, out, ckpt, ONCE, state_partitions=2))
     got = sorted(map(tuple, chat_stream.running_keyword_counts(spark, out).collect()))
     assert got == [("", 2), ("bill", 3), ("refund", 2)]
+    from_state = sorted(map(tuple, chat_stream.running_keyword_counts(spark, out, ckpt).collect()))
+    assert from_state == got
 
 
 def test_hourly_windows_follow_arrival_hours(spark):

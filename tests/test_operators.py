@@ -136,3 +136,31 @@ def test_header_join_without_broadcast_keeps_results(spark):
     finally:
         joins.skew_safe_join.__defaults__ = original
     assert got == expected
+
+
+def test_parallel_delimited_write_round_trips(spark):
+    from feedkit.session import run_folder
+    from feedkit.sources import read_delimited, write_delimited
+
+    # Made-up rows with the separator and padding inside values.
+    df = spark.createDataFrame([(i, f" v~{i} ", "" if i % 2 else None) for i in range(50)], "i int, s string, e string")
+    path = f"{run_folder(spark, 'test_parallel_csv')}/out"
+    write_delimited(df.repartition(4), path, sep="~", single_file=False)
+    back = read_delimited(spark, path, df.schema, sep="~")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_line_and_table_readers(spark, tmp_path):
+    from feedkit.session import run_folder
+    from feedkit.sources import read_lines, read_table, write_lines
+
+    p = tmp_path / "lines.txt"
+    p.write_text("a,b\n\nc\n", encoding="utf-8")
+    lines = read_lines(spark, str(p))
+    assert [r["line"] for r in lines.collect()] == ["a,b", "", "c"]
+    assert lines.first()["file_name"].endswith("lines.txt")
+    out = f"{run_folder(spark, 'test_write_lines')}/text"
+    write_lines(spark.createDataFrame([(1, None, "x")], "a int, b string, c string"), out)
+    assert [r[0] for r in spark.read.text(out).collect()] == ["1,,x"]
+    spark.range(3).createOrReplaceTempView("three")
+    assert read_table(spark, "three").count() == 3

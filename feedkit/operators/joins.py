@@ -76,9 +76,11 @@ def skew_safe_join(
     are spread over ``salts`` buckets by a hash of the whole row, and the
     dimension rows of those keys are copied once per bucket, so no task
     receives a whole hot key.  Other keys join by a plain shuffle.  The salt
-    is a hash, not a random number, so a retried task rebuilds the same
-    buckets.  ``how`` is ``inner`` or ``left``; the dimension's key column is
-    dropped.
+    hashes the row together with its position, so identical copies of one row
+    are spread too.  Any salt gives the same result, since every bucket holds
+    all dimension rows of its key, and Spark reruns downstream stages when a
+    retried task assigns salts anew.  ``how`` is ``inner`` or ``left``; the
+    dimension's key column is dropped.
     """
     from .sketches import heavy_hitters
 
@@ -88,19 +90,18 @@ def skew_safe_join(
     if small is not dim:
         return fact.join(small, fact[fact_key] == small[dim_key], how).drop(small[dim_key])
 
-    hot = heavy_hitters(fact.select(fact_key), fact_key, support=hot_share, error=hot_share / 10).select(
-        F.col("chatkeywords").alias("_hot_key")
-    )
-    hot = F.broadcast(hot)
     key_type = dict(fact.dtypes)[fact_key]
-    hot = hot.select(F.col("_hot_key").cast(key_type).alias("_hot_key"))
+    hot_keys = heavy_hitters(fact.select(fact_key), fact_key, support=hot_share, error=hot_share / 10)
+    # At most 1 / (hot_share - error) keys can pass the sketch's threshold: a proven bound.
+    hot = F.broadcast(hot_keys.select(F.col("chatkeywords").cast(key_type).alias("_hot_key")))
 
     fact_hot = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_semi")
     fact_cold = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_anti")
     dim_hot = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_semi")
     dim_cold = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_anti")
 
-    salted_fact = fact_hot.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
+    position = F.monotonically_increasing_id()
+    salted_fact = fact_hot.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns, position), F.lit(salts)))
     salted_dim = dim_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     hot_joined = salted_fact.join(
         salted_dim,

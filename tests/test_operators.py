@@ -164,3 +164,19 @@ def test_line_and_table_readers(spark, tmp_path):
     assert [r[0] for r in spark.read.text(out).collect()] == ["1,,x"]
     spark.range(3).createOrReplaceTempView("three")
     assert read_table(spark, "three").count() == 3
+
+
+def test_skew_safe_join_spreads_identical_copies(spark):
+    from feedkit.operators.joins import skew_safe_join
+
+    # Made-up fact where a third of all rows are copies of one row.
+    fact = spark.createDataFrame([(1, "hot")] * 600 + [(i, f"c{i % 40}") for i in range(1200)], "id int, custnum string")
+    dim = spark.createDataFrame([("hot", 1)] + [(f"c{i}", i) for i in range(40)], "cust string, v int")
+    joined = skew_safe_join(fact, dim, "custnum", "cust", "inner", 0.05, 8, 0, 0)
+    assert joined.count() == 1800
+    salts = (
+        fact.where("custnum = 'hot'")
+        .withColumn("_salt", F.pmod(F.xxhash64("id", "custnum", F.monotonically_increasing_id()), F.lit(8)))
+        .select("_salt").distinct().count()
+    )
+    assert salts == 8

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedkit.llm.repeats import binaries
 from feedkit.sources import load_table
 
 # How the byte-level tokenizers split text.
@@ -68,7 +69,6 @@ def _postings(ids: np.ndarray, texts: list[str | None], split: Callable[[str], l
             sizes[i] = len(found)
     base = int(ids.min()) if len(ids) else 0
     span = int(ids.max()) - base if len(ids) else 0
-    width = next(w for w in (2, 4, 8) if span < 256**w)
     codes = np.concatenate([np.zeros(0, dtype=np.int64), *codes])
     times = np.concatenate([np.zeros(0, dtype=np.int64), *times])
     at = np.repeat(ids - base, sizes)
@@ -81,24 +81,42 @@ def _postings(ids: np.ndarray, texts: list[str | None], split: Callable[[str], l
     order = np.argsort(codes, kind="stable")
     ends = np.concatenate([[0], np.bincount(codes, minlength=len(code)).cumsum()])
 
-    def packed(values: np.ndarray) -> pa.Array:
-        offsets = (ends * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(code), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
     return pa.RecordBatch.from_arrays(
         [
             pa.array(list(code), pa.string()),
             pa.array(np.full(len(code), base)),
-            packed(at[order].astype(f"<u{width}")),
-            packed(spread[order]),
+            binaries(at[order].astype(f"<u{_width(span)}"), ends),
+            binaries(spread[order], ends),
         ],
         ["piece", "base", "docs", "times"],
     )
 
 
-def _summed(ids: list[np.ndarray], tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(np.concatenate(ids), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(tokens), len(found)).astype(np.int64)
+def _width(largest: int) -> int:
+    """Bytes that hold every number up to ``largest``."""
+    return next(width for width in (2, 4, 8) if largest < 256**width)
+
+
+def _sums(pending: dict[int, list[tuple[np.ndarray, np.ndarray]]]) -> pa.RecordBatch:
+    """One row per ``base``, with its documents and the sum of their tokens."""
+    docs, tokens = [], []
+    for entries in pending.values():
+        found, where = np.unique(np.concatenate([at for at, _ in entries]), return_inverse=True)
+        docs.append(found.astype(f"<u{_width(int(found[-1]))}").tobytes())
+        tokens.append(np.bincount(where, np.concatenate([n for _, n in entries])).astype("<u4").tobytes())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(pending), pa.int64()), pa.array(docs, pa.binary()), pa.array(tokens, pa.binary())],
+        ["base", "docs", "tokens"],
+    )
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Tokens per document from all rows of one ``base``."""
+    docs, tokens = table["docs"].to_pylist(), np.frombuffer(b"".join(table["tokens"].to_pylist()), dtype="<u4")
+    sizes = [len(x) // 4 for x in table["tokens"].to_pylist()]
+    at = np.concatenate([np.frombuffer(x, dtype=f"<u{len(x) // n}").astype(np.int64) for x, n in zip(docs, sizes, strict=True)])
+    found, where = np.unique(at, return_inverse=True)
+    return pa.table({"doc_id": found + table["base"][0].as_py(), "n_tokens": np.bincount(where, tokens).astype(np.int64)})
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -118,7 +136,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         tokenizer = Tokenizer.from_str(tokenizer_json)
         counted: dict[str, int] = {}
-        ids, tokens, pending = [], [], 0
+        pending: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        pairs = 0
         for batch in batches:
             pieces = batch.column("piece").to_pylist()
             if len(counted) > PENDING_PAIRS:
@@ -126,22 +145,22 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             new = list(set(pieces) - counted.keys())
             counted.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
             for piece, base, at, times in zip(pieces, *(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-                ids.append(np.frombuffer(at, dtype=f"<u{len(at) // len(times)}").astype(np.int64) + base)
-                tokens.append(np.frombuffer(times, dtype=np.uint8).astype(np.int64) * counted[piece])
-                pending += len(times)
-            if pending > PENDING_PAIRS:
-                ids, tokens = [[x] for x in _summed(ids, tokens)]
-                pending = len(ids[0])
-                if pending > PENDING_PAIRS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[0]), pa.array(tokens[0])], ["doc_id", "n_tokens"])
-                    ids, tokens, pending = [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, _summed(ids, tokens))), ["doc_id", "n_tokens"])
+                docs_with = np.frombuffer(at, dtype=f"<u{len(at) // len(times)}")
+                pending[base].append((docs_with, np.frombuffer(times, dtype=np.uint8).astype(np.int64) * counted[piece]))
+                pairs += len(times)
+            if pairs > PENDING_PAIRS:
+                yield _sums(pending)
+                pending.clear()
+                pairs = 0
+        if pending:
+            yield _sums(pending)
 
     sums = (
         docs.mapInArrow(postings, "piece string, base long, docs binary, times binary")
         .repartition("piece")
-        .mapInArrow(products, "doc_id long, n_tokens long")
+        .mapInArrow(products, "base long, docs binary, tokens binary")
+        .groupBy("base")
+        .applyInArrow(_totals, "doc_id long, n_tokens long")
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"))
     )

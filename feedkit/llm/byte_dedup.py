@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedkit.llm import repeats
 from feedkit.sources import load_table
@@ -84,47 +83,23 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return found
 
 
-def _read(table: pa.Table) -> tuple[pa.Table, bytes, np.ndarray, repeats.Runs]:
+def _read(table: pa.Table, shards: int) -> tuple[pa.Table, bytes, np.ndarray, repeats.Runs]:
     """A block in order of ``doc_id``, its bytes, the bytes per document, and its windows."""
     table = table.sort_by("doc_id")
     texts = [text.encode("utf-8") for text in table["text"].to_pylist()]
     data, sizes = b"".join(texts), np.array([len(text) for text in texts], dtype=np.int64)
-    return table, data, sizes, WINDOWS.runs(np.frombuffer(data, dtype=np.uint8).astype(np.uint64), sizes)
-
-
-def _fragments(block: pa.Table, anchors: pa.Table) -> pa.Table:
-    """The distinct texts around repeated anchors, each with the first and last document that hold it."""
-    table, data, _, runs = _read(block)
-    ids = table["doc_id"].to_pylist()
-    runs = repeats.known(runs, repeats.joined(anchors["anchors"], np.uint64))
-    seen: dict[bytes, list[int]] = {}
-    for anchor, first, last, doc in zip(*(x.tolist() for x in (runs.anchor, runs.first, runs.last, runs.doc)), strict=True):
-        text = data[first : last + LENGTH]
-        seen.setdefault(text, [anchor, ids[doc], ids[doc]])[2] = ids[doc]
-    anchor, low, high = np.array(list(seen.values()), dtype=object).reshape(-1, 3).T
-    anchor = anchor.astype(np.uint64)
-    number = block["block"][0].as_py() if len(block) else 0
-    return pa.table(
-        {
-            "anchor": anchor.view(np.int64),
-            "block": np.full(len(seen), number, dtype=np.int32),
-            "fragment": pa.array(list(seen), pa.binary()),
-            "low": low.astype(np.int64),
-            "high": high.astype(np.int64),
-        }
-    )
+    return table, data, sizes, WINDOWS.runs(np.frombuffer(data, dtype=np.uint8).astype(np.uint64), sizes, shards)
 
 
 def _owners(table: pa.Table) -> pa.Table:
     """For the windows of each fragment, the smallest document that holds them, where a later one does too."""
-    fragments = table["fragment"].to_pylist()
+    block, fragments, low, high = repeats.read_places(table)
     sizes = np.array([len(x) for x in fragments])
     text = np.frombuffer(b"".join(fragments), dtype=np.uint8)
     row = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.arange(len(text)) + LENGTH <= np.repeat(sizes.cumsum(), sizes)
     order = sorted_suffixes(text, starts, LENGTH)
     group = np.flatnonzero(common_prefixes(text, order, LENGTH) < LENGTH)
-    low, high = (table[name].to_numpy() for name in ("low", "high"))
     owner = np.zeros(len(text), dtype=np.int64)
     owner[order] = np.repeat(np.minimum.reduceat(low[row[order]], group), np.diff(np.append(group, len(order))))
 
@@ -134,33 +109,27 @@ def _owners(table: pa.Table) -> pa.Table:
     useful = owner[first] < high[row[first]]
     first, last = first[useful], last[useful]
     rows, begin = row[first], (sizes.cumsum() - sizes)[row[first]]
-    keys = np.array([xxhash.xxh3_64_intdigest(x) for x in fragments], dtype=np.uint64).view(np.int64)
-    return pa.table(
-        {
-            "block": table["block"].to_numpy()[rows],
-            "anchor": table["anchor"].to_numpy()[rows],
-            "fragment": keys[rows],
-            "first": (first - begin).astype(np.int32),
-            "last": (last - begin).astype(np.int32),
-            "owner": owner[first],
-        }
+    keys = np.array([xxhash.xxh3_64_intdigest(x) for x in fragments], dtype=np.uint64)
+    found = repeats.packed(
+        block[rows], keys[rows], (first - begin).astype(np.uint8), (last - begin).astype(np.uint8), owner[first]
     )
+    return pa.table({"block": found["key"], "packed": found["packed"]})
 
 
-def _cut(block: pa.Table, owners: pa.Table) -> pa.Table:
+def _cut(table: pa.Table, owners: pa.Table, shards: int) -> pa.Table:
     """Every document of a block without the bytes that an earlier document holds."""
-    table, data, sizes, runs = _read(block)
+    table, data, sizes, runs = _read(table, shards)
     ids = table["doc_id"].to_pylist()
     copies: dict[int, list[tuple[int, int, int]]] = {}
-    for key, *copy in zip(*(owners[x].to_pylist() for x in ("fragment", "first", "last", "owner")), strict=True):
-        copies.setdefault(key, []).append(copy)
-    runs = repeats.known(runs, owners["anchor"].to_numpy().view(np.uint64))
+    for part in repeats.unpacked(owners["packed"]):
+        for key, *copy in zip(*(column.tolist() for column in part), strict=True):
+            copies.setdefault(key, []).append(copy)
     spans = []
-    for first, last, doc in zip(runs.first.tolist(), runs.last.tolist(), runs.doc.tolist(), strict=True):
-        key = xxhash.xxh3_64_intdigest(data[first : last + LENGTH])
-        for a, b, owner in copies.get(key if key < 2**63 else key - 2**64, ()):
-            if owner < ids[doc]:
-                spans.append((first + a, first + b + LENGTH))
+    if copies:
+        for first, last, doc in zip(runs.first.tolist(), runs.last.tolist(), runs.doc.tolist(), strict=True):
+            for a, b, owner in copies.get(xxhash.xxh3_64_intdigest(data[first : last + LENGTH]), ()):
+                if owner < ids[doc]:
+                    spans.append((first + a, first + b + LENGTH))
     removed = repeats.covered(spans, len(data))
     array = np.frombuffer(data, dtype=np.uint8)
     out = []
@@ -168,15 +137,9 @@ def _cut(block: pa.Table, owners: pa.Table) -> pa.Table:
         gone = removed[end - size : end]
         edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
         out.append((size, edges.tolist(), array[end - size : end][~gone].tobytes()))
-    n_bytes, cut, kept = zip(*out, strict=True) if out else ((), (), ())
-    return pa.table(
-        {
-            "doc_id": pa.array(ids, pa.int64()),
-            "n_bytes": pa.array(n_bytes, pa.int64()),
-            "removed": pa.array(cut, pa.list_(pa.list_(pa.int64()))),
-            "kept": pa.array(kept, pa.binary()),
-        }
-    )
+    columns = (ids, *zip(*out, strict=True)) if out else ((), (), (), ())
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())
+    return pa.table(list(map(pa.array, columns, kinds)), ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -188,16 +151,18 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     never remove each other's text; rows without an id are left out.
     """
     blocks, n = repeats.in_blocks(docs)
-    anchors = repeats.shared_anchors(blocks, n, lambda table: _read(table)[-1])
     texts = blocks.groupBy("block")
-    fragments = texts.cogroup(anchors.groupBy("block")).applyInArrow(
-        _fragments, "anchor long, block int, fragment binary, low long, high long"
-    )
-    owners = fragments.groupBy(F.pmod("anchor", F.lit(n)).alias("shard")).applyInArrow(
-        _owners, "block int, anchor long, fragment long, first int, last int, owner long"
-    )
+
+    def fragments(block: pa.Table, anchors: pa.Table) -> pa.Table:
+        table, data, _, runs = _read(block, n)
+        ids = table["doc_id"].to_pylist()
+        return repeats.places(block, repeats.shared(runs, anchors), ids, lambda first, last, _: data[first : last + LENGTH])
+
+    anchors = repeats.shared_anchors(blocks, lambda table: _read(table, n)[-1])
+    sent = texts.cogroup(anchors.groupBy("block")).applyInArrow(fragments, repeats.PLACES)
+    owners = sent.groupBy("shard").applyInArrow(_owners, repeats.FOUND)
     return texts.cogroup(owners.groupBy("block")).applyInArrow(
-        _cut, "doc_id long, n_bytes long, removed array<array<long>>, kept binary"
+        lambda block, found: _cut(block, found, n), "doc_id long, n_bytes long, removed array<array<long>>, kept binary"
     )
 
 

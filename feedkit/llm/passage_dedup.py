@@ -33,7 +33,7 @@ def words_of(text: str) -> list[str]:
     return b" ".join(words).decode("utf-8").split(" ") if words else []
 
 
-def _read(table: pa.Table) -> tuple[pa.Table, list[list[str]], repeats.Runs]:
+def _read(table: pa.Table, shards: int) -> tuple[pa.Table, list[list[str]], repeats.Runs]:
     """A block in order of ``doc_id``, its words per document, and its windows."""
     table = table.sort_by("doc_id")
     texts = [words_of(text) for text in table["text"].to_pylist()]
@@ -41,43 +41,20 @@ def _read(table: pa.Table) -> tuple[pa.Table, list[list[str]], repeats.Runs]:
     codes = np.fromiter(
         (xxhash.xxh3_64_intdigest(word) for words in texts for word in words), dtype=np.uint64, count=int(sizes.sum())
     )
-    return table, texts, WINDOWS.runs(codes, sizes)
-
-
-def _phrases(block: pa.Table, anchors: pa.Table) -> pa.Table:
-    """The distinct phrases around repeated anchors, each with the first and last document that hold it."""
-    table, texts, runs = _read(block)
-    ids = table["doc_id"].to_pylist()
-    begins = np.cumsum([0, *map(len, texts)]).tolist()
-    runs = repeats.known(runs, repeats.joined(anchors["anchors"], np.uint64))
-    seen: dict[str, list[int]] = {}
-    for anchor, first, last, doc in zip(*(x.tolist() for x in (runs.anchor, runs.first, runs.last, runs.doc)), strict=True):
-        phrase = " ".join(texts[doc][first - begins[doc] : last - begins[doc] + LENGTH])
-        seen.setdefault(phrase, [anchor, ids[doc], ids[doc]])[2] = ids[doc]
-    anchor, low, high = zip(*seen.values(), strict=True) if seen else ((), (), ())
-    number = block["block"][0].as_py() if len(block) else 0
-    return pa.table(
-        {
-            "anchor": np.array(anchor, dtype=np.uint64).view(np.int64),
-            "block": np.full(len(seen), number, dtype=np.int32),
-            "phrase": pa.array(list(seen), pa.string()),
-            "low": np.array(low, dtype=np.int64),
-            "high": np.array(high, dtype=np.int64),
-        }
-    )
+    return table, texts, WINDOWS.runs(codes, sizes, shards)
 
 
 def _confirmed(table: pa.Table) -> pa.Table:
     """The parts of each phrase that a later document repeats, with the smallest document that holds them."""
-    phrases = [phrase.split(" ") for phrase in table["phrase"].to_pylist()]
-    lows, highs, blocks = (table[name].to_pylist() for name in ("low", "high", "block"))
+    blocks, phrases, lows, highs = repeats.read_places(table)
+    phrases = [phrase.split(" ") for phrase in phrases]
     owners: dict[tuple[str, ...], int] = {}
-    for words, low in zip(phrases, lows, strict=True):
+    for words, low in zip(phrases, lows.tolist(), strict=True):
         for i in range(len(words) - LENGTH + 1):
             window = tuple(words[i : i + LENGTH])
             owners[window] = min(low, owners.get(window, low))
     found = []
-    for words, high, block in zip(phrases, highs, blocks, strict=True):
+    for words, high, block in zip(phrases, highs.tolist(), blocks.tolist(), strict=True):
         held = [owners[tuple(words[i : i + LENGTH])] for i in range(len(words) - LENGTH + 1)]
         start = 0
         for i in range(1, len(held) + 1):
@@ -85,10 +62,9 @@ def _confirmed(table: pa.Table) -> pa.Table:
                 if held[start] < high:
                     found.append((block, " ".join(words[start : i - 1 + LENGTH]), held[start]))
                 start = i
-    block, phrase, owner = zip(*found, strict=True) if found else ((), (), ())
-    return pa.table(
-        {"block": pa.array(block, pa.int32()), "phrase": pa.array(phrase, pa.string()), "owner": pa.array(owner, pa.int64())}
-    )
+    block, phrase, owner = np.array(found, dtype=object).reshape(-1, 3).T
+    rows = repeats.packed(block.astype(np.int64), phrase, owner.astype(np.int64))
+    return pa.table({"block": rows["key"], "packed": rows["packed"]})
 
 
 def automaton(phrases: dict[str, int]) -> ahocorasick.Automaton:
@@ -104,8 +80,9 @@ def automaton(phrases: dict[str, int]) -> ahocorasick.Automaton:
 def _cut(block: pa.Table, confirmed: pa.Table) -> pa.Table:
     """Every document of a block without the passages that an earlier document holds."""
     owners: dict[str, int] = {}
-    for phrase, owner in zip(confirmed["phrase"].to_pylist(), confirmed["owner"].to_pylist(), strict=True):
-        owners[phrase] = min(owner, owners.get(phrase, owner))
+    for part in repeats.unpacked(confirmed["packed"]):
+        for phrase, owner in zip(*(column.tolist() for column in part), strict=True):
+            owners[phrase] = min(owner, owners.get(phrase, owner))
     phrases = automaton(owners)
     out = []
     for doc, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist(), strict=True):
@@ -138,14 +115,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     without an id are left out.
     """
     blocks, n = repeats.in_blocks(docs)
-    anchors = repeats.shared_anchors(blocks, n, lambda table: _read(table)[-1])
     texts = blocks.groupBy("block")
-    phrases = texts.cogroup(anchors.groupBy("block")).applyInArrow(
-        _phrases, "anchor long, block int, phrase string, low long, high long"
-    )
-    confirmed = phrases.groupBy(F.pmod("anchor", F.lit(n)).alias("shard")).applyInArrow(
-        _confirmed, "block int, phrase string, owner long"
-    )
+
+    def phrases(block: pa.Table, anchors: pa.Table) -> pa.Table:
+        table, words, runs = _read(block, n)
+        begins = np.cumsum([0, *map(len, words)]).tolist()
+
+        def phrase(first: int, last: int, doc: int) -> str:
+            return " ".join(words[doc][first - begins[doc] : last - begins[doc] + LENGTH])
+
+        return repeats.places(block, repeats.shared(runs, anchors), table["doc_id"].to_pylist(), phrase)
+
+    anchors = repeats.shared_anchors(blocks, lambda table: _read(table, n)[-1])
+    sent = texts.cogroup(anchors.groupBy("block")).applyInArrow(phrases, repeats.PLACES)
+    confirmed = sent.groupBy("shard").applyInArrow(_confirmed, repeats.FOUND)
     return texts.cogroup(confirmed.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_words long, n_removed long, text string"
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from feedkit.llm.repeats import binaries
 from feedkit.sources import load_table
@@ -34,21 +34,26 @@ _SETTLED = regex.compile("[\\x00-\\u0557\\u2010-\\u2060\\u20ac\\u3041-\\u3096\\u
 PENDING_PAIRS = 4_000_000
 
 
+_find = regex.compile(PRE_TOKENS).findall
+_library = pre_tokenizers.ByteLevel(add_prefix_space=False)
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The parts of a text that a byte-level tokenizer encodes one by one."""
+    if _SETTLED.fullmatch(text):
+        return _find(text)
+    return [text[a:b] for _, (a, b) in _library.pre_tokenize_str(text)]
+
+
 def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
-    """A function from a text to its pre-tokens; the tokenizer's special strings are pre-tokens of their own."""
+    """``pre_tokens``, but with the tokenizer's special strings as pre-tokens of their own."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     around = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-    find = regex.compile(PRE_TOKENS).findall
-
-    def plain(text: str) -> list[str]:
-        if _SETTLED.fullmatch(text):
-            return find(text)
-        return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def split(text: str) -> list[str]:
         if around is None or not any(token in text for token in special):
-            return plain(text)
-        return [p for i, part in enumerate(around.split(text)) for p in ([part] if i % 2 else plain(part))]
+            return pre_tokens(text)
+        return [p for i, part in enumerate(around.split(text)) for p in ([part] if i % 2 else pre_tokens(part))]
 
     return split
 

@@ -25,7 +25,7 @@ from feedkit.llm.token_counts import pre_tokens
 from feedkit.sources import load_table
 
 # Bytes of text per block.  Larger blocks ask for fewer words in all, and hold more of them in memory.
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 
 # The rank map is kept as an array of small maps, since Spark searches a map from end to end.
 _BUCKETS = 32_768
@@ -95,18 +95,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Rows without a ``doc_id`` are left out.
     """
     blocks, n = repeats.in_blocks(docs, BLOCK_BYTES)
+    kind = np.uint16 if max(ranks.values(), default=0) < 2**16 else np.uint32
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, block = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "text", "block"))
             yield pa.RecordBatch.from_pydict(repeats.packed(block, ids, texts))
 
+    def asking(pieces: set[str]) -> dict[int, list[bytes]]:
+        """The words that are no pieces themselves, by shard, always in the same order."""
+        found: dict[int, list[bytes]] = {}
+        for word in sorted(word.encode("utf-8") for word in pieces):
+            if word not in ranks:
+                found.setdefault(zlib.crc32(word) % n, []).append(word)
+        return found
+
     def words(table: pa.Table) -> pa.Table:
-        found = {word for _, texts in repeats.unpacked(table["packed"]) for text in texts for word in set(pre_tokens(text))}
-        new = [word for word in (word.encode("utf-8") for word in found) if word not in ranks]
-        array = np.empty(len(new), dtype=object)
-        array[:] = new
-        rows = repeats.packed(np.array([zlib.crc32(word) % n for word in new], dtype=np.int64), array)
+        pieces: set[str] = set()
+        for _, texts in repeats.unpacked(table["packed"]):
+            for text in texts:
+                pieces.update(pre_tokens(text))
+        asked = asking(pieces)
+        shards = np.repeat(np.array(list(asked), dtype=np.int64), [len(part) for part in asked.values()])
+        array = np.empty(len(shards), dtype=object)
+        array[:] = [word for part in asked.values() for word in part]
+        rows = repeats.packed(shards, array)
         block = np.full(len(rows["key"]), table["key"][0].as_py(), dtype=np.int32)
         return pa.table({"shard": rows["key"], "block": block, "packed": rows["packed"]})
 
@@ -115,44 +128,39 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return pa.table({"shard": np.full(len(found), table["shard"][0].as_py(), dtype=np.int32), "word": found})
 
     def answers(asked: pa.Table, encoded: pa.Table) -> pa.Table:
-        offsets, ids = encoded["ids"].combine_chunks().offsets.to_numpy(), encoded["ids"].combine_chunks().flatten().to_numpy()
-        ids = ids.astype("<u4")
-        known = {
-            word: ids[a:b].tobytes() for word, a, b in zip(encoded["word"].to_pylist(), offsets, offsets[1:], strict=False)
-        }
-        rows = []
-        for block, (part,) in zip(asked["block"].to_pylist(), repeats.unpacked(asked["packed"]), strict=True):
-            found = np.empty(len(part), dtype=object)
-            found[:] = [known[word] for word in part]
-            rows.append(repeats.packed(np.full(len(part), block), part, found)["packed"][0])
-        return pa.table({"block": asked["block"], "packed": pa.array(rows, pa.binary())})
+        ids = encoded["ids"].combine_chunks()
+        places = {word: i for i, word in enumerate(encoded["word"].to_pylist())}
+        ends, ids = ids.offsets.to_numpy(), ids.flatten().to_numpy().astype(kind)
+        packed = []
+        for (part,) in repeats.unpacked(asked["packed"]):
+            at = np.fromiter(map(places.__getitem__, part), dtype=np.int64, count=len(part))
+            sizes = ends[at + 1] - ends[at]
+            steps = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
+            packed.append(repeats.pressed(sizes.astype(np.uint32), ids[np.repeat(ends[at], sizes) + steps]))
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "packed": pa.array(packed, pa.binary())})
 
     def assembled(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        ids = {piece: np.array([rank], dtype="<u4").tobytes() for piece, rank in ranks.items()}
-        for part, found in repeats.unpacked(answered["packed"]):
-            ids.update(zip(part, found, strict=True))
-        known = {word.decode("utf-8"): found for word, found in ids.items() if _is_text(word)}
-        docs, out = [], []
+        docs, split = [], []
         for numbers, part in repeats.unpacked(texts["packed"]):
             docs.extend(numbers.tolist())
-            out.extend(b"".join(map(known.__getitem__, pre_tokens(text))) for text in part)
+            split.extend(map(pre_tokens, part))
+        pieces = set().union(*split)
+        known = {piece: rank.to_bytes(4, "little") for piece in pieces if (rank := ranks.get(piece.encode("utf-8"))) is not None}
+        asked = asking(pieces)
+        for shard, (sizes, ids) in zip(answered["shard"].to_pylist(), repeats.unpacked(answered["packed"]), strict=True):
+            data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+            for word, start, end in zip(asked[shard], [0, *ends], ends, strict=False):
+                known[word.decode("utf-8")] = data[start:end]
+        out = [b"".join(map(known.__getitem__, part)) for part in split]
         return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())})
 
     texts = blocks.mapInArrow(compressed, "key int, packed binary").groupBy("key")
     asked = texts.applyInArrow(words, "shard int, block int, packed binary").groupBy("shard")
     encoded = asked.applyInArrow(distinct, "shard int, word binary").withColumn("ids", merged(F.col("word"), ranks))
-    found = asked.cogroup(encoded.groupBy("shard")).applyInArrow(answers, "block int, packed binary")
+    found = asked.cogroup(encoded.groupBy("shard")).applyInArrow(answers, "block int, shard int, packed binary")
     return texts.cogroup(found.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary")
 
 
-def _is_text(piece: bytes) -> bool:
-    try:
-        piece.decode("utf-8")
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The rows of ``encoded`` with a binary column ``decoded``: the pieces of the column ``ids`` in a row."""
     pieces = np.empty(max(ranks.values(), default=-1) + 1, dtype=object)

@@ -87,19 +87,22 @@ def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def pressed(*columns: np.ndarray) -> bytes:
+    """Columns in one compressed value."""
+    return zstandard.compress(pickle.dumps(columns), 1)
+
+
 def packed(key: np.ndarray, *columns: np.ndarray) -> dict[str, pa.Array]:
     """One row per distinct ``key``, with the matching part of all columns in one compressed value."""
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    press = zstandard.ZstdCompressor(level=1).compress
-    parts = [press(pickle.dumps([column[part] for column in columns])) for part in np.split(order, starts[1:])] if len(key) else []
+    parts = [pressed(*(column[part] for column in columns)) for part in np.split(order, starts[1:])] if len(key) else []
     return {"key": pa.array(key[order[starts]], pa.int32()), "packed": pa.array(parts, pa.binary())}
 
 
-def unpacked(column: pa.ChunkedArray) -> list[list[np.ndarray]]:
-    """The columns that each row of ``packed`` was made from."""
-    restore = zstandard.ZstdDecompressor().decompress
-    return [pickle.loads(restore(value)) for value in column.to_pylist()]
+def unpacked(column: pa.ChunkedArray) -> list[tuple[np.ndarray, ...]]:
+    """The columns that each compressed value was made from."""
+    return [pickle.loads(zstandard.decompress(value)) for value in column.to_pylist()]
 
 
 def in_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:

@@ -60,8 +60,8 @@ def top_share(
     and the total is a scalar subquery, so neither step gathers all keys in
     one task.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    total = counts.select(F.sum(count_name)).scalar()
     top = counts.orderBy(F.desc(count_name), F.asc(key)).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(key)))
     return top.select(
@@ -89,7 +89,9 @@ def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
     default).  Sketches are small, partially aggregated before the shuffle and
     mergeable.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    value = F.col(c) if isinstance(c, str) else c
+    # The sketch ignores empty strings, so every value gets a character in front.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), lg_k)).cast("double")
 
 
 def stage_counts(counts: dict[str, Column]) -> list[Column]:

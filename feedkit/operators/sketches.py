@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.barrier import pinned
+
 _SUMMARY_SCHEMA = "value string, cnt bigint, is_total boolean"
 
 
@@ -59,6 +61,8 @@ def heavy_hitters(
     values = df.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull())
     partials = values.mapInPandas(_misra_gries(col, counters), _SUMMARY_SCHEMA)
     merged = partials.groupBy("value", "is_total").agg(F.sum("cnt").alias("cnt"))
+    # Pinned, so that values and total are both read from the one aggregation.
+    merged = merged.withColumn("is_total", pinned(F.col("is_total")))
     total = merged.where(F.col("is_total")).select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
     return merged.where(~F.col("is_total") & (F.col("cnt") >= (support - error) * total)).select(
         F.col("value").alias(value_name), F.col("cnt").cast("bigint").alias(estimate_name)

@@ -26,7 +26,7 @@ from ..functions.text import clean_text, register_text_cleaner, url_protocol
 from ..operators import aggregate as agg
 from ..operators.joins import skew_safe_join
 from ..session import broadcast_if_small, run_folder
-from ..sources.catalog import run_sql
+from ..sources.catalog import register_views
 from ..sources.files import load_table
 from ..sources.sinks import write_jdbc, write_parquet
 from .curation import DEFAULT_AS_OF, stage_issuers
@@ -72,36 +72,6 @@ def enrich(staged: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -
     )
 
 
-ENRICH_QUERY = """
-SELECT IssuerId, IssuerId2, issueridcomposite, month(BusinessDate) AS mth, year(BusinessDate) AS yr,
-       stcd, srcnm, NetworkName, {cleaner}(NetworkName) AS cleannetworkname, NetworkURL,
-       CASE WHEN substring(NetworkURL, 1, 5) = 'https' THEN 'https'
-            WHEN substring(NetworkURL, 1, 4) = 'http' THEN 'http' ELSE 'noprotocal' END AS protocal,
-       custnum, MarketCoverage, sysdt AS curdt, systs AS curts, st._c1 AS statedesc, cust._c3 AS age, cust._c4 AS profession
-FROM {{issuers}} ins
-JOIN {{states}} st ON ins.stcd = st._c0
-JOIN {{customers}} cust ON ins.custnum = cust._c0
-"""
-
-
-def enrich_sql(staged: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -> DataFrame:
-    """The enrichment written as Spark SQL over the three inputs.
-
-    The network-name cleaner is a registered SQL function, which Catalyst
-    inlines; the plan matches ``enrich`` apart from join hints.
-    """
-    spark = staged.sparkSession
-    cleaner = register_text_cleaner(spark, "clean_network_name")
-    query = ENRICH_QUERY.format(cleaner=cleaner)
-    return run_sql(
-        spark,
-        query,
-        issuers=staged,
-        states=broadcast_if_small(state_recs),
-        customers=broadcast_if_small(customer_recs),
-    )
-
-
 def segment_groups(enriched: DataFrame) -> DataFrame:
     """Average readable age and row count per (statedesc, protocal, profession)."""
     return agg.segment_stats(enriched, SEGMENT_KEYS, parse_decimal("age"))
@@ -299,3 +269,23 @@ TOP_CUSTOMERS_SQL = _segment_sql() + """
 SELECT CAST(row_number() OVER (ORDER BY rows DESC, custnum) AS INTEGER) AS rank, custnum, rows, rows / (SELECT count(*) FROM enriched) AS share
 FROM (SELECT custnum, count(*) AS rows FROM enriched GROUP BY custnum) ORDER BY rows DESC, custnum LIMIT 10
 """
+
+
+def network_names_by_state(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned network names per state: issuer rows and distinct raw spellings behind each name.
+
+    Written in SQL over the views ``staged_issuers`` and ``state_records``, which
+    stay available to the session, with the registered name cleaner.
+    """
+    staged, state_recs, _ = _inputs(spark, tables_dir, as_of)
+    register_views(staged_issuers=staged, state_records=broadcast_if_small(state_recs))
+    cleaner = register_text_cleaner(spark, "clean_network_name")
+    return spark.sql(f"""
+        WITH named AS (
+            SELECT _c1 AS statedesc, {cleaner}(NetworkName) AS cleannetworkname, NetworkName
+            FROM state_records JOIN staged_issuers ON _c0 = stcd
+        )
+        SELECT statedesc, cleannetworkname, count(*) AS rows, count(DISTINCT NetworkName) AS raw_names
+        FROM named
+        GROUP BY statedesc, cleannetworkname
+    """)

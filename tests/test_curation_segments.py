@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from feedkit.plans import curation, mixed, segments
-from feedkit.schemas import RANKED_SCHEMA, STAGED_COLUMNS
+from feedkit.plans import chats, curation, mixed, segments
+from feedkit.schemas import ISSUER_SCHEMA, RANKED_SCHEMA, STAGED_COLUMNS
 from feedkit.session import run_folder
 from feedkit.sources import sinks
 
@@ -176,3 +176,21 @@ def test_catalog_lists_published_tables(spark, sf001):
     rows = curation.catalog_tables(spark, sf001).collect()
     tables = {(r["database"], r["table_name"]) for r in rows}
     assert {("custdb", "dfhivetbl"), ("custdb", "joindfhive")} <= tables
+
+
+def test_published_results_stay_readable_after_later_runs(spark, sf001):
+    jobs = (curation.issuer_curated, curation.curated_sink_roundtrip, chats.chat_tokens)
+    first = [job(spark, sf001) for job in jobs]
+    again = [job(spark, sf001) for job in jobs]
+    assert curation.catalog_tables(spark, sf001).count() > 0
+    assert [df.count() for df in first] == [df.count() for df in again]
+
+
+def test_network_names_by_state(spark, tmp_path):
+    issuers = [("AK", "Alpha, Inc"), ("AK", "Alpha Inc"), ("AK", "Alpha, Inc"), ("AK", None), ("ZZ", "Alpha"), (None, "Beta"), ("TX", "!!")]
+    rows = [(1, 2, None, code, "s", name, "u", "7", "m", "n") for code, name in issuers]
+    spark.createDataFrame(rows, ISSUER_SCHEMA).write.parquet(f"{tmp_path}/issuer_records.parquet")
+    lines = [(1, "AK,Alaska"), (2, "TX,Texas"), (3, "7,a,b,30,Nurse")]
+    spark.createDataFrame(lines, "line_id bigint, line string").write.parquet(f"{tmp_path}/cust_state_lines.parquet")
+    got = sorted(map(tuple, segments.network_names_by_state(spark, str(tmp_path)).collect()), key=str)
+    assert got == [("Alaska", "Alpha Inc", 3, 2), ("Alaska", None, 1, 0), ("Texas", "", 1, 1)]

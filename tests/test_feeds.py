@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 
 import pytest
@@ -114,6 +116,16 @@ def test_incremental_merge_equals_all_at_once_and_skips_merged_files(spark, gold
     assert spark.read.parquet(target.ledger).count() == 3
 
 
+def test_incremental_merge_takes_files_that_arrive_later(spark, golden):
+    target = MergeTarget(run_folder(spark, "test_merge_later"), table="later_merge")
+    merge_files_incrementally(spark, golden.where(F.col("file_name") == "f1.csv"), target)
+    # A stop while lines were being staged leaves a folder without data behind.
+    os.makedirs(f"{target.folder}/staged-stopped".removeprefix("file:"))
+    out = merge_files_incrementally(spark, golden, target)
+    expected = feeds.accepted_rows(feeds.classify_feed_lines(golden)).distinct()
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_incremental_merge_is_order_independent(spark, golden):
     a = MergeTarget(run_folder(spark, "test_merge_a"), table="order_a")
     b = MergeTarget(run_folder(spark, "test_merge_b"), table="order_b")

@@ -52,9 +52,9 @@ def exclude(
         v = F.broadcast(v)
     if not null_aware:
         return df.join(v, df[col] == v["_v"], "left_anti")
-    # NOT IN as a null-aware anti join: Spark plans it without a cartesian product.
-    cond = (df[col] == v["_v"]) | df[col].isNull() | v["_v"].isNull()
-    return df.join(v, cond, "left_anti")
+    # Spark recognises this form of NOT IN and plans a hash join for it.
+    equal = df[col] == v["_v"]
+    return df.join(v, equal | equal.isNull(), "left_anti")
 
 
 def skew_safe_join(

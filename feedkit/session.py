@@ -13,8 +13,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins at
 # runtime (broadcast when a side proves small, split skewed partitions) and
@@ -28,17 +29,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Row bound under which a dimension or per-file lookup is shipped to every task.
-# The count behind it reads at most this many rows per partition.
+# A side is shipped to every task only below both bounds.  Bytes are those of the
+# values in memory, not of compressed files.
 DEFAULT_BROADCAST_ROWS = 250_000
-# Byte bound for the same decision when Spark's plan statistics can prove it.
-# Statistics of file scans count stored (compressed) bytes, so the bound stays
-# near Spark's own automatic broadcast threshold.
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
-
-# Logical operators whose size estimate never undercounts their output: a
-# scan's estimate is its files' size, and filters and projections only shrink.
-_BOUNDED_OPERATORS = ("Project", "Filter", "Relation", "LocalRelation", "LogicalRDD", "Deduplicate", "Aggregate")
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def builder(app_name: str = "feedkit", master: str | None = None, **conf: str) -> SparkSession.Builder:
@@ -98,40 +92,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate for ``df`` when it is an upper bound, else ``None``.
-
-    Only plans built from scans, filters, projections and aggregates qualify;
-    a join or a generator (explode) can produce more than its estimate.
-    """
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan()
-        nodes = [line.strip(" :+-") for line in plan.treeString().splitlines()]
-        if any(n and not n.startswith(_BOUNDED_OPERATORS) for n in nodes):
-            return None
-        return int(str(plan.stats().sizeInBytes()))
-    except Exception:
-        return None
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: eight for a number or date, the length of texts and of nested values as JSON."""
+    plain = [f for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.DateType, T.TimestampType, T.BooleanType))]
+    texts = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    nested = [F.to_json(F.struct(f"`{f.name}`")) for f in df.schema.fields if f not in plain and not isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = F.lit(8 * len(plain)).cast("long")
+    for value in texts + nested:
+        size = size + F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return size
 
 
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small.
-
-    Proof is either Spark's plan statistics (for plans whose estimate is an
-    upper bound) staying within ``max_bytes``, or a count that reads at most
-    ``max_rows + 1`` rows from each partition and so stops early on a large
-    side.  A side over the
-    bound is returned unmarked and joins by shuffle, where adaptive execution
-    can still split skewed keys.
+    """Mark ``df`` for broadcast only when its rows and bytes, counted in every partition, are few.
+
+    A side over either bound is returned unmarked and joins by shuffle, where
+    adaptive execution can still split skewed keys.
     """
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    seen = df.select(_row_bytes(df).alias("bytes")).agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).first()
+    small = seen["rows"] <= max_rows and (seen["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

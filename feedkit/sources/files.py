@@ -9,6 +9,11 @@ from pyspark.sql import types as T
 from ..schemas import MIXED_CSV_SCHEMA
 
 
+# Streams read files this much older than the newest they have seen.  Spark's own
+# default, a week, would skip files that are delivered late with their old date.
+MAX_FILE_AGE = "36500d"
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -33,7 +38,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: st
 def read_ragged_csv(spark: SparkSession, path: str, width: int = 5) -> DataFrame:
     """Headerless CSV as ``width`` string columns ``_c0``...; short rows padded with NULL."""
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    return spark.read.csv(path, schema=schema, header=False, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=schema, header=False, mode="PERMISSIVE", escape='"')
 
 
 def parse_csv_line(line: F.Column | str, schema: T.StructType = MIXED_CSV_SCHEMA) -> F.Column:
@@ -43,7 +48,7 @@ def parse_csv_line(line: F.Column | str, schema: T.StructType = MIXED_CSV_SCHEMA
     fields are NULL and fields past the schema are ignored; nothing is trimmed.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return F.from_csv(F.col(line) if isinstance(line, str) else line, ddl, {"mode": "PERMISSIVE"})
+    return F.from_csv(F.col(line) if isinstance(line, str) else line, ddl, {"mode": "PERMISSIVE", "escape": '"'})
 
 
 def read_word_list(spark: SparkSession, path: str, name: str = "stopword") -> DataFrame:
@@ -56,15 +61,18 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def stream_lines(spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """Lines of text files arriving in ``directory``, as a stream.
 
     Columns: ``file_name`` (the file's path), ``arrived_at`` (the file's
     modification time, when it landed) and ``line``.  Files are taken oldest
     first; with ``max_files_per_trigger=1`` every file is its own micro-batch.
-    Files present when the stream starts are read too.
+    Files present when the stream starts are read too, and so are files whose
+    date is up to ``max_file_age`` older than the newest one's.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", max_file_age).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(directory).select(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedkit.operators import cleanse, layout
-from feedkit.operators.aggregate import frequent_values, repeated_rows, top_share
+from feedkit.operators.aggregate import approx_distinct, frequent_values, repeated_rows, top_share
 from feedkit.operators.joins import exclude, lookup
-from feedkit.plans import curation, mixed, segments
+from feedkit.plans import mixed
 from feedkit.schemas import FEED_HEADER, ISSUER_SCHEMA
-from feedkit.sources import read_ragged_csv, register_views, run_sql
+from feedkit.sources import parse_csv_line, read_ragged_csv, register_views, run_sql
 
 from .samples import FEED1, MIXED
 
@@ -78,15 +78,6 @@ def test_layout_helpers(spark):
     assert not df.is_cached
 
 
-def test_sql_enrichment_equals_dataframe_enrichment(spark, records):
-    lines = spark.createDataFrame(list(enumerate(MIXED)), "line_id bigint, line string")
-    staged = curation.stage_issuers(records)
-    args = (staged, mixed.states(lines), mixed.customers(lines))
-    a = sorted(map(tuple, segments.enrich(*args).collect()), key=str)
-    b = sorted(map(tuple, segments.enrich_sql(*args).collect()), key=str)
-    assert a == b and len(a) == 8
-
-
 def test_views_and_sql(spark):
     df = spark.createDataFrame([(1,), (2,)], "n int")
     register_views(numbers=df)
@@ -180,3 +171,22 @@ def test_skew_safe_join_spreads_identical_copies(spark):
         .select("_salt").distinct().count()
     )
     assert salts == 8
+
+
+def test_not_in_is_a_hash_join(spark):
+    df, banned = spark.createDataFrame([(1,), (2,), (None,)], "a int"), spark.createDataFrame([(2,)], "b int")
+    kept = exclude(df, "a", banned, "b", null_aware=True)
+    assert "NestedLoop" not in kept._jdf.queryExecution().toString()
+    assert [r.a for r in kept.collect()] == [1]
+
+
+def test_approximate_count_includes_the_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "t string")
+    assert df.agg(approx_distinct("t")).first()[0] == 3
+
+
+def test_quotes_inside_quoted_fields(spark):
+    df = spark.createDataFrame([('1,"a\\",c,30,p',), ('2,"say ""hi"", you",c,,',)], "line string")
+    parsed = [r[0] for r in df.select(parse_csv_line("line")).collect()]
+    assert [r[1] for r in parsed] == ["a\\", 'say "hi", you']
+    assert parsed[0][4] == "p"

@@ -8,7 +8,7 @@ import sys
 import tempfile
 import textwrap
 
-from feedkit.session import broadcast_if_small, checkpoint_root, cut_lineage, estimated_bytes, path_exists, run_folder
+from feedkit.session import broadcast_if_small, checkpoint_root, cut_lineage, path_exists, run_folder
 
 
 def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
@@ -22,14 +22,17 @@ def test_cut_lineage_keeps_rows(spark):
     assert sorted(r.x for r in cut_lineage(df).collect()) == list(range(0, 20, 2))
 
 
-def test_size_check_uses_statistics_or_a_bounded_count(spark, sf001):
+def test_only_sides_with_few_rows_and_bytes_are_broadcast(spark, sf001):
     small = spark.read.parquet(f"{sf001}/stopword_lines.parquet")
-    assert estimated_bytes(small) is not None
     assert "ResolvedHint" in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString()
-    exploded = spark.range(3).selectExpr("explode(sequence(1, 1000)) AS v")
-    assert estimated_bytes(exploded) is None  # a generator can outgrow any estimate
-    big = spark.range(1000)
-    assert broadcast_if_small(big, max_rows=10, max_bytes=0) is big
+    rows = spark.range(1000)
+    assert broadcast_if_small(rows, max_rows=999) is rows
+    assert broadcast_if_small(rows, max_bytes=7_999) is rows
+    # Equal rows compress to almost nothing in a file, but not in memory.
+    equal = spark.range(300_000).selectExpr("'the same text' AS t", "array(1, 2) AS n")
+    equal.write.parquet(f"{run_folder(spark, 'test_compressed')}/t")
+    assert broadcast_if_small(equal, max_rows=10**9, max_bytes=300_000 * 13) is equal
+    assert broadcast_if_small(spark.range(0)) is not None
 
 
 def test_a_local_session_without_a_checkpoint_setting_gets_its_own_folder():

@@ -325,7 +325,7 @@ def feed_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     as text.
     """
     result = ingest_feeds(_feed_lines(spark, tables_dir), run_folder(spark, "feed_text_export"))
-    return spark.read.text(f"{result.folder}/merged").withColumnRenamed("value", "line")
+    return spark.read.text(f"{result.folder}/merged", lineSep="\n").withColumnRenamed("value", "line")
 
 
 def merged_text(merged: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ oldest first, its modification time being its arrival time):
   keywords replace the previous batch's outputs.  Counts never carry over.
 - ``start_running_keywords``: counts kept across batches in Spark's state
   store; every batch publishes the tokens whose totals changed.
-- ``start_hourly_keywords``: counts per one-hour arrival window; a window is
-  published once, when the watermark passes its end, and its state dropped.
+- ``start_hourly_keywords``: counts per one-hour arrival window, stored per batch
+  and added up when read, so that late files revise their hour.
 
 Progress lives in the checkpoint folder, so a restart neither skips nor
 repeats a file.  Outputs written per batch go to a folder named by the batch
@@ -37,7 +37,7 @@ from ..plans.chats import (
 )
 from ..session import broadcast_if_small, path_exists
 from ..sources.files import stream_lines
-from ..sources.sinks import replace_table, write_json, write_small_json
+from ..sources.sinks import write_json, write_small_json
 
 AUDIT_SCHEMA = (
     "batch_id bigint, arrived_at timestamp, lines bigint, parsed bigint, rejected bigint, tokens bigint, keywords bigint"
@@ -94,7 +94,6 @@ def keyword_batch_function(
     out_dir: str,
     tokens_table: str = "joindfhive",
     database: str = "custdb",
-    small_batch_tokens: int = 5_000_000,
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch keyword job for ``foreachBatch``.
 
@@ -106,8 +105,7 @@ def keyword_batch_function(
 
     The audit figures are observed while the rejects and keywords are
     written (token totals are the sum of the per-token counts), so they cost
-    no extra pass.  A batch of at most ``small_batch_tokens`` tokens is sorted
-    in one partition; larger batches are range-partitioned by ``Id``.
+    no extra pass.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +114,7 @@ def keyword_batch_function(
         spark = batch.sparkSession
         sw = broadcast_if_small(stopwords(spark).select("stopword"))
         line_obs, count_obs = Observation(), Observation()
-        parsed = parse_chat_lines(batch).persist()
+        parsed = parse_chat_lines(batch).withColumn("line_no", F.monotonically_increasing_id()).persist()
         try:
             observed = parsed.observe(
                 line_obs,
@@ -126,7 +124,7 @@ def keyword_batch_function(
             )
             chat_rejects_of(observed).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
             tokens = remove_stopwords(
-                all_tokens(parsed.where(F.col("reject_reason").isNull()), keep=("Id", "line")), sw, broadcast=False
+                all_tokens(parsed.where(F.col("reject_reason").isNull()), keep=("Id", "line_no")), sw, broadcast=False
             ).persist()
             counts = (
                 tokens.groupBy(F.col("chat_splits").alias("chatkeywords"))
@@ -139,11 +137,7 @@ def keyword_batch_function(
             )
             write_json(counts.where(F.col("occurance") >= 2), f"{out_dir}/keywords")
             totals = count_obs.get
-            if totals["tokens"] <= small_batch_tokens:
-                ordered = tokens.coalesce(1).sortWithinPartitions("Id", "line").select("Id", "chat_splits")
-                replace_table(ordered, tokens_table, database)
-            else:
-                publish_tokens(tokens, tokens_table, database, ("line",))
+            publish_tokens(tokens, tokens_table, database, ("line_no",))
             tokens.unpersist()
             seen = line_obs.get
             audit = {
@@ -250,61 +244,38 @@ def start_hourly_keywords(
     checkpoint: str,
     trigger: dict | None = None,
     window: str = "1 hour",
-    lateness: str = "0 seconds",
-    state_partitions: int | None = None,
     max_files_per_trigger: int | None = 1,
-    min_count: int = 2,
-    state_conf: dict | None = ROCKSDB_STATE,
 ) -> StreamingQuery:
-    """Repeated keywords per arrival window, each window published once it has closed.
-
-    Windows are aligned to UTC midnight.  The watermark trails the latest
-    arrival by ``lateness``; when it passes a window's end, the window's
-    final counts leave the state store and its tokens with at least
-    ``min_count`` occurrences are written to ``out_dir/closed/batch_id=<n>``.
-    Windows still open live in the checkpointed state
-    (see ``hourly_keyword_counts``).
+    """Count keywords per arrival window; windows are aligned to UTC midnight.
+
+    Every batch stores its own counts per window under ``out_dir/counts``, in a
+    folder that a replay overwrites.  Counts of one window add up over batches, so
+    a file that arrives after its hour still counts (see ``hourly_keyword_counts``).
     """
     lines = stream_lines(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    tokens = keyword_tokens(lines, stopwords, keep=("arrived_at",))
-    counts = (
-        tokens.withWatermark("arrived_at", lateness)
-        .groupBy(F.window("arrived_at", window).alias("window"), "chat_splits")
-        .agg(F.count(F.lit(1)).alias("occurance"))
-    )
 
-    def publish_closed(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.where(F.col("occurance") >= min_count).select(
-            F.col("window.start").alias("window_start"), F.col("chat_splits").alias("chatkeywords"), "occurance"
+    def count(batch: DataFrame, batch_id: int) -> None:
+        tokens = keyword_tokens(batch, stopwords, keep=("arrived_at",))
+        counts = tokens.groupBy(F.window("arrived_at", window)["start"].alias("window_start"), "chat_splits").agg(
+            F.count(F.lit(1)).alias("occurance")
+        )
+        counts.withColumnRenamed("chat_splits", "chatkeywords").write.mode("overwrite").parquet(
+            f"{out_dir}/counts/batch_id={batch_id}"
         )
-        closed.write.mode("overwrite").parquet(f"{out_dir}/closed/batch_id={batch_id}")
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(publish_closed)
-    return _start(writer, checkpoint, trigger, state_partitions, state_conf)
-
 
-HOURLY_SCHEMA = "window_start timestamp, chatkeywords string, occurance bigint"
+    return _start(lines.writeStream.foreachBatch(count), checkpoint, trigger)
 
 
-def hourly_keyword_counts(spark: SparkSession, out_dir: str, checkpoint: str, min_count: int = 2) -> DataFrame:
-    """Every window's repeated keywords: closed windows as published, open ones from the state store.
+def hourly_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2, closed_only: bool = False) -> DataFrame:
+    """Every window's tokens with at least ``min_count`` occurrences.
 
-    The state data source reads the counts the stream has checkpointed for
-    windows the watermark has not yet passed; a window is either published
-    or in the state, never both.
+    ``closed_only`` leaves out the latest window, which the stream has not moved past.
     """
-    empty = spark.createDataFrame([], HOURLY_SCHEMA)
-    closed_path = f"{out_dir}/closed"
-    closed = spark.read.schema(HOURLY_SCHEMA).parquet(closed_path) if path_exists(spark, closed_path) else empty
-    open_windows = empty
-    if path_exists(spark, f"{checkpoint}/state"):
-        state = spark.read.format("statestore").load(checkpoint)
-        open_windows = state.select(
-            F.col("key.window.start").alias("window_start"),
-            F.col("key.chat_splits").alias("chatkeywords"),
-            F.col("value.count").cast("bigint").alias("occurance"),
-        ).where(F.col("occurance") >= min_count)
-    return closed.select("window_start", "chatkeywords", "occurance").unionByName(open_windows)
+    counts = spark.read.schema("window_start timestamp, chatkeywords string, occurance bigint").parquet(f"{out_dir}/counts")
+    totals = counts.groupBy("window_start", "chatkeywords").agg(F.sum("occurance").alias("occurance"))
+    if closed_only:
+        totals = totals.where(F.col("window_start") < counts.select(F.max("window_start")).scalar())
+    return totals.where(F.col("occurance") >= min_count)
 
 
 def preview_stream(stream: DataFrame, n: int = 10, trigger: dict | None = None) -> StreamingQuery:

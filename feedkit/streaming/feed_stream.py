@@ -27,20 +27,34 @@ from ..operators.cleanse import (
     rejected_lines,
 )
 from ..schemas import ISSUER_SCHEMA
-
-
-def stream_feed_folder(spark: SparkSession, folder: str, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of feed files arriving in ``folder``, tagged with ``feed``."""
+from ..sources.files import MAX_FILE_AGE
+
+
+def stream_feed_folders(
+    spark: SparkSession, landing: dict[str, str], max_files_per_trigger: int = 1, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
+    """Lines of feed files arriving in the folders ``{feed: folder}``, tagged with ``feed``.
+
+    All folders lie in one parent folder and are read as one source, so files are
+    taken oldest first whatever their feed.
+    """
+    parents, names = zip(*(folder.rstrip("/").rsplit("/", 1) for folder in landing.values()), strict=True)
+    if len(set(parents)) > 1:
+        raise ValueError(f"the landing folders lie in different places: {sorted(set(parents))}")
+    folder_name = F.element_at(F.split("file_name", "/"), -2)
+    feeds = F.create_map(*(F.lit(x) for pair in zip(names, landing, strict=True) for x in pair))
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
+        .option("maxFileAge", max_file_age)
+        .option("lineSep", "\n")
+        .load(f"{parents[0]}/{{{','.join(names)}}}")
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
-            F.lit(feed).alias("feed"),
         )
+        .withColumn("feed", feeds[folder_name])
     )
 
 
@@ -48,7 +62,7 @@ def feed_batch_function(out_dir: str, rules: dict[str, FeedRule] | None = None)
     """The per-batch ingestion for ``foreachBatch``: append accepted rows and rejects."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One header per file of the batch: at most maxFilesPerTrigger rows per feed.
+        # One header per file of the batch: at most maxFilesPerTrigger rows.
         numbered = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         try:
             with_header = number_lines(numbered).join(F.broadcast(first_lines(numbered)), "file_name", "left")
@@ -74,10 +88,7 @@ def start_feed_stream(
 ) -> StreamingQuery:
     """Watch each feed's landing folder (``{feed: folder}``) and ingest every new file."""
     rules = rules or DEFAULT_FEED_RULES
-    streams = [stream_feed_folder(spark, folder, feed) for feed, folder in landing.items()]
-    lines = streams[0]
-    for s in streams[1:]:
-        lines = lines.unionByName(s)
+    lines = stream_feed_folders(spark, landing)
     writer = lines.writeStream.foreachBatch(feed_batch_function(out_dir, rules))
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "50 seconds"})).start()
 

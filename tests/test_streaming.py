@@ -95,17 +95,32 @@ def test_hourly_windows_follow_arrival_hours(spark):
     land(landing, "a.txt", ["1~x y x~c"], 10)
     land(landing, "b.txt", ["2~y z~c"], 40)
     land(landing, "c.txt", ["3~x x~c"], 70)
-    run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE, state_partitions=2))
-    # The 06:00 hour closed when the 07:10 file arrived and was published once.
-    closed = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in spark.read.parquet(f"{out}/closed").collect())
-    assert closed == [(6, "x", 2), (6, "y", 2)]
-    got = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, out, ckpt).collect())
-    assert got == [(6, "x", 2), (6, "y", 2), (7, "x", 2)]
-    # A later file in the 08:00 hour closes 07:00; a restart adds it without double counting.
+    def hours(**kwargs):
+        rows = chat_stream.hourly_keyword_counts(spark, out, **kwargs).collect()
+        return sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in rows)
+
+    run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE))
+    assert hours() == [(6, "x", 2), (6, "y", 2), (7, "x", 2)]
+    assert hours(closed_only=True) == [(6, "x", 2), (6, "y", 2)]
+    # After a restart, a later file moves on to the next hour, and a late one still counts in its own.
     land(landing, "d.txt", ["4~x w w~c"], 130)
-    run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE, state_partitions=2))
-    got = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, out, ckpt).collect())
-    assert got == [(6, "x", 2), (6, "y", 2), (7, "x", 2), (8, "w", 2)]
+    land(landing, "late.txt", ["5~z x~c"], 20)
+    run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE))
+    assert hours() == [(6, "x", 3), (6, "y", 2), (6, "z", 2), (7, "x", 2), (8, "w", 2)]
+
+
+def test_feed_files_with_an_old_date_are_read_one_by_one(spark):
+    root = scratch(spark, "test_old_feed_file")
+    out, ckpt = f"{root}/out", f"{root}/ckpt"
+    landing = {"feed1": f"{root}/landing/feed1", "feed2": f"{root}/landing/feed2"}
+    land(landing["feed1"], "b.csv", FEED1, 1)
+    land(landing["feed2"], "c.csv", FEED2, 2)
+    run(feed_stream.start_feed_stream(spark, landing, out, ckpt, trigger=ONCE))
+    assert len(os.listdir(f"{out}/merged".removeprefix("file:"))) == 2  # a batch per file
+    before = feed_stream.ingested_rows(spark, out).count()
+    land(landing["feed1"], "a.csv", FEED1, -60 * 24 * 400)
+    run(feed_stream.start_feed_stream(spark, landing, out, ckpt, trigger=ONCE))
+    assert feed_stream.ingested_rows(spark, out).count() > before
 
 
 def test_feed_stream_equals_batch_ingest_and_restarts_cleanly(spark):

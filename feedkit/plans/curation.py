@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, composite_key, url_protocol
 from ..operators.cleanse import drop_incomplete
-from ..schemas import STAGED_COLUMNS, STAGED_SCHEMA
+from ..schemas import ISSUER_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA
 from ..session import run_folder
 from ..sources.catalog import list_catalog
-from ..sources.files import load_table
+from ..sources.files import load_table, read_typed_csv
 from ..sources.sinks import read_delimited, read_json, replace_table, write_delimited, write_json
 
 # Load instant of the published snapshot.  Jobs take ``as_of`` so that every
@@ -134,6 +134,13 @@ def read_back_curated(spark: SparkSession, sinks: dict[str, str]) -> DataFrame:
     return out
 
 
+def curate_files(
+    spark: SparkSession, paths: list[str], out_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF
+) -> tuple[DataFrame, dict[str, int], dict[str, str]]:
+    """The curation job on headed CSV files or folders of them; returns what ``curation_job`` does."""
+    return curation_job(read_typed_csv(spark, paths, ISSUER_SCHEMA), out_dir, as_of)
+
+
 # ----------------------------------------------------------------------------
 # Published queries
 

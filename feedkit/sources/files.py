@@ -26,13 +26,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Delimited files with a header line, bound by position to ``schema``.
+def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",") -> DataFrame:
+    """CSV files with a header line each, bound to ``schema`` by position.
 
-    Each file's first line is skipped; a field that does not parse as its
-    declared type becomes NULL, as does an empty field.
+    Text that is no value of its column's type reads as NULL, and so do empty and
+    missing fields; surplus fields are ignored.  Dates are written year-month-day.
     """
-    return spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE")
+    reader = spark.read.option("lineSep", "\n").option("dateFormat", "yyyy-M-d")
+    return reader.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE", escape='"')
 
 
 def read_ragged_csv(spark: SparkSession, path: str, width: int = 5) -> DataFrame:

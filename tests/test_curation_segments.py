@@ -194,3 +194,22 @@ def test_network_names_by_state(spark, tmp_path):
     spark.createDataFrame(lines, "line_id bigint, line string").write.parquet(f"{tmp_path}/cust_state_lines.parquet")
     got = sorted(map(tuple, segments.network_names_by_state(spark, str(tmp_path)).collect()), key=str)
     assert got == [("Alaska", "Alpha Inc", 3, 2), ("Alaska", None, 1, 0), ("Texas", "", 1, 1)]
+
+
+def test_curation_from_csv_files(spark, tmp_path):
+    rows = [
+        "header,is,skipped",
+        '1,2,2019-9-5,AK,S1,"Alpha, ""Inc""",u,7,Group,',
+        "+3,4,2019-10-01,AK,S1, Beta,u,7,Group,No,surplus",
+        " 5,4,2019-10-01,AK,S1,Beta,u,7,Group,No",
+        "6,4,05-09-2019,AK,S1,Beta,u,7,Group,No",
+        "7,4,2019-02-30,AK,S1,Beta,u,7,Group,No",
+        "8,4,2019-10-01,AK,,Beta,u,7,Group,No",
+        "9,4,2019-10-01,AK",
+        "2147483648,4,2019-10-01,AK,S1,Beta,u,7,Group,No",
+    ]
+    (tmp_path / "feed.csv").write_text("\n".join(rows) + "\n", encoding="utf-8")
+    curated, counts, _ = curation.curate_files(spark, [str(tmp_path)], run_folder(spark, "test_csv_curation"))
+    got = sorted((r.issueridcomposite, str(r.BusinessDate), r.NetworkName) for r in curated.collect())
+    assert got == [("1 2", "2019-09-05", "Alpha Inc"), ("3 4", "2019-10-01", " Beta")]
+    assert counts == {"staged": 8, "not_null": 2, "cleaned": 2}

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import render_line
@@ -299,6 +299,28 @@ def feed_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reject_trend(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected and judged lines per feed, reason and day of arrival.
+
+    ``files`` says when each file landed (``file_name, landed_at``); the day is
+    NULL for a file that it does not list.  ``judged`` counts all judged lines of
+    the feed and day, so it repeats for each reason.
+    """
+    judged = classify_feed_lines(lines).where(~F.col("stage").isin("header", "blank"))
+    # Counted per file first, so that only counts are joined and shuffled.
+    counts = judged.groupBy("file_name", "feed", F.col("reject_reason").alias("reason")).count()
+    days = files.select("file_name", F.to_date("landed_at").alias("arrival_day"))
+    daily = counts.join(days, "file_name", "left").groupBy("feed", "reason", "arrival_day").agg(F.sum("count").alias("rejected"))
+    total = F.sum("rejected").over(Window.partitionBy("feed", "arrival_day"))
+    return daily.withColumn("judged", total).where(F.col("reason").isNotNull())
+
+
+def feed_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reject trend over the first and the daily feed files."""
+    lines = load_table(spark, tables_dir, "feed_lines").unionByName(load_table(spark, tables_dir, "daily_feed_lines"))
+    return reject_trend(lines, load_table(spark, tables_dir, "feed_files"))
+
+
 def issuer_top_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten issuers with the most merged rows and their share of all rows."""
     return agg.top_share(_merged(spark, tables_dir), "IssuerId", 10)

@@ -127,6 +127,21 @@ def segment_rank(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return ranked
 
 
+def add_load_report(history: str, load_date: dt.date, records: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -> None:
+    """Store the ranked report of one load in the folder ``history``, replacing only that load's earlier report."""
+    ranked = rank_segments(segment_groups(enrich(stage_issuers(records), state_recs, customer_recs)))
+    ranked.write.mode("overwrite").parquet(f"{history}/load_date={load_date.isoformat()}")
+
+
+def segment_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranked segment report of every load, by load date."""
+    loads, lines = load_table(spark, tables_dir, "issuer_loads"), load_table(spark, tables_dir, "cust_state_lines")
+    history = f"{run_folder(spark, 'segment_rank_history')}/reports"
+    for row in loads.select("load_date").distinct().orderBy("load_date").collect():  # one row per load
+        add_load_report(history, row.load_date, loads.where(F.col("load_date") == row.load_date), states(lines), customers(lines))
+    return spark.read.parquet(history).select("load_date", "seq_num", "Avgage", "countage", *SEGMENT_KEYS)
+
+
 def segment_rank_top3(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
     """The three largest segments of each protocol, ranked from the largest."""
     ranked = rank_segments(segment_groups(_enriched(spark, tables_dir, as_of)), descending=True)

@@ -213,3 +213,15 @@ def test_curation_from_csv_files(spark, tmp_path):
     got = sorted((r.issueridcomposite, str(r.BusinessDate), r.NetworkName) for r in curated.collect())
     assert got == [("1 2", "2019-09-05", "Alpha Inc"), ("3 4", "2019-10-01", " Beta")]
     assert counts == {"staged": 8, "not_null": 2, "cleaned": 2}
+
+
+def test_report_history_keeps_other_loads(spark, records, mixed_lines):
+    history = f"{run_folder(spark, 'test_history')}/reports"
+    args = (mixed.states(mixed_lines), mixed.customers(mixed_lines))
+    first, second = dt.date(2019, 11, 1), dt.date(2019, 11, 8)
+    segments.add_load_report(history, first, records, *args)
+    segments.add_load_report(history, second, records, *args)
+    before = spark.read.parquet(history).groupBy("load_date").count().collect()
+    assert {r.load_date for r in before} == {first, second} and len({r["count"] for r in before}) == 1
+    segments.add_load_report(history, second, records.limit(0), *args)
+    assert {r.load_date for r in spark.read.parquet(history).select("load_date").distinct().collect()} == {first}

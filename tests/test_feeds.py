@@ -217,3 +217,19 @@ def test_a_repeated_first_line_does_not_repeat_the_file(spark):
     classified = feeds.classify_feed_lines(lines)
     assert classified.count() == 3
     assert sorted(r["stage"] for r in classified.collect()) == ["accepted", "header", "rejected"]
+
+
+def test_reject_trend_by_arrival_day(spark, golden):
+    day = dt.datetime(2019, 11, 3, 23, 59, 59, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([("f1.csv", day), ("unused.csv", day)], "file_name string, landed_at timestamp")
+    got = feeds.reject_trend(golden.where(F.col("file_name").isin("f1.csv", "f2.csv")), files).collect()
+    assert sorted(map(tuple, got)) == [
+        ("feed1", "field_count", day.date(), 2, 7),
+        ("feed2", "empty_key", None, 1, 3),
+    ]
+
+
+def test_reject_trend_adds_up_to_the_rejects(spark, sf001):
+    trend = feeds.feed_reject_trend(spark, sf001)
+    assert trend.groupBy("feed", "arrival_day").agg((F.sum("rejected") > F.max("judged")).alias("over")).where("over").count() == 0
+    assert trend.agg(F.sum("rejected")).first()[0] >= feeds.feed_rejects(spark, sf001).count()

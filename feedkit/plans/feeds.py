@@ -350,11 +350,6 @@ def feed_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(f"{result.folder}/merged", lineSep="\n").withColumnRenamed("value", "line")
 
 
-def merged_text(merged: DataFrame) -> DataFrame:
-    """Merged rows rendered as comma-separated lines (ids decimal, dates ISO)."""
-    return merged.select(render_line(ISSUER_COLUMNS).alias("line"))
-
-
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # feed queries return; tests compare the Spark results with it.

@@ -44,11 +44,6 @@ def classify_mixed_lines(lines: DataFrame) -> DataFrame:
     return _csv_columns(lines).withColumn("kind", pinned(kind))
 
 
-def parse_mixed_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines parsed as CSV into ``_c0`` to ``_c4`` (strings, empty as NULL)."""
-    return _csv_columns(lines.where(F.col("line") != ""))
-
-
 def is_customer() -> Column:
     """All five CSV columns present."""
     cond = F.lit(True)

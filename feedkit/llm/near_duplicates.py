@@ -152,20 +152,24 @@ def _similar(table: pa.Table) -> pa.Table:
         part = np.zeros((len(sets), width), dtype=np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    similar = common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-3
-    np.fill_diagonal(similar, False)
     tile = table["tile"][0].as_py()
-    if tile["low"] != tile["high"]:  # pairs within a chunk are compared in the chunk's own tile
-        similar &= chunk[:, None] != chunk
+    similar = np.zeros(common.shape, dtype=bool)
+    some = [slice(i, i + 256) for i in range(0, len(sets), 256)]  # rows at a time, to keep intermediate results small
+    for rows in some:
+        similar[rows] = common[rows] >= SIMILARITY * (sizes[rows, None] + sizes - common[rows]) - 1e-3
+        if tile["low"] != tile["high"]:  # pairs within a chunk are compared in the chunk's own tile
+            similar[rows] &= chunk[rows, None] != chunk
+    np.fill_diagonal(similar, False)
     label = np.arange(len(sets))
     while True:
-        near = np.where(similar, label, len(sets)).min(axis=1)
+        near = np.concatenate([np.where(similar[rows], label, len(sets)).min(axis=1) for rows in some])
         lower = np.minimum(label, near)
         lower = lower[lower]
         if (lower == label).all():
             break
         label = lower
-    return pa.table({"id": docs, "linked": docs[label], "n_links": (similar @ copies).astype(np.int64)})
+    n_links = np.concatenate([similar[rows] @ copies for rows in some]).astype(np.int64)
+    return pa.table({"id": docs, "linked": docs[label], "n_links": n_links})
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

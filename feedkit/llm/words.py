@@ -18,10 +18,10 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def shingle_hashes(words: Column) -> Column:
-    """One hash per five-word shingle of an array of word hashes, in order; shorter arrays give null."""
-    starts = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - SHINGLE + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+def shingle_hashes(words: Column, size: int = SHINGLE) -> Column:
+    """One hash per shingle of ``size`` words of an array of word hashes, in order; shorter arrays give null."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
 def starts_of(values: Column, length: int) -> Column:

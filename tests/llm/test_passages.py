@@ -84,11 +84,20 @@ def test_license_notices(spark):
     assert licenses.find_notices(docs.limit(0)).count() == 0
 
 
+def test_notices_of_any_length(spark):
+    words = "this text may be copied by anyone who asks the author first".split()
+    notices = {str(n): " ".join(words[:n]) for n in range(1, 13)} | {"none": "..."}
+    docs = spark.createDataFrame([(n, " ".join(words[:n]), "", 1) for n in range(13)], DOCS)
+    found = {(r.doc_id, int(r.license)) for r in licenses.find_notices(docs, notices).collect() if r.containment == 1}
+    assert found == {(n, m) for n in range(1, 13) for m in range(1, n + 1)}
+    assert licenses.find_notices(docs, {}).count() == 0
+
+
 def test_notices_equal_a_text_search(spark, data_root):
     tables = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     found = {(r.doc_id, r.license) for r in licenses.license_notices(spark, tables).collect()}
-    for name in ("apache-2.0", "gpl-3.0"):
+    for name in ("apache-2.0", "gpl-3.0", "mit-short", "cc-by-nc-4.0"):
         holding = {i for i, text in texts.items() if text and licenses.NOTICES[name] in text}
         assert holding and holding <= {i for i, license in found if license == name}
 

@@ -22,8 +22,3 @@ def shingle_hashes(words: Column, size: int = SHINGLE) -> Column:
     """One hash per shingle of ``size`` words of an array of word hashes, in order; shorter arrays give null."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
-
-
-def starts_of(values: Column, length: int) -> Column:
-    """Zero-based starts of all windows of ``length`` values; null when there are fewer."""
-    return F.when(F.size(values) >= length, F.sequence(F.lit(0), F.size(values) - length))

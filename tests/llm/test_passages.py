@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -21,8 +22,9 @@ def plainly_overlap(doc, item):
     """The longest rule-abiding stretch by trying every alignment."""
     a, b = (re.findall(r"[^\W_]+", (t or "").lower()) for t in (doc, item))
     n = min(13, len(b))
-    return len(b) >= 7 and any(
-        10 * sum(x == y for x, y in zip(a[i : i + n], b[j : j + n], strict=False)) >= 8 * n
+    least = 8 if n >= 7 else 10
+    return n > 0 and any(
+        10 * sum(x == y for x, y in zip(a[i : i + n], b[j : j + n], strict=False)) >= least * n
         for i in range(len(a) - n + 1)
         for j in range(len(b) - n + 1)
     )
@@ -52,6 +54,24 @@ def test_overlaps_match_a_search_of_all_alignments(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_any_of_the_words_that_may_differ(spark):
+    rng = random.Random(8)
+    items = {n: prose(rng, n) for n in (*range(1, 14), 20)}
+    rows = []
+    for n, item in items.items():
+        size = min(n, 13)
+        for places in itertools.combinations(range(size), size // 5 if n >= 7 else 0):
+            copy = ["other" if i in places else word for i, word in enumerate(item[n - size :])]
+            rows.append((len(rows), " ".join(copy), str(n), size))
+            rows.append((len(rows), " ".join(["before", *copy, "after"]), str(n), size))
+    docs = spark.createDataFrame(rows, DOCS)
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.last_word) for r in decontamination.find_overlaps(docs, benchmark).collect()}
+    for i, _, item, size in rows:
+        first, last = found[i, int(item)]
+        assert first <= i % 2 and last >= i % 2 + size - 1
+
+
 def test_benchmark_in_several_parts(spark, monkeypatch):
     rng = random.Random(6)
     items = [" ".join(prose(rng, 20)) for _ in range(9)]

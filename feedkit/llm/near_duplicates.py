@@ -172,15 +172,25 @@ def _similar(table: pa.Table) -> pa.Table:
     return pa.table({"id": docs, "linked": docs[label], "n_links": n_links})
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """The documents, with rows of the same id and text reduced to one; rows without an id are all kept."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count()
+    repeated = cut_lineage(ids.where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(several.select(docs.columns))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
     ``n_links`` counts the other documents of similar text, ``class_id`` is the
     smallest id among all that are linked directly or through others.  Documents
-    without words, null texts among them, are similar to none.  Rows without an id
-    are left out.
+    without words, null texts among them, are similar to none.  Repeated rows count
+    as one document.  Rows without an id are left out.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = one_row_each(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
     signed = cut_lineage(_signatures(docs, prefix_length()))
     copies = cut_lineage(
         signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("tries").alias("tries"))
@@ -228,7 +238,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without those that are similar to one with a smaller id in their class."""
+    """The documents, with all their columns, without those that are similar to one with a smaller id in their class.
+
+    Of repeated rows one is kept.  Rows without an id are returned unchanged.
+    """
+    docs = one_row_each(docs)
     dropped = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

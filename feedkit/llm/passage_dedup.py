@@ -103,18 +103,20 @@ def _cut(block: pa.Table, confirmed: pa.Table) -> pa.Table:
         out.append((doc, len(words), int(removed.sum()), text))
     columns = zip(*out, strict=True) if out else ((), (), (), ())
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-    return pa.table(list(map(pa.array, columns, kinds)), ["doc_id", "n_words", "n_removed", "text"])
+    cut = pa.table(list(map(pa.array, columns, kinds)), ["doc_id", "n_words", "n_removed", "text"])
+    return cut.append_column("others", block["others"]) if "others" in block.column_names else cut
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *keep: str) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: each text without the passages of documents with a smaller id.
 
     A passage is 13 or more words in a row; words are runs of characters without
     ASCII white space.  Kept words keep the white space after them.  Null texts
     count as empty.  Rows that share an id never remove each other's text; rows
-    without an id are left out.
+    without an id are left out.  The columns to ``keep`` follow in a struct ``others``.
     """
-    blocks, n = repeats.in_blocks(docs)
+    others = docs.select("doc_id", "text", *([F.struct(*keep).alias("others")] if keep else []))
+    blocks, n = repeats.in_blocks(others, None, *others.columns[2:])
     texts = blocks.groupBy("block")
 
     def phrases(block: pa.Table, anchors: pa.Table) -> pa.Table:
@@ -129,15 +131,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = repeats.shared_anchors(blocks, lambda table: _read(table, n)[-1])
     sent = texts.cogroup(anchors.groupBy("block")).applyInArrow(phrases, repeats.PLACES)
     confirmed = sent.groupBy("shard").applyInArrow(_confirmed, repeats.FOUND)
-    return texts.cogroup(confirmed.groupBy("block")).applyInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, text string"
-    )
+    found = "doc_id long, n_words long, n_removed long, text string"
+    if keep:
+        found += f", others {others.schema['others'].dataType.simpleString()}"
+    return texts.cogroup(confirmed.groupBy("block")).applyInArrow(_cut, found)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, after removing repeated passages from ``text``."""
-    kept = remove_repeated_passages(docs).select("doc_id", "text")
-    return docs.drop("text").join(kept, "doc_id").select(docs.columns)
+    """The documents, with all their columns, after removing repeated passages from ``text``.
+
+    Rows without an id are returned unchanged.
+    """
+    # The other columns go along with the text, as an id may occur in several rows.
+    keep = [name for name in docs.columns if name not in ("doc_id", "text")]
+    cut = remove_repeated_passages(docs, *keep).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    columns = [F.col("others").getField(name).alias(name) if name in keep else F.col(name) for name in docs.columns]
+    return cut.select(columns).unionAll(docs.where("doc_id is null"))
 
 
 def _single_spaced(text: Column) -> Column:

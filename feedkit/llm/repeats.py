@@ -105,13 +105,13 @@ def unpacked(column: pa.ChunkedArray) -> list[tuple[np.ndarray, ...]]:
     return [pickle.loads(zstandard.decompress(value)) for value in column.to_pylist()]
 
 
-def in_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
-    """``doc_id, text, block`` with null texts as empty ones, and the number of blocks."""
+def in_blocks(docs: DataFrame, block_bytes: int | None = None, *keep: str) -> tuple[DataFrame, int]:
+    """``doc_id, text, block`` and the kept columns, with null texts as empty ones, and the number of blocks."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // (block_bytes or BLOCK_BYTES) + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
     text = F.coalesce("text", F.lit(""))
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text.alias("text"), block.alias("block")), blocks
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text.alias("text"), block.alias("block"), *keep), blocks
 
 
 def shared_anchors(blocks: DataFrame, runs: Callable[[pa.Table], Runs]) -> DataFrame:

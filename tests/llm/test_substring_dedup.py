@@ -76,6 +76,15 @@ def test_repeated_passages(docs):
         assert re.findall(r"[^\x20\x09-\x0D]+", r.text) == kept
 
 
+def test_every_row_keeps_its_columns(spark):
+    text = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, text, 3, "a"), (1, text, 4, "b"), (2, "new " + text, 5, None), (None, text, 6, "c"), (None, None, 7, "d")]
+    found = passage_dedup.without_repeated_passages(spark.createDataFrame(rows, ROWS))
+    assert found.columns == ["doc_id", "text", "block", "anchor"]
+    rows[2] = (2, "new ", 5, None)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_reports_over_the_documents(spark, data_root):
     tables = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}

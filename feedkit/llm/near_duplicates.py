@@ -1,9 +1,9 @@
-"""Documents whose five-word shingles have a Jaccard similarity of at least 0.8, found with an LSH forest.
+"""Documents whose five-word shingles have a Jaccard similarity of at least 0.8, found with MinHash bands.
 
-Every document has a MinHash signature per tree of the forest.  Sorted, the
-signatures of a tree form a prefix trie: documents that share a prefix are
-neighbours.  The prefix asked for is shortened until similar documents meet in
-some tree with the target recall.  What met is then compared exactly.
+Every document has a short MinHash signature per band, here called a tree.
+Documents that share the signature of a tree are neighbours.  All signatures have
+the same length, the longest at which similar documents meet in some tree with
+the target recall.  What met is then compared exactly.
 
 Copies with the same shingles are represented by one of them.  Similar texts are
 counted within tiles of documents, so no pair of documents is ever a row.

@@ -94,13 +94,11 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         seen = np.flatnonzero(counts.any(axis=0))
         yield pd.DataFrame({"bucket": seen, "others": counts[0][seen], "toxic": counts[1][seen]})
 
-    counted = sample.mapInPandas(holders, "bucket long, others long, toxic long")
-    counted = counted.groupBy("bucket").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).toPandas()
-    counted = counted.sort_values("bucket")
     totals = sample.agg(F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).first()
-    holding = counted[["others", "toxic"]].to_numpy(dtype=float)
-    best = np.sort(np.argsort(-_evidence(holding, np.array(totals, dtype=float)), kind="stable")[:KEPT])
-    kept, holding = counted["bucket"].to_numpy()[best], holding[best] + 1
+    counted = sample.mapInPandas(holders, "bucket long, others long, toxic long")
+    counted = counted.groupBy("bucket").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic"))
+    best = counted.orderBy(_evidence(*totals).desc(), "bucket").limit(KEPT).toPandas().sort_values("bucket")
+    kept, holding = best["bucket"].to_numpy(), best[["others", "toxic"]].to_numpy(dtype=float) + 1
     ratios = np.log(holding[:, 1] / holding[:, 1].sum()) - np.log(holding[:, 0] / holding[:, 0].sum())
 
     @pandas_udf("array<int>")
@@ -114,14 +112,16 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     return Model(base, kept, weights * ratios)
 
 
-def _evidence(holding: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic of each bucket: how far its holders' labels depart from all texts' labels."""
-    every = totals.sum()
-    result = np.zeros(len(holding))
-    for part in (holding, totals - holding):
-        expected = part.sum(axis=1, keepdims=True) * totals / max(every, 1)
-        result += (part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))).sum(axis=1)
-    return result
+def _evidence(n_others: int, n_toxic: int) -> Column:
+    """The G statistic of a bucket: how far the labels of texts with and without it depart from all texts' labels."""
+    total, holders = n_others + n_toxic, F.col("others") + F.col("toxic")
+    cells = [
+        (n, size, label)
+        for count, label in ((F.col("others"), n_others), (F.col("toxic"), n_toxic))
+        for n, size in ((count, holders), (label - count, total - holders))
+    ]
+    parts = [F.when(n > 0, n * F.log(n.cast("double") * total / (size.cast("double") * label))).otherwise(0.0) for n, size, label in cells]
+    return sum(parts[1:], parts[0])
 
 
 def fit(rows: list[np.ndarray], y: np.ndarray, values: np.ndarray, penalty: float = 1.0, steps: int = 12) -> tuple[float, np.ndarray]:

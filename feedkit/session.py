@@ -121,3 +121,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers ``n`` of the completely written folders ``<path>/<name>=<n>``, ascending.
+
+    Spark marks a folder as complete once all of its files are written, so one
+    left behind by a failed job is not listed.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(mark.getPath().getParent().getName().split("=")[1]) for mark in found or [])
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``; 0 if it doesn't exist."""
+    if not path_exists(spark, path):
+        return 0
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()

@@ -17,7 +17,7 @@ from feedkit.sources import files
 
 from .samples import FEED1, FEED2, MIXED, write_text
 
-PROJECT_TABLES = ("feed_lines", "issuer_records", "cust_state_lines", "chat_lines", "stopword_lines")
+PROJECT_TABLES = ("feed_lines", "issuer_records", "cust_state_lines", "chat_lines", "stopword_lines", "daily_feed_lines", "feed_files", "issuer_loads")
 
 
 @pytest.fixture(scope="session")

@@ -27,6 +27,9 @@ from feedkit.sources import load_table
 # Bytes of text per block.  Larger blocks ask for fewer words in all, and hold more of them in memory.
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# Words of more bytes are long: they are cut where no merge can cross.
+LONG = 64
+
 # The rank map is kept as an array of small maps, since Spark searches a map from end to end.
 _BUCKETS = 32_768
 
@@ -83,17 +86,47 @@ def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), start, step, lambda state: F.transform(state["parts"], rank))
 
 
+def cutter(ranks: dict[bytes, int]) -> Callable[[bytes], list[bytes]]:
+    """Cuts a long word at every place that no piece spans which the word holds there.
+
+    Merges only ever make such pieces, so none crosses a cut, and the parts can be
+    encoded on their own.  Short words stay whole.
+    """
+    begun: set[bytes] = set()  # all beginnings of pieces, made when the first long word comes
+
+    def cut(word: bytes) -> list[bytes]:
+        if len(word) <= LONG:
+            return [word]
+        if not begun:
+            begun.update(piece[:i] for piece in ranks for i in range(1, len(piece) + 1))
+        parts, start, reach = [], 0, 1
+        for i in range(len(word)):
+            if i == reach:
+                parts.append(word[start:i])
+                start, reach = i, i + 1
+            end = i + 2
+            while end <= len(word) and word[i:end] in begun:
+                if end > reach and word[i:end] in ranks:
+                    reach = end
+                end += 1
+        return [*parts, word[start:]]
+
+    return cut
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` for every document: its token ids as little-endian unsigned 32-bit integers.
 
     Null texts count as empty and have no ids.  Special strings are ordinary text.
-    Rows without a ``doc_id`` are left out.
+    Rows without a ``doc_id`` are left out.  ``with_decoded`` adds the column that
+    ``decode`` would, in the same pass.
     """
+    cut, joined = cutter(ranks), decoder(ranks)
     blocks, n = repeats.in_blocks(docs, BLOCK_BYTES)
     kind = np.uint16 if max(ranks.values(), default=0) < 2**16 else np.uint32
 
@@ -105,9 +138,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def asking(pieces: set[str]) -> dict[int, list[bytes]]:
         """The words that are no pieces themselves, by shard, always in the same order."""
         found: dict[int, list[bytes]] = {}
-        for word in sorted(word.encode("utf-8") for word in pieces):
-            if word not in ranks:
-                found.setdefault(zlib.crc32(word) % n, []).append(word)
+        words = {part for piece in pieces if (word := piece.encode("utf-8")) not in ranks for part in cut(word)}
+        for word in sorted(word for word in words if word not in ranks):
+            found.setdefault(zlib.crc32(word) % n, []).append(word)
         return found
 
     def words(table: pa.Table) -> pa.Table:
@@ -145,33 +178,49 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             docs.extend(numbers.tolist())
             split.extend(map(pre_tokens, part))
         pieces = set().union(*split)
-        known = {piece: rank.to_bytes(4, "little") for piece in pieces if (rank := ranks.get(piece.encode("utf-8"))) is not None}
-        asked = asking(pieces)
+        asked, found = asking(pieces), {}
         for shard, (sizes, ids) in zip(answered["shard"].to_pylist(), repeats.unpacked(answered["packed"]), strict=True):
             data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
             for word, start, end in zip(asked[shard], [0, *ends], ends, strict=False):
-                known[word.decode("utf-8")] = data[start:end]
+                found[word] = data[start:end]
+
+        def ids_of(word: bytes) -> bytes:
+            rank = ranks.get(word)
+            return found[word] if rank is None else rank.to_bytes(4, "little")
+
+        known = {}
+        for piece in pieces:
+            word = piece.encode("utf-8")
+            known[piece] = ids_of(word) if word in ranks else b"".join(map(ids_of, cut(word)))
         out = [b"".join(map(known.__getitem__, part)) for part in split]
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())})
+        columns = {"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())}
+        if with_decoded:
+            columns["decoded"] = pa.array(map(joined, out), pa.binary())
+        return pa.table(columns)
 
     texts = blocks.mapInArrow(compressed, "key int, packed binary").groupBy("key")
     asked = texts.applyInArrow(words, "shard int, block int, packed binary").groupBy("shard")
     encoded = asked.applyInArrow(distinct, "shard int, word binary").withColumn("ids", merged(F.col("word"), ranks))
     found = asked.cogroup(encoded.groupBy("shard")).applyInArrow(answers, "block int, shard int, packed binary")
-    return texts.cogroup(found.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary")
+    return texts.cogroup(found.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary" + ", decoded binary" * with_decoded)
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The rows of ``encoded`` with a binary column ``decoded``: the pieces of the column ``ids`` in a row."""
+def decoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """Joins the pieces of ids, given as little-endian unsigned 32-bit integers."""
     pieces = np.empty(max(ranks.values(), default=-1) + 1, dtype=object)
     pieces[list(ranks.values())] = list(ranks)
+    return lambda ids: b"".join(pieces[np.frombuffer(ids, dtype="<u4")])
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The rows of ``encoded`` with a binary column ``decoded``: the pieces of the column ``ids`` in a row."""
+    joined = decoder(ranks)
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(pieces[np.frombuffer(ids, dtype="<u4")]) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", pa.array(map(joined, batch.column("ids").to_pylist()), pa.binary()))
 
-    return encoded.mapInArrow(joined, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
+    return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -181,7 +230,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, with_decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -50,6 +51,15 @@ def test_odd_texts(spark, ranks, library, monkeypatch):
     assert bpe.encode(docs.limit(0), ranks).count() == 0
 
 
+def test_a_word_of_a_megabyte(spark, ranks, library):
+    """Made-up words of random letters; the short ones lie around the length from which words are cut."""
+    letters = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    texts = [letters, letters[:65], letters[:64]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe.encode(docs, ranks).collect():
+        assert np.frombuffer(row.ids, dtype="<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
+
+
 def test_report_over_the_documents(spark, data_root, library):
     tables = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}

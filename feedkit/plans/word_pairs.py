@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import broadcast_if_small, cut_lineage
 from ..sources.files import load_table
 from .chats import PARSED_CHATS_SQL, all_tokens, parsed_chats, remove_stopwords
 
@@ -37,8 +37,8 @@ def frequent_pairs(chats: DataFrame, stopwords: DataFrame, support: float = SUPP
     # Stored, so that every step below sees the same message numbers.
     numbered = chats.select(F.array_join(F.array_distinct(F.split("Chat", " ")), " ").alias("Chat"), F.monotonically_increasing_id().alias("message"))
     words = cut_lineage(remove_stopwords(all_tokens(numbered, ("message",)), stopwords).withColumnRenamed("chat_splits", "word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= least)
-    kept = words.join(counts, "word", "left_semi")
+    counts = cut_lineage(words.groupBy("word").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") >= least))
+    kept = words.join(broadcast_if_small(counts), "word", "left_semi")
     messages = cut_lineage(kept.groupBy("message").agg(F.sort_array(F.collect_list("word")).alias("words")))
 
     # Fewer than `least` messages are longer than `limit`, so every frequent pair is in a shorter one too.

@@ -25,10 +25,11 @@ from ..functions.parsing import parse_decimal
 from ..functions.text import clean_text, register_text_cleaner, url_protocol
 from ..operators import aggregate as agg
 from ..operators.joins import skew_safe_join
-from ..session import broadcast_if_small, run_folder
+from ..schemas import ISSUER_SCHEMA
+from ..session import broadcast_if_small, cut_lineage, run_folder
 from ..sources.catalog import register_views
-from ..sources.files import load_table
-from ..sources.sinks import write_jdbc, write_parquet
+from ..sources.files import load_table, read_typed_csv
+from ..sources.sinks import swap_jdbc, write_jdbc, write_parquet
 from .curation import DEFAULT_AS_OF, stage_issuers
 from .mixed import customers, states
 
@@ -127,6 +128,37 @@ def segment_rank(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return ranked
 
 
+def report_files(
+    spark: SparkSession,
+    feeds: list[str],
+    mixed_file: str,
+    out_dir: str,
+    as_of: dt.datetime | None = DEFAULT_AS_OF,
+    url: str | None = None,
+    table: str = REPORT_JDBC_TABLE,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The ranked segment report, from raw files to a database.
+
+    ``feeds`` are headed CSV files of issuer rows, or folders of them, and
+    ``mixed_file`` holds the customer and state records.  The enriched rows replace
+    ``out_dir/enriched`` as uncompressed Parquet, and the report is made from those.
+    With a ``url``, it also replaces the rows of ``table`` behind it, in one
+    transaction; ``properties`` hold the user and password.
+    """
+    lines = spark.read.text(mixed_file, lineSep="\n").select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    staged = stage_issuers(read_typed_csv(spark, feeds, ISSUER_SCHEMA), as_of)
+    write_parquet(enrich(staged, states(lines), customers(lines)), f"{out_dir}/enriched", compression="none")
+    ranked = rank_segments(segment_groups(spark.read.parquet(f"{out_dir}/enriched")))
+    if url:
+        ranked = cut_lineage(ranked)
+        swap_jdbc(ranked, url, table, properties)
+    return ranked
+
+
+_HISTORY_SCHEMA = "seq_num int, Avgage double, countage bigint, statedesc string, protocal string, profession string, load_date date"
+
+
 def add_load_report(history: str, load_date: dt.date, records: DataFrame, state_recs: DataFrame, customer_recs: DataFrame) -> None:
     """Store the ranked report of one load in the folder ``history``, replacing only that load's earlier report."""
     ranked = rank_segments(segment_groups(enrich(stage_issuers(records), state_recs, customer_recs)))
@@ -136,10 +168,10 @@ def add_load_report(history: str, load_date: dt.date, records: DataFrame, state_
 def segment_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked segment report of every load, by load date."""
     loads, lines = load_table(spark, tables_dir, "issuer_loads"), load_table(spark, tables_dir, "cust_state_lines")
-    history = f"{run_folder(spark, 'segment_rank_history')}/reports"
+    history = run_folder(spark, "segment_rank_history")
     for row in loads.select("load_date").distinct().orderBy("load_date").collect():  # one row per load
         add_load_report(history, row.load_date, loads.where(F.col("load_date") == row.load_date), states(lines), customers(lines))
-    return spark.read.parquet(history).select("load_date", "seq_num", "Avgage", "countage", *SEGMENT_KEYS)
+    return spark.read.schema(_HISTORY_SCHEMA).parquet(history).select("load_date", "seq_num", "Avgage", "countage", *SEGMENT_KEYS)
 
 
 def segment_rank_top3(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:

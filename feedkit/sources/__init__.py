@@ -16,6 +16,7 @@ from .sinks import (
     read_jdbc,
     read_json,
     replace_table,
+    swap_jdbc,
     write_delimited,
     write_jdbc,
     write_json,
@@ -40,6 +41,7 @@ __all__ = [
     "run_sql",
     "schema_report",
     "stream_lines",
+    "swap_jdbc",
     "write_delimited",
     "write_jdbc",
     "write_json",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.parsing import parse_date, parse_int
 from ..schemas import MIXED_CSV_SCHEMA
 
 
@@ -30,10 +31,15 @@ def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructT
     """CSV files with a header line each, bound to ``schema`` by position.
 
     Text that is no value of its column's type reads as NULL, and so do empty and
-    missing fields; surplus fields are ignored.  Dates are written year-month-day.
+    missing fields; surplus fields are ignored.  Integers are a sign and digits, dates
+    a real year-month-day with one or two digits for month and day.
     """
-    reader = spark.read.option("lineSep", "\n").option("dateFormat", "yyyy-M-d")
-    return reader.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE", escape='"')
+    # Fields are read as text and then parsed by the library's own rules, since the
+    # reader accepts dates such as 2019-009-5.
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    fields = spark.read.option("lineSep", "\n").csv(path, schema=text, header=True, sep=sep, mode="PERMISSIVE", escape='"')
+    parsers = {T.IntegerType(): parse_int, T.DateType(): parse_date}
+    return fields.select(*[parsers.get(f.dataType, lambda c, f=f: F.col(c).try_cast(f.dataType))(f.name).alias(f.name) for f in schema])
 
 
 def read_ragged_csv(spark: SparkSession, path: str, width: int = 5) -> DataFrame:

@@ -9,8 +9,8 @@ oldest first, its modification time being its arrival time):
   keywords replace the previous batch's outputs.  Counts never carry over.
 - ``start_running_keywords``: counts kept across batches in Spark's state
   store; every batch publishes the tokens whose totals changed.
-- ``start_hourly_keywords``: counts per one-hour arrival window, stored per batch
-  and added up when read, so that late files revise their hour.
+- ``start_hourly_keywords``: counts per one-hour arrival window, published once the
+  stream has moved past the hour, and again if a late file revises it.
 
 Progress lives in the checkpoint folder, so a restart neither skips nor
 repeats a file.  Outputs written per batch go to a folder named by the batch
@@ -246,36 +246,74 @@ def start_hourly_keywords(
     window: str = "1 hour",
     max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    """Count keywords per arrival window; windows are aligned to UTC midnight.
+    """Count keywords per arrival window, and publish each window once the stream has moved past it.
 
-    Every batch stores its own counts per window under ``out_dir/counts``, in a
-    folder that a replay overwrites.  Counts of one window add up over batches, so
-    a file that arrives after its hour still counts (see ``hourly_keyword_counts``).
+    Windows are aligned to UTC midnight.  Every batch stores its own counts per
+    window.  As soon as a batch holds a line of a later window, the counts of the
+    windows before it are added up and published.  A file that arrives late
+    publishes its window again, with its words.  A replayed batch replaces what it
+    stored and published, so nothing counts twice.
     """
     lines = stream_lines(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    start = F.window("arrived_at", window)["start"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        tokens = keyword_tokens(batch, stopwords, keep=("arrived_at",))
-        counts = tokens.groupBy(F.window("arrived_at", window)["start"].alias("window_start"), "chat_splits").agg(
-            F.count(F.lit(1)).alias("occurance")
-        )
-        counts.withColumnRenamed("chat_splits", "chatkeywords").write.mode("overwrite").parquet(
-            f"{out_dir}/counts/batch_id={batch_id}"
-        )
+        session, batch = batch.sparkSession, batch.persist()
+        try:
+            tokens = keyword_tokens(batch, stopwords, keep=("arrived_at",))
+            counts = tokens.groupBy(F.unix_seconds(start).alias("start"), F.col("chat_splits").alias("chatkeywords")).agg(
+                F.count(F.lit(1)).alias("occurance")
+            )
+            _replace_parts(counts.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/counts", "start", "batch_id")
+            # At most one window per file of the batch.
+            touched = {row[0] for row in batch.select(F.unix_seconds(start)).distinct().collect()}
+        finally:
+            batch.unpersist()
+        before = _latest_window(session, out_dir, batch_id - 1)
+        latest = max({*touched, before} - {None}, default=None)
+        closed = sorted(w for w in {*touched, before} - {None} if w < latest and path_exists(session, f"{out_dir}/counts/start={w}"))
+        if closed:
+            _replace_parts(_window_counts(session, out_dir, closed), f"{out_dir}/keywords", "start")
+        write_small_json(session, f"{out_dir}/latest/{batch_id}.json", {"start": latest})
 
     return _start(lines.writeStream.foreachBatch(count), checkpoint, trigger)
 
 
+def _replace_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Write ``df`` in folders by ``parts``, and replace only those that it has rows for."""
+    df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*parts).parquet(path)
+
+
+def _latest_window(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+    """The latest window that the stream had seen after a batch, in seconds."""
+    path = f"{out_dir}/latest/{batch_id}.json"
+    return spark.read.schema("start bigint").json(path).first()["start"] if path_exists(spark, path) else None
+
+
+def _window_counts(spark: SparkSession, out_dir: str, starts: list[int]) -> DataFrame:
+    """The counts of some windows, added up over batches."""
+    folders = [f"{out_dir}/counts/start={start}" for start in starts]
+    stored = spark.read.schema("chatkeywords string, occurance bigint, start bigint").option("basePath", f"{out_dir}/counts").parquet(*folders)
+    return stored.groupBy("start", "chatkeywords").agg(F.sum("occurance").alias("occurance"))
+
+
 def hourly_keyword_counts(spark: SparkSession, out_dir: str, min_count: int = 2, closed_only: bool = False) -> DataFrame:
     """Every window's tokens with at least ``min_count`` occurrences.
 
-    ``closed_only`` leaves out the latest window, which the stream has not moved past.
+    These are the published windows and, unless ``closed_only``, the counts so far of
+    the latest one, which the stream has not moved past.
     """
-    counts = spark.read.schema("window_start timestamp, chatkeywords string, occurance bigint").parquet(f"{out_dir}/counts")
-    totals = counts.groupBy("window_start", "chatkeywords").agg(F.sum("occurance").alias("occurance"))
-    if closed_only:
-        totals = totals.where(F.col("window_start") < counts.select(F.max("window_start")).scalar())
-    return totals.where(F.col("occurance") >= min_count)
+    totals = spark.createDataFrame([], "start bigint, chatkeywords string, occurance bigint")
+    if path_exists(spark, f"{out_dir}/keywords"):
+        published = spark.read.schema("chatkeywords string, occurance bigint, start bigint").parquet(f"{out_dir}/keywords")
+        totals = published.select(*totals.columns)
+    if not closed_only and path_exists(spark, f"{out_dir}/latest"):
+        latest = spark.read.schema("start bigint").json(f"{out_dir}/latest").agg(F.max("start")).first()[0]
+        if latest is not None and path_exists(spark, f"{out_dir}/counts/start={latest}"):
+            totals = totals.unionByName(_window_counts(spark, out_dir, [latest]))
+    return totals.where(F.col("occurance") >= min_count).select(
+        F.timestamp_seconds("start").alias("window_start"), "chatkeywords", "occurance"
+    )
 
 
 def preview_stream(stream: DataFrame, n: int = 10, trigger: dict | None = None) -> StreamingQuery:

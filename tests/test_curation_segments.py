@@ -9,9 +9,9 @@ import pytest
 from feedkit.plans import chats, curation, mixed, segments
 from feedkit.schemas import ISSUER_SCHEMA, RANKED_SCHEMA, STAGED_COLUMNS
 from feedkit.session import run_folder
-from feedkit.sources import sinks
+from feedkit.sources import read_typed_csv, sinks
 
-from .samples import MIXED
+from .samples import MIXED, write_text
 
 
 @pytest.fixture(scope="module")
@@ -225,3 +225,44 @@ def test_report_history_keeps_other_loads(spark, records, mixed_lines):
     assert {r.load_date for r in before} == {first, second} and len({r["count"] for r in before}) == 1
     segments.add_load_report(history, second, records.limit(0), *args)
     assert {r.load_date for r in spark.read.parquet(history).select("load_date").distinct().collect()} == {first}
+
+
+def test_typed_csv_takes_only_real_values(spark):
+    folder = run_folder(spark, "typed_csv").removeprefix("file:")
+    dates = {"2019-9-5": True, "2019-09-05": True, "2019-009-5": False, "19-9-5": False, "2019-02-30": False, " 2019-9-5": False, "": False}
+    ids = {"7": 7, "+7": 7, "-7": -7, " 7": None, "7.0": None, "2147483648": None, "": None}
+    rows = [f'{i},1,{d},AX,SRC1,"A, ""B""",url,1,Group,Yes,surplus' for i, d in zip(ids, dates, strict=True)]
+    write_text(folder, "in.csv", ["header", *rows, "8"])
+    found = read_typed_csv(spark, f"{folder}/in.csv", ISSUER_SCHEMA).collect()
+    assert [r.IssuerId for r in found] == [*ids.values(), 8]
+    assert [r.BusinessDate for r in found] == [*(dt.date(2019, 9, 5) if real else None for real in dates.values()), None]
+    assert {r.NetworkName for r in found[:-1]} == {'A, "B"'} and found[-1].NetworkURL is None
+
+
+def test_report_from_files_to_a_database(spark, landed, records, mixed_lines):
+    # A database inside this process, with an invented user and password.
+    url, login = "jdbc:derby:memory:feedkit_files;create=true", {"user": "reporter", "password": "invented"}
+    out = run_folder(spark, "report_files")
+
+    def report(**kwargs):
+        return segments.report_files(spark, [f"{landed}/feeds"], f"{landed}/custs_states.csv", out, url=url, properties=login, **kwargs)
+
+    expected = segments.rank_segments(
+        segments.segment_groups(segments.enrich(curation.stage_issuers(records), mixed.states(mixed_lines), mixed.customers(mixed_lines)))
+    )
+    want = sorted(map(tuple, expected.collect()), key=str)
+    assert want
+    for _ in range(2):  # the second report replaces the first
+        assert sorted(map(tuple, report().collect()), key=str) == want
+        assert sorted(map(tuple, sinks.read_jdbc(spark, url, segments.REPORT_JDBC_TABLE, login).collect()), key=str) == want
+    # Rows that the table can't take leave the old ones in place.
+    with pytest.raises(Exception, match="(?i)column"):
+        sinks.swap_jdbc(expected.drop("profession"), url, segments.REPORT_JDBC_TABLE, login)
+    assert sinks.read_jdbc(spark, url, segments.REPORT_JDBC_TABLE, login).count() == len(want)
+
+
+def test_rank_history_without_loads(spark, data_root):
+    folder = run_folder(spark, "no_loads")
+    for name in ("issuer_loads", "cust_state_lines"):
+        spark.read.parquet(f"{data_root}/odd/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert segments.segment_rank_history(spark, folder).count() == 0

@@ -107,6 +107,7 @@ def test_hourly_windows_follow_arrival_hours(spark):
     land(landing, "late.txt", ["5~z x~c"], 20)
     run(chat_stream.start_hourly_keywords(spark, landing, sw, out, ckpt, ONCE))
     assert hours() == [(6, "x", 3), (6, "y", 2), (6, "z", 2), (7, "x", 2), (8, "w", 2)]
+    assert hours(closed_only=True) == [(6, "x", 3), (6, "y", 2), (6, "z", 2), (7, "x", 2)]
 
 
 def test_feed_files_with_an_old_date_are_read_one_by_one(spark):

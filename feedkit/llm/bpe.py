@@ -27,6 +27,9 @@ from feedkit.sources import load_table
 # Bytes of text per block.  Larger blocks ask for fewer words in all, and hold more of them in memory.
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# How hard texts are compressed for their exchange: a fifth smaller than at level 1.
+TEXT_LEVEL = 5
+
 # Words of more bytes are long: they are cut where no merge can cross.
 LONG = 64
 
@@ -133,7 +136,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, block = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "text", "block"))
-            yield pa.RecordBatch.from_pydict(repeats.packed(block, ids, texts))
+            yield pa.RecordBatch.from_pydict(repeats.packed(block, ids, texts, level=TEXT_LEVEL))
 
     def asking(pieces: set[str]) -> dict[int, list[bytes]]:
         """The words that are no pieces themselves, by shard, always in the same order."""

@@ -87,16 +87,16 @@ def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def pressed(*columns: np.ndarray) -> bytes:
+def pressed(*columns: np.ndarray, level: int = 1) -> bytes:
     """Columns in one compressed value."""
-    return zstandard.compress(pickle.dumps(columns), 1)
+    return zstandard.compress(pickle.dumps(columns), level)
 
 
-def packed(key: np.ndarray, *columns: np.ndarray) -> dict[str, pa.Array]:
+def packed(key: np.ndarray, *columns: np.ndarray, level: int = 1) -> dict[str, pa.Array]:
     """One row per distinct ``key``, with the matching part of all columns in one compressed value."""
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    parts = [pressed(*(column[part] for column in columns)) for part in np.split(order, starts[1:])] if len(key) else []
+    parts = [pressed(*(column[part] for column in columns), level=level) for part in np.split(order, starts[1:])] if len(key) else []
     return {"key": pa.array(key[order[starts]], pa.int32()), "packed": pa.array(parts, pa.binary())}
 
 

@@ -26,6 +26,8 @@ DATE_FORMATS = {
     "ymd": (r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
     "dmy": (r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "d-M-yyyy"),
     "dmy_slash": (r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "d/M/yyyy"),
+    "mdy": (r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "M-d-yyyy"),
+    "mdy_slash": (r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 }
 
 
@@ -65,8 +67,9 @@ def parse_int(c: ColumnOrName) -> Column:
 def parse_date(c: ColumnOrName, formats: tuple[str, ...] = ("ymd",)) -> Column:
     """A real calendar date in the first of ``formats`` that fits; otherwise NULL.
 
-    Formats are keys of DATE_FORMATS: ``ymd`` (2019-9-5), ``dmy`` (05-09-2019)
-    and ``dmy_slash`` (5/9/2019); month and day take 1 or 2 digits, the year 4.
+    Formats are keys of DATE_FORMATS: ``ymd`` (2019-9-5), ``dmy`` (05-09-2019),
+    ``dmy_slash`` (5/9/2019), ``mdy`` (09-05-2019) and ``mdy_slash`` (9/5/2019);
+    month and day take 1 or 2 digits, the year 4.
     """
     c = _col(c)
     parsed = [F.when(c.rlike(DATE_FORMATS[f][0]), F.try_to_date(c, DATE_FORMATS[f][1])) for f in formats]

@@ -103,7 +103,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage is 13 words in a row, or a shorter item's whole text, of which at
     least 80 % agree position by position.  ``first_word`` and ``last_word`` are
     the zero-based ends of all such passages together.  Items under seven words must
-    be held unchanged.  Null and wordless texts are never matched.
+    be held unchanged.  Null and wordless texts are never matched.  Rows that share
+    a ``doc_id`` give one row per item, and so do all rows without one together.
     """
     words = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct()
     length = F.size("words")
@@ -118,8 +119,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that share no passage with the benchmark."""
-    return docs.join(find_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents, with all their columns, that share no passage with the benchmark.
+
+    Every row is judged by its own text, whatever its ``doc_id``, and repeated rows stay or go together.
+    """
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    found = find_overlaps(docs.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("digest")).distinct()
+    return docs.join(found, digest == F.col("digest"), "left_anti").select(docs.columns)
 
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def _windows(table: DataFrame, widths: set[int], *keep: str) -> DataFrame:
 def _held(docs: DataFrame, notices: DataFrame, size: int, widths: set[int]) -> DataFrame:
     """Verified notices, all with shingles of ``size`` words and windows of one of the ``widths``."""
     templates = notices.select("license", "width", shingle_hashes(F.col("words"), size).alias("shingles"))
-    texts = docs.select("doc_id", shingle_hashes(F.col("words"), size).alias("shingles"))
+    texts = docs.select("doc_id", "row_text", shingle_hashes(F.col("words"), size).alias("shingles"))
     # Windows of one shingle are the shingles themselves, whose shares add up to the containment.
     kept = templates.select("license", F.col("width").alias("full"), F.size(F.array_distinct("shingles")).alias("n"), "shingles")
     looked_up = (
@@ -88,9 +88,9 @@ def _held(docs: DataFrame, notices: DataFrame, size: int, widths: set[int]) -> D
         .select("license", "band", F.when(F.col("width") == 1, 1 / F.col("n")).otherwise(0.0).alias("share"), (F.col("width") == F.col("full")).alias("retrieved"))
         .distinct()
     )
-    found = _windows(texts, widths | {1}, "doc_id").select("doc_id", "band").join(F.broadcast(looked_up), "band").distinct()
+    found = _windows(texts, widths | {1}, "doc_id", "row_text").select("doc_id", "row_text", "band").join(F.broadcast(looked_up), "band").distinct()
     return (
-        found.groupBy("doc_id", "license")
+        found.groupBy("doc_id", "row_text", "license")
         .agg(F.round(F.sum("share"), 6).alias("containment"), F.max("retrieved").alias("retrieved"))
         .where(F.col("retrieved") & (F.col("containment") >= CONTAINMENT))
         .select("doc_id", "license", "containment")
@@ -103,7 +103,8 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataF
     ``containment`` is the share of the notice's distinct five-word shingles that
     the document holds; a notice under five words is one shingle.  ``notices`` is
     meant to be a list of some thousand short texts at most.  Notices and documents
-    without words never match.
+    without words never match.  Rows that share a ``doc_id``, or have none, are
+    searched one by one; of equal rows one is reported.
     """
     named = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
     length = F.size("words")
@@ -117,7 +118,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataF
     for size, width in templates.select("size", "width").distinct().collect():
         widths.setdefault(size, set()).add(width)
     # The words are a column of their own, so that they are not split again for every shingle.
-    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("row_text"), word_hashes(F.col("text")).alias("words"))
     found = [_held(texts, templates.where(F.col("size") == size), size, widths[size]) for size in sorted(widths)]
     return reduce(DataFrame.unionAll, found)
 

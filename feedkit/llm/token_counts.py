@@ -33,6 +33,11 @@ _SETTLED = regex.compile("[\\x00-\\u0557\\u2010-\\u2060\\u20ac\\u3041-\\u3096\\u
 # A partition adds up this many (document, tokens) pairs before it passes sums on.
 PENDING_PAIRS = 4_000_000
 
+# A pre-token that more than one in FREQUENT documents of a batch hold goes to up to SPREAD
+# tasks, each of which counts its tokens once.
+FREQUENT = 8
+SPREAD = 1024
+
 
 _find = regex.compile(PRE_TOKENS).findall
 _library = pre_tokenizers.ByteLevel(add_prefix_space=False)
@@ -84,7 +89,10 @@ def _postings(ids: np.ndarray, texts: list[str | None], split: Callable[[str], l
     spread[last] = times - 255 * (entries - 1)
     codes, at = np.repeat(codes, entries), np.repeat(at, entries)
     order = np.argsort(codes, kind="stable")
-    ends = np.concatenate([[0], np.bincount(codes, minlength=len(code)).cumsum()])
+    held = np.bincount(codes, minlength=len(code))
+    ends = np.concatenate([[0], held.cumsum()])
+    # A pre-token that many documents hold is spread over several tasks.
+    part = np.where(held * FREQUENT > len(ids), base % SPREAD, 0)
 
     return pa.RecordBatch.from_arrays(
         [
@@ -92,8 +100,9 @@ def _postings(ids: np.ndarray, texts: list[str | None], split: Callable[[str], l
             pa.array(np.full(len(code), base)),
             binaries(at[order].astype(f"<u{_width(span)}"), ends),
             binaries(spread[order], ends),
+            pa.array(part.astype(np.int32)),
         ],
-        ["piece", "base", "docs", "times"],
+        ["piece", "base", "docs", "times", "part"],
     )
 
 
@@ -161,8 +170,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             yield _sums(pending)
 
     sums = (
-        docs.mapInArrow(postings, "piece string, base long, docs binary, times binary")
-        .repartition("piece")
+        docs.mapInArrow(postings, "piece string, base long, docs binary, times binary, part int")
+        .repartition("piece", "part")
         .mapInArrow(products, "base long, docs binary, tokens binary")
         .groupBy("base")
         .applyInArrow(_totals, "doc_id long, n_tokens long")

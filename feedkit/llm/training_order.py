@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,24 @@ from pyspark.sql import functions as F
 
 from feedkit.llm.bpe import read_ranks
 from feedkit.llm.token_counts import PRE_TOKENS
-from feedkit.session import run_folder
+from feedkit.session import cut_lineage, run_folder
 from feedkit.sources import load_table
 
 LENGTH = 1024  # tokens in a sequence
 SHARD_SEQUENCES = 4096
 ROUNDS = 6
 
+SHARDS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "path": pa.string(),
+        "first_slot": pa.int64(),
+        "n_sequences": pa.int64(),
+        "stride": pa.int32(),
+        "doc_ids": pa.list_(pa.int64()),
+    }
+)
+
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -84,11 +96,17 @@ def _sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFra
 def training_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 1, length: int = LENGTH) -> DataFrame:
     """``slot, doc_id, tokens``: every sequence with its place in the training order, from 0 without gaps.
 
-    Null and empty texts give one sequence of end-of-text ids.  Ids are unsigned and
+    Null and empty texts give one sequence of end-of-text ids.  Repeated rows and rows
+    without a ``doc_id`` are documents like any other.  Ids are unsigned and
     little-endian, of two bytes if the vocabulary allows, else of four.  The
     sequences are stored in the shared checkpoint folder, so that their numbers
     hold even if an executor is lost.
     """
+    return _ordered(docs, ranks, key, length)[0]
+
+
+def _ordered(docs: DataFrame, ranks: dict[bytes, int], key: int = 1, length: int = LENGTH) -> tuple[DataFrame, int]:
+    """The sequences with their slots, and how many there are."""
     spark = docs.sparkSession
     folder = f"{run_folder(spark, 'sequences')}/stored"
     _sequences(docs, ranks, length).write.option("compression", "zstd").parquet(folder)
@@ -105,69 +123,59 @@ def training_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 1, lengt
                 [pa.array(slots), batch.column("doc_id"), batch.column("tokens")], ["slot", "doc_id", "tokens"]
             )
 
-    return stored.mapInArrow(placed, "slot long, doc_id long, tokens binary")
-
+    return stored.mapInArrow(placed, "slot long, doc_id long, tokens binary"), total
 
-def shards(ordered: DataFrame, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """``shard, first_slot, n_sequences, stride, doc_ids, records``: the sequences of ``training_order`` by ranges of slots.
 
-    ``records`` holds the sequences of a shard in order, ``stride`` bytes each;
-    ``doc_ids`` says which document each came from.
-    """
-
-    def joined(table: pa.Table) -> pa.Table:
-        table = table.sort_by("slot")
-        records = table["tokens"].to_pylist()
-        return pa.table(
-            {
-                "shard": table["shard"][:1],
-                "first_slot": table["slot"][:1],
-                "n_sequences": pa.array([len(records)], pa.int64()),
-                "stride": pa.array([len(records[0])], pa.int32()),
-                "doc_ids": pa.array([table["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "records": pa.array([b"".join(records)], pa.binary()),
-            }
-        )
-
-    return (
-        ordered.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-        .groupBy("shard")
-        .applyInArrow(
-            joined, "shard long, first_slot long, n_sequences long, stride int, doc_ids array<long>, records binary"
-        )
-    )
+def write_shards(ordered: DataFrame, total: int, folder: str, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Write the ``total`` sequences of ``training_order`` to ``shard-<number>.bin`` in a shared folder, ``shard_sequences`` to a file.
 
+    Returns ``shard, path, first_slot, n_sequences, stride, doc_ids``, a row per file:
+    the sequence of slot ``s`` lies at byte ``(s - first_slot) * stride``, and
+    ``doc_ids`` says which document each sequence came from.  Without sequences there
+    are no files.
 
-def write_shards(made: DataFrame, folder: str) -> DataFrame:
-    """Write each shard's records to ``shard-<number>.bin`` in a shared folder; returns ``shard, path, n_sequences``.
-
-    A file appears under its name only when complete, so a task that runs again
-    after a loss replaces it with the same bytes.
+    Every task writes a range of neighbouring shards, one sequence after the other.  A
+    file appears under its name only when complete, so a task that runs again after a
+    loss replaces it with the same bytes.
     """
+    spark = ordered.sparkSession
+    n_shards = -(-total // shard_sequences)
+    tasks = max(1, min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
+        files, root = pyarrow.fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
         files.create_dir(root)
-        for batch in batches:
-            paths = []
-            for shard, records in zip(batch.column("shard").to_pylist(), batch.column("records").to_pylist(), strict=True):
-                path = f"{root}/shard-{shard:08d}.bin"
-                draft = f"{path}.{TaskContext.get().taskAttemptId()}"
-                with files.open_output_stream(draft) as file:
-                    file.write(records)
-                files.move(draft, path)
-                paths.append(path)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), pa.array(paths, pa.string()), batch.column("n_sequences")], ["shard", "path", "n_sequences"]
-            )
-
-    return made.select("shard", "records", "n_sequences").mapInArrow(written, "shard long, path string, n_sequences long")
+        sequences = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
+        for shard, rows in groupby(sequences, key=lambda row: row[0] // shard_sequences):
+            name = f"shard-{shard:08d}.bin"
+            draft = f"{root}/.{name}.{TaskContext.get().taskAttemptId()}"
+            docs, stride = [], 0
+            with files.open_output_stream(draft) as file:
+                for _, doc, tokens in rows:
+                    file.write(tokens)
+                    docs.append(doc)
+                    stride = len(tokens)
+            files.move(draft, f"{root}/{name}")
+            row = {"shard": shard, "path": f"{folder}/{name}", "first_slot": shard * shard_sequences, "n_sequences": len(docs), "stride": stride, "doc_ids": docs}
+            yield pa.RecordBatch.from_pylist([row], SHARDS)
+
+    # Slots have no gaps, so the range of each task is known without sampling.
+    task = (F.floor(F.col("slot") / shard_sequences) * tasks / max(1, n_shards)).cast("int")
+    report = (
+        ordered.select("slot", "doc_id", "tokens")
+        .repartitionById(tasks, task)
+        .sortWithinPartitions("slot")
+        .mapInArrow(written, "shard long, path string, first_slot long, n_sequences long, stride int, doc_ids array<long>")
+    )
+    return cut_lineage(report)  # so that the files are written once, however often the report is read
 
 
 def training_shards(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as shards in training order, with the ranks of ``byte_bpe_50k.tiktoken``.
+    """Write all documents as shards in training order, with the ranks of ``byte_bpe_50k.tiktoken``; returns the files.
 
+    The files lie in a new folder under the shared checkpoint folder.
     ``tokenizer_dir`` is by default the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return shards(training_order(load_table(spark, tables_dir, "documents"), ranks))
+    ordered, total = _ordered(load_table(spark, tables_dir, "documents"), ranks)
+    return write_shards(ordered, total, run_folder(spark, "shards"))

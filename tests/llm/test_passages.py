@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -84,6 +85,19 @@ def test_benchmark_in_several_parts(spark, monkeypatch):
     assert decontamination.find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    rng = random.Random(9)
+    item, mit = prose(rng, 30), licenses.NOTICES["mit"].split()
+    leaked, clean = " ".join(["so", *item]), " ".join(prose(rng, 30))
+    halves = [" ".join(mit[: len(mit) // 2 + 2]), " ".join(mit[len(mit) // 2 - 2 :])]
+    rows = [(None, leaked), (None, clean), (None, clean), (5, leaked), (5, clean), (None, None), *((i, half) for i in (None, 6) for half in halves)]
+    docs = spark.createDataFrame([(i, t, "", 1) for i, t in rows], DOCS)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in decontamination.drop_contaminated(docs, benchmark).collect())
+    assert kept == Counter(row for row in rows if row[1] != leaked)
+    assert licenses.find_notices(docs).count() == 0
+
+
 def test_license_notices(spark):
     rng = random.Random(7)
     mit = licenses.NOTICES["mit"]

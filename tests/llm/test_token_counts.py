@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -62,3 +63,15 @@ def test_repeated_missing_and_no_rows(spark, definition):
     docs = spark.createDataFrame([(1, "a b"), (1, "c"), (None, "d")], "doc_id long, text string")
     assert token_counts.count_tokens(docs, definition).collect() == [(1, 4, 3)]
     assert token_counts.count_tokens(docs.limit(0), definition).count() == 0
+
+
+def test_frequent_pieces_are_spread(definition):
+    """Each batch sends its frequent pre-tokens to a task chosen by the batch."""
+    split = token_counts.splitter(Tokenizer.from_str(definition))
+    parts = set()
+    for start in (0, 1_000, 2_000):
+        made = token_counts._postings(np.arange(start, start + 100), ["the" + chr(97 + i // 10) + " the " + chr(97 + i % 10) + chr(97 + i // 10) for i in range(100)], split)
+        sent = dict(zip(made.column("piece").to_pylist(), made.column("part").to_pylist(), strict=True))
+        parts.add(sent.pop(" the"))
+        assert set(sent.values()) == {0}
+    assert len(parts) == 3

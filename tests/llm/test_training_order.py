@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,33 +24,56 @@ def test_permutation(n):
         assert slots.tolist() != training_order.permuted(np.arange(n), n, key=8).tolist()
 
 
-def test_shards_hold_every_document(spark):
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+@pytest.fixture(scope="module")
+def ranks():
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def sequences(ranks, text, length):
+    """The text's sequences by the tokenizer library."""
     library = tiktoken.Encoding("plain", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    ids = library.encode_ordinary(text or "")
+    ids += [len(ranks)] * (length - len(ids) % length)
+    return [np.array(ids[k : k + length], dtype="<u2").tobytes() for k in range(0, len(ids), length)]
+
+
+def read_from(files, slot):
+    """All sequences from a slot on, with their documents, as a trainer that resumes there reads them."""
+    for file in sorted(files, key=lambda f: f.first_slot):
+        if slot < file.first_slot + file.n_sequences:
+            skipped = max(0, slot - file.first_slot)
+            with open(file.path.removeprefix("file://").removeprefix("file:"), "rb") as shard:
+                shard.seek(skipped * file.stride)
+                for doc in file.doc_ids[skipped:]:
+                    yield doc, shard.read(file.stride)
+                assert not shard.read()
+
+
+def test_shards_hold_every_document(spark, ranks):
     texts = [None, "", "short", "exactly " * 8, "long text, " * 5000, "<|endoftext|>", "short"] + [f"text {i}" for i in range(90)]
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, slot int").repartition(5)
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(None, "no id", 0)] * 2, "doc_id long, text string, slot int").repartition(5)
     ordered = training_order.training_order(docs, ranks, length=8)
-    made = training_order.shards(ordered, shard_sequences=100)
-    folder = run_folder(spark, "shards")
-    files = training_order.write_shards(made, folder if "://" in folder else f"file://{folder.removeprefix('file:')}").collect()
-    rows = sorted(made.collect(), key=lambda r: r.shard)
-    assert [r.first_slot for r in rows] == [100 * i for i in range(len(rows))]
-    assert all(r.n_sequences == 100 for r in rows[:-1]) and {r.stride for r in rows} == {16}
-    for row, file in zip(rows, sorted(files, key=lambda r: r.shard), strict=True):
-        with open(file.path, "rb") as shard:
-            assert shard.read() == row.records
-
-    found: dict[int, list[int]] = {i: [] for i in range(len(texts))}
-    for row in rows:
-        for i, doc in enumerate(row.doc_ids):
-            found[doc].append(row.records[i * row.stride : (i + 1) * row.stride])
-    for i, text in enumerate(texts):
-        ids = library.encode_ordinary(text or "")
-        ids += [len(ranks)] * (8 - len(ids) % 8)
-        expected = [np.array(ids[k : k + 8], dtype="<u2").tobytes() for k in range(0, len(ids), 8)]
-        assert sorted(found[i]) == sorted(expected)
+    files = training_order.write_shards(ordered, ordered.count(), run_folder(spark, "shards"), shard_sequences=100).collect()
+    assert sorted(f.first_slot for f in files) == [100 * i for i in range(len(files))]
+    assert sum(f.n_sequences < 100 for f in files) <= 1 and {f.stride for f in files} == {16}
+    found = list(read_from(files, 0))
+    expected = [(i, made) for i, text in [*enumerate(texts), (None, "no id"), (None, "no id")] for made in sequences(ranks, text, 8)]
+    assert Counter(found) == Counter(expected)
+    by_slot = {r.slot: (r.doc_id, bytes(r.tokens)) for r in ordered.collect()}
+    assert found == [by_slot[slot] for slot in range(len(by_slot))]
+    assert list(read_from(files, 250)) == found[250:]
+
+
+def test_documents_table(spark, data_root, ranks):
+    tables = f"{data_root}/sf0.001"
+    files = training_order.training_shards(spark, tables).collect()
+    texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    expected = Counter((i, made) for i, text in texts for made in sequences(ranks, text, training_order.LENGTH))
+    found = list(read_from(files, 0))
+    assert Counter(found) == expected
+    assert list(read_from(files, len(found) // 2)) == found[len(found) // 2 :]
 
 
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert training_order.shards(training_order.training_order(docs, {b"a": 0})).count() == 0
+    assert training_order.write_shards(training_order.training_order(docs, {b"a": 0}), 0, run_folder(spark, "shards")).count() == 0

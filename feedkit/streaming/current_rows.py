@@ -86,7 +86,8 @@ def current_rows(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(folder).read(spark).select(*ISSUER_COLUMNS, "landed_at")
 
 
-CURRENT_ISSUER_ROWS_SQL = """
+# The rows of all deliveries, as text fields ``f`` and the typed first three.
+DELIVERED_ROWS_SQL = """
 WITH lines AS (SELECT * FROM feed_lines UNION ALL SELECT * FROM daily_feed_lines),
 hdr AS (SELECT file_name, arg_min(line, line_id) AS header FROM lines WHERE line_no = 1 GROUP BY file_name),
 split AS (
@@ -102,7 +103,9 @@ typed AS (
          WHEN regexp_full_match(f[3], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(f[3], '%d/%m/%Y') AS DATE) END AS BusinessDate
   FROM split
   WHERE CASE WHEN feed = 'feed1' THEN len(f) = 10 ELSE f[1] <> '' AND len(f) >= 10 END
-)
+)"""
+
+CURRENT_ISSUER_ROWS_SQL = DELIVERED_ROWS_SQL + """
 SELECT IssuerId, IssuerId2, BusinessDate, f[4] AS StateCode, f[5] AS SourceName, f[6] AS NetworkName, f[7] AS NetworkURL,
        f[8] AS custnum, f[9] AS MarketCoverage, f[10] AS DentalOnlyPlan, landed_at
 FROM typed LEFT JOIN feed_files USING (file_name)

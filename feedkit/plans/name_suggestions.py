@@ -4,6 +4,10 @@ Two names at most two edits apart become equal once up to two characters are del
 from each.  So every name is looked up by all that remains of it after such deletions,
 and only names that meet there are compared.  Those are at most four edits apart, which
 keeps the groups small however many names there are.
+
+A name has hundreds of such remainders.  They are far larger than the names they come
+from, so they carry a number instead of the name, are made by many tasks and are joined
+by shuffle.
 """
 
 from __future__ import annotations
@@ -30,18 +34,19 @@ def _without_one(text: Column) -> Column:
 
 
 def _lookups(names: DataFrame) -> DataFrame:
-    """``name, rows, key``, where names at most two edits apart share a key."""
+    """``id, rows, key`` for ``id, name, rows``, where names at most two edits apart share a key."""
     name, n = F.col("name"), F.length("name")
-    once = names.where(n <= LONG_NAME).select("name", "rows", F.explode(F.array_distinct(_without_one(name))).alias("left"))
-    twice = once.select("name", "rows", F.explode(_without_one(F.col("left"))).alias("left"))
-    short = twice.select("name", "rows", F.xxhash64("left").alias("key"))
+    once = names.where(n <= LONG_NAME).select("id", "rows", F.explode(F.array_distinct(_without_one(name))).alias("left"))
+    twice = once.select("id", "rows", F.explode(_without_one(F.col("left"))).alias("left"))
+    short = twice.select("id", "rows", F.xxhash64("left").alias("key"))
     # The other name's middle lies up to two characters away.
     cuts = F.explode(F.sequence((n / 2).cast("int") - EDITS, (n / 2).cast("int") + EDITS)).alias("cut")
-    halves = names.where(n >= LONG_NAME - 1).select("name", "rows", cuts)
+    halves = names.where(n >= LONG_NAME - 1).select("id", "name", "rows", cuts)
     first, second = F.substr(name, F.lit(1), F.col("cut")), F.substr(name, F.col("cut") + 1)
-    sided = halves.select("name", "rows", F.posexplode(F.array(first, second)).alias("side", "half"))
-    long = sided.select("name", "rows", "side", F.explode(_without_one(F.col("half"))).alias("left"))
-    return short.unionAll(long.select("name", "rows", F.xxhash64("left", "side").alias("key"))).distinct()
+    sided = halves.select("id", "rows", F.posexplode(F.array(first, second)).alias("side", "half"))
+    long = sided.select("id", "rows", "side", F.explode(_without_one(F.col("half"))).alias("left"))
+    # Brought together by key once, for removing repeats as well as for joining.
+    return short.unionAll(long.select("id", "rows", F.xxhash64("left", "side").alias("key"))).repartition("key").distinct()
 
 
 def suggest_names(names: DataFrame) -> DataFrame:
@@ -51,9 +56,14 @@ def suggest_names(names: DataFrame) -> DataFrame:
     among equally near ones the most frequent, then the first in code-point order.
     Case and spaces count.
     """
-    keys = cut_lineage(_lookups(names))
-    other = keys.select(F.col("name").alias("suggestion"), F.col("rows").alias("suggestion_rows"), "key")
-    met = keys.join(other, "key").where(F.col("suggestion_rows") > F.col("rows")).drop("key").distinct()
+    # Few bytes of names make much work, so they are dealt out by number, not by size.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = cut_lineage(names.select("name", "rows").repartition(tasks, "name").withColumn("id", F.monotonically_increasing_id()))
+    keys = _lookups(numbered)
+    other = keys.select(F.col("id").alias("other"), F.col("rows").alias("suggestion_rows"), "key")
+    pairs = keys.hint("merge").join(other, "key").where(F.col("suggestion_rows") > F.col("rows")).select("id", "other").distinct()
+    suggested = numbered.select(F.col("id").alias("other"), F.col("name").alias("suggestion"), F.col("rows").alias("suggestion_rows"))
+    met = pairs.join(numbered, "id").join(suggested, "other").drop("id", "other")
     near = met.withColumn("distance", F.levenshtein("name", "suggestion", EDITS)).where(F.col("distance") > 0)
     best = near.groupBy("name", "rows").agg(F.min(F.struct("distance", (-F.col("suggestion_rows")).alias("least"), "suggestion")).alias("best"))
     return best.select("name", "rows", "best.suggestion", "best.distance", (-F.col("best.least")).alias("suggestion_rows"))

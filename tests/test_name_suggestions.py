@@ -54,3 +54,9 @@ def test_network_names(spark, data_root):
     names = {r.name: r.rows for r in cleaned.collect() if r.name}
     found = network_name_suggestions(spark, tables).collect()
     assert {tuple(r) for r in found} == suggested_plainly(names)
+
+
+def test_lookups_are_joined_by_shuffle(spark, data_root):
+    found = network_name_suggestions(spark, f"{data_root}/sf0.001")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan

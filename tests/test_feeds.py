@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedkit.operators.aggregate import duplicate_summary
-from feedkit.plans import feeds
+from feedkit.operators.cleanse import number_lines
+from feedkit.plans import feeds, incremental
 from feedkit.plans.incremental import MergeTarget, merge_file, merge_files_incrementally
 from feedkit.schemas import FEED_HEADER, ISSUER_COLUMNS
 
@@ -126,6 +127,18 @@ def test_incremental_merge_takes_files_that_arrive_later(spark, golden):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_incremental_merge_judges_new_files_together(spark, golden, monkeypatch):
+    judged = []
+    judge = incremental.classify_feed_lines
+    monkeypatch.setattr(incremental, "classify_feed_lines", lambda *args: judged.append(1) or judge(*args))
+    target = MergeTarget(run_folder(spark, "test_merge_together"), table="merged_together")
+    merge_files_incrementally(spark, golden, target)
+    assert len(judged) == 1 and spark.read.parquet(target.ledger).count() == 2
+    rejects = feeds.rejected_lines(feeds.classify_feed_lines(golden))
+    stored = spark.read.parquet(target.quarantine).select(*rejects.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rejects.collect()))
+
+
 def test_incremental_merge_is_order_independent(spark, golden):
     a = MergeTarget(run_folder(spark, "test_merge_a"), table="order_a")
     b = MergeTarget(run_folder(spark, "test_merge_b"), table="order_b")

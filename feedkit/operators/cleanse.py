@@ -75,7 +75,7 @@ def first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, few_splits: bool = False) -> DataFrame:
     """Add ``line_no`` (1-based, per file) to lines read straight from text files.
 
     ``lines`` needs ``file_name``, ``block_start`` and ``_seq`` as for
@@ -83,6 +83,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     consecutively, so a line's number is the count of lines in the file's
     earlier splits plus its place in its own split.  Only the small table of
     splits (one row per split) is aggregated; the lines join it by split.
+    ``few_splits`` says that this table is small, as for the few files of a stream's
+    batch, which saves measuring it.
     """
     from pyspark.sql import Window
 
@@ -98,7 +100,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
     keyed = lines.withColumn("_split", F.concat_ws("#", "file_name", F.col("block_start").cast("string")))
-    joined = skew_safe_join(keyed, offsets.withColumnRenamed("_split", "_split_key"), "_split", "_split_key", "inner")
+    if few_splits:
+        joined = keyed.join(F.broadcast(offsets), "_split")
+    else:
+        joined = skew_safe_join(keyed, offsets.withColumnRenamed("_split", "_split_key"), "_split", "_split_key", "inner")
     line_no = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
     return joined.withColumn("line_no", line_no).drop("_split", "_first", "_before")
 

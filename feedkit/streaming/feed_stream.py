@@ -65,7 +65,7 @@ def feed_batch_function(out_dir: str, rules: dict[str, FeedRule] | None = None)
         # One header per file of the batch: at most maxFilesPerTrigger rows.
         numbered = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         try:
-            with_header = number_lines(numbered).join(F.broadcast(first_lines(numbered)), "file_name", "left")
+            with_header = number_lines(numbered, few_splits=True).join(F.broadcast(first_lines(numbered)), "file_name", "left")
             classified = classify_lines(with_header, rules).persist()
             accepted_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/merged/batch_id={batch_id}")
             rejected_lines(classified, keep=("file_name", "line_no", "feed", "line")).write.mode("overwrite").parquet(

@@ -246,3 +246,19 @@ def test_reject_trend_adds_up_to_the_rejects(spark, sf001):
     trend = feeds.feed_reject_trend(spark, sf001)
     assert trend.groupBy("feed", "arrival_day").agg((F.sum("rejected") > F.max("judged")).alias("over")).where("over").count() == 0
     assert trend.agg(F.sum("rejected")).first()[0] >= feeds.feed_rejects(spark, sf001).count()
+
+
+def test_lines_of_few_splits_are_numbered_without_a_job_of_their_own(spark, tmp_path):
+    from .samples import write_text
+
+    write_text(str(tmp_path), "f1.csv", FEED1)
+    columns = ["value AS line", "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "monotonically_increasing_id() AS _seq"]
+    lines = spark.read.text(str(tmp_path)).selectExpr(*columns)
+    context = spark.sparkContext
+    context.setJobGroup("numbering", "numbering")
+    try:
+        numbered = number_lines(lines, few_splits=True)
+        assert not context.statusTracker().getJobIdsForGroup("numbering")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, numbered.select("line_no", "line").collect())) == list(enumerate(FEED1, start=1))

@@ -70,7 +70,7 @@ def start_current_rows(
         lines = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         try:
             # One header per file of the batch: at most max_files_per_trigger rows.
-            headed = number_lines(lines).join(F.broadcast(first_lines(lines)), "file_name", "left")
+            headed = number_lines(lines, few_splits=True).join(F.broadcast(first_lines(lines)), "file_name", "left")
             named = headed.withColumn("file_name", F.url_decode(F.element_at(F.split("file_name", "/"), -1)))
             update_current_rows(named, landings(batch.sparkSession), folder, batch_id, rules or DEFAULT_FEED_RULES)
         finally:

@@ -69,18 +69,25 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_lines(
-    spark: SparkSession, directory: str, max_files_per_trigger: int | None = 1, max_file_age: str = MAX_FILE_AGE
+    spark: SparkSession,
+    directory: str,
+    max_files_per_trigger: int | None = 1,
+    max_file_age: str = MAX_FILE_AGE,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Lines of text files arriving in ``directory``, as a stream.
 
     Columns: ``file_name`` (the file's path), ``arrived_at`` (the file's
     modification time, when it landed) and ``line``.  Files are taken oldest
     first; with ``max_files_per_trigger=1`` every file is its own micro-batch.
+    ``max_bytes_per_trigger`` bounds micro-batches by size instead.
     Files present when the stream starts are read too, and so are files whose
     date is up to ``max_file_age`` older than the newest one's.
     """
     reader = spark.readStream.format("text").option("maxFileAge", max_file_age).option("lineSep", "\n")
-    if max_files_per_trigger:
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(directory).select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -1,7 +1,8 @@
 """Chat keyword streams over chat files arriving in a folder.
 
-Three jobs share one source (``stream_lines``; every file is one micro-batch,
-oldest first, its modification time being its arrival time):
+Three jobs share one source (``stream_lines``; files are taken oldest first, a
+file's modification time being its arrival time).  In the first two, every file is
+one micro-batch:
 
 - ``start_chat_keywords_stream``: the keyword job per micro-batch.  Each
   non-empty batch is parsed (unparsable lines quarantined), tokenised with
@@ -244,7 +245,7 @@ def start_hourly_keywords(
     checkpoint: str,
     trigger: dict | None = None,
     window: str = "1 hour",
-    max_files_per_trigger: int | None = 1,
+    max_bytes_per_trigger: int = 64 * 1024 * 1024,
 ) -> StreamingQuery:
     """Count keywords per arrival window, and publish each window once the stream has moved past it.
 
@@ -253,8 +254,11 @@ def start_hourly_keywords(
     windows before it are added up and published.  A file that arrives late
     publishes its window again, with its words.  A replayed batch replaces what it
     stored and published, so nothing counts twice.
+
+    A batch takes the files that have landed, up to ``max_bytes_per_trigger``, so the
+    number of batches grows with the size of the chats and not with their many small files.
     """
-    lines = stream_lines(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+    lines = stream_lines(spark, landing_dir, max_bytes_per_trigger=max_bytes_per_trigger)
     start = F.window("arrived_at", window)["start"]
 
     def count(batch: DataFrame, batch_id: int) -> None:

@@ -110,6 +110,17 @@ def test_hourly_windows_follow_arrival_hours(spark):
     assert hours(closed_only=True) == [(6, "x", 3), (6, "y", 2), (6, "z", 2), (7, "x", 2)]
 
 
+def test_small_chat_files_share_a_batch(spark):
+    root = scratch(spark, "test_hourly_small")
+    sw = spark.createDataFrame([("the",)], "stopword string")
+    for i in range(5):  # made-up chats
+        land(f"{root}/landing", f"{i}.txt", [f"{i}~x the y{i}~c"], 30 * i)
+    run(chat_stream.start_hourly_keywords(spark, f"{root}/landing", sw, f"{root}/out", f"{root}/ckpt", ONCE))
+    assert [name for name in os.listdir(f"{root}/out/latest") if name.endswith(".json") and name[0] != "."] == ["0.json"]
+    found = sorted((r["window_start"].hour, r["chatkeywords"], r["occurance"]) for r in chat_stream.hourly_keyword_counts(spark, f"{root}/out").collect())
+    assert found == [(6, "x", 2), (7, "x", 2)]
+
+
 def test_feed_files_with_an_old_date_are_read_one_by_one(spark):
     root = scratch(spark, "test_old_feed_file")
     out, ckpt = f"{root}/out", f"{root}/ckpt"

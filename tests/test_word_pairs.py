@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from feedkit.plans.word_pairs import frequent_pairs
+from feedkit.plans.word_pairs import frequent_pairs, possible_pairs
 
 
 def counted_plainly(texts, stopwords, support):
@@ -32,6 +32,19 @@ def test_pairs_equal_plain_counting(spark, short):
     stopwords = spark.createDataFrame([("the",), ("the",), ("w1",)], "stopword string")
     found = frequent_pairs(chats, stopwords, support=0.06, short=short).collect()
     assert {(r.word_a, r.word_b): (r.messages, r.lift) for r in found} == counted_plainly(texts, {"the", "w1"}, 0.06)
+    in_blocks = frequent_pairs(chats, stopwords, support=0.06, short=short, block=500).collect()
+    assert Counter(in_blocks) == Counter(found)
+
+
+def test_rare_pairs_stay_in_their_tasks(spark):
+    rng = random.Random(5)
+    texts = [sorted({0, 1, *rng.sample(range(2, 400), 10)}) for _ in range(4_000)]
+    formed = Counter(pair for words in texts for pair in combinations(words, 2))
+    messages = spark.createDataFrame([(words,) for words in texts], "words array<long>").repartition(4)
+    possible = {divmod(r.pair, 400): r.messages for r in possible_pairs(messages, 400, 400, formed.total()).collect()}
+    assert formed[0, 1] == 4_000 <= possible[0, 1]
+    assert {pair for pair, n in formed.items() if n >= 400} <= set(possible)
+    assert len(possible) < 10 < 50_000 < len(formed)
 
 
 def test_no_messages(spark):

@@ -87,6 +87,16 @@ def test_running_counts_survive_restart(spark):
     assert from_state == got
 
 
+def test_local_checkpoints_hold_one_file_per_batch(spark):
+    root = scratch(spark, "test_local_checkpoint")
+    sw = spark.createDataFrame([("the",)], "stopword string")
+    land(f"{root}/landing", "chat1.txt", BATCH1, 1)
+    land(f"{root}/landing", "chat2.txt", BATCH2, 2)
+    run(chat_stream.start_running_keywords(spark, f"{root}/landing", sw, f"{root}/out", f"{root}/ckpt", ONCE, state_partitions=2))
+    for log in ("offsets", "commits"):
+        assert sorted(name for name in os.listdir(f"{root}/ckpt/{log}") if name[0] != ".") == ["0", "1"]
+
+
 def test_hourly_windows_follow_arrival_hours(spark):
     root = scratch(spark, "test_hourly")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"

@@ -7,8 +7,11 @@ import subprocess
 import sys
 import tempfile
 import textwrap
+import threading
 
-from feedkit.session import broadcast_if_small, checkpoint_root, cut_lineage, path_exists, run_folder
+import pytest
+
+from feedkit.session import broadcast_if_small, checkpoint_root, cut_lineage, path_exists, run_folder, together
 
 
 def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
@@ -54,3 +57,15 @@ def test_a_local_session_without_a_checkpoint_setting_gets_its_own_folder():
     env = {**os.environ, "SPARK_CONF_DIR": conf_dir, "PYTHONPATH": repo + os.pathsep + os.environ.get("PYTHONPATH", "")}
     out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def test_actions_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=60)
+
+    def rows(n):
+        both.wait()  # breaks unless the other action runs, too
+        return spark.range(n).count()
+
+    assert together(spark, lambda: rows(3), lambda: rows(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 // 0, lambda: spark.range(1).count())

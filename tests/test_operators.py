@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from feedkit.operators import cleanse, layout
@@ -129,6 +132,26 @@ def test_header_join_without_broadcast_keeps_results(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("sep", ["~", "\t"])
+def test_one_delimited_file_is_read_in_parts(spark, sep):
+    from feedkit.session import run_folder
+    from feedkit.sources import read_delimited, write_delimited
+
+    # Texts made up to break a file into wrong lines or fields.
+    texts = ["a\nb", "c\r\nd", "\r", "\n", "\x10", "\x10n", "\x10d\n", '"\n"', '"', "\\n", "\\", " ", "", None, "~", "\t", "x" * 50]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "n int, a string, b string")
+    path = f"{run_folder(spark, 'one_file')}/csv"
+    write_delimited(df, path, sep=sep)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        back = read_delimited(spark, path, df.schema, sep=sep)
+        assert Counter(map(tuple, back.collect())) == Counter(rows)
+        assert sep == "\t" or back.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_parallel_delimited_write_round_trips(spark):
     from feedkit.session import run_folder
     from feedkit.sources import read_delimited, write_delimited

@@ -58,7 +58,12 @@ def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     Each step of the fold looks for the neighbours whose joint piece has the lowest
     rank and joins them wherever they meet, until no neighbours form a piece.
     """
-    known = _rank_map(ranks)
+    # Named once, since Spark keeps the texts of plans, with every literal, in the driver's memory.
+    return _with(_rank_map(ranks), lambda known: _merged(word, known))
+
+
+def _merged(word: Column, known: Column) -> Column:
+    """``merged`` with the rank map as a column."""
 
     def rank(key: Column) -> Column:
         return F.try_element_at(F.get(known, (F.crc32(key) % _BUCKETS).cast("int")), key)

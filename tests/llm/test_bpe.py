@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from feedkit.llm import bpe
 from feedkit.llm.token_counts import PRE_TOKENS
@@ -69,3 +70,12 @@ def test_report_over_the_documents(spark, data_root, library):
         ids = np.array(library.encode_ordinary(texts[r.doc_id]), dtype="<u4")
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_plan_names_the_ranks_once(spark, capsys):
+    ranks = {bytes([i]): i for i in range(256)} | {b"zq": 256}
+    words = spark.range(1).select(bpe.merged(F.to_binary(F.lit("azq"), F.lit("utf-8")), ranks).alias("ids"))
+    words.explain(extended=True)
+    analyzed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analyzed.count("7A71") == 1
+    assert words.first().ids == [97, 256]

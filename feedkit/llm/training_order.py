@@ -30,6 +30,9 @@ LENGTH = 1024  # tokens in a sequence
 SHARD_SEQUENCES = 4096
 ROUNDS = 6
 
+# Bytes of sequences that a task passes on at a time; all sequences of its input at once would fill the memory.
+PASSED_BYTES = 2 * 1024 * 1024
+
 SHARDS = pa.schema(
     {
         "shard": pa.int64(),
@@ -65,6 +68,23 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _cut(batch: pa.RecordBatch, encoding: tiktoken.Encoding, length: int, end: int) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """The sequences of a batch and the document of each, in portions of about ``PASSED_BYTES``."""
+    width = 2 if end < 2**16 else 4
+    docs, made = [], []
+    for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+        ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype(f"<u{width}")
+        data = np.append(ids, np.full(length - len(ids) % length, end, dtype=ids.dtype)).tobytes()
+        for i in range(0, len(data), length * width):
+            docs.append(doc.as_py())
+            made.append(data[i : i + length * width])
+            if len(made) * length * width >= PASSED_BYTES:
+                yield docs, made
+                docs, made = [], []
+    if made:
+        yield docs, made
+
+
 def _sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFrame:
     """``part, place, doc_id, tokens``: the sequences of each document, numbered within the part that made them.
 
@@ -72,19 +92,11 @@ def _sequences(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFra
     also fills its last sequence.
     """
     end = len(ranks)
-    width = 2 if end < 2**16 else 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
         part, place = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            docs, tokens = [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=()).astype(f"<u{width}")
-                data = np.append(ids, np.full(length - len(ids) % length, end, dtype=ids.dtype)).tobytes()
-                made = [data[i : i + length * width] for i in range(0, len(data), length * width)]
-                docs += [doc] * len(made)
-                tokens += made
+        for docs, tokens in (portion for batch in batches for portion in _cut(batch, encoding, length, end)):
             places = np.arange(place, place + len(docs))
             place += len(docs)
             columns = [pa.array(np.full(len(docs), part, dtype=np.int32)), pa.array(places), pa.array(docs, pa.int64())]

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -64,6 +65,17 @@ def test_shards_hold_every_document(spark, ranks):
     assert list(read_from(files, 250)) == found[250:]
 
 
+def test_sequences_are_passed_on_in_small_portions(ranks):
+    library = tiktoken.Encoding("plain", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    texts = ["a b " * 1_000_000, None, *["short"] * 3000]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    portions = list(training_order._cut(batch, library, 1024, len(ranks)))
+    assert max(sum(map(len, made)) for _, made in portions) <= training_order.PASSED_BYTES
+    found = [row for docs, made in portions for row in zip(docs, made, strict=True)]
+    expected = {text: sequences(ranks, text, 1024) for text in set(texts)}
+    assert found == [(i, made) for i, text in enumerate(texts) for made in expected[text]]
+
+
 def test_documents_table(spark, data_root, ranks):
     tables = f"{data_root}/sf0.001"
     files = training_order.training_shards(spark, tables).collect()

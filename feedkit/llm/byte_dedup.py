@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def sorted_suffixes(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndar
         return np.zeros(0, dtype=np.int64)
     # A suffix is smaller than its successor if the next different byte is larger; the end counts as smallest.
     change = np.flatnonzero(text[1:] != text[:-1])
-    next_change = np.searchsorted(change, np.arange(n))
+    next_change = np.append(0, np.cumsum(text[1:] != text[:-1]))
     rises = np.append(text[1:][change] > text[:-1][change], False)
     smaller = rises[next_change]
     needed = wanted.copy()
@@ -86,16 +87,27 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 def _read(table: pa.Table, shards: int) -> tuple[pa.Table, bytes, np.ndarray, repeats.Runs]:
     """A block in order of ``doc_id``, its bytes, the bytes per document, and its windows."""
     table = table.sort_by("doc_id")
-    texts = [text.encode("utf-8") for text in table["text"].to_pylist()]
-    data, sizes = b"".join(texts), np.array([len(text) for text in texts], dtype=np.int64)
+    data = b"".join(table["text"].cast(pa.binary()).to_pylist())
+    sizes = pc.binary_length(table["text"]).to_numpy().astype(np.int64)
     return table, data, sizes, WINDOWS.runs(np.frombuffer(data, dtype=np.uint8).astype(np.uint64), sizes, shards)
 
 
+def _marks(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """32 bits for each stretch of ``data``, made from its size and its first and last eight bytes.
+
+    Equal stretches have equal marks, which are much cheaper than a hash of all bytes.
+    """
+    eight = np.ndarray(max(0, len(data) - 7), dtype="<u8", buffer=data, strides=(1,))
+    ends = repeats.mixed(eight[start], eight[end - 8])
+    return (repeats.mixed(ends, (end - start).astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _owners(table: pa.Table) -> pa.Table:
     """For the windows of each fragment, the smallest document that holds them, where a later one does too."""
     block, fragments, low, high = repeats.read_places(table)
     sizes = np.array([len(x) for x in fragments])
-    text = np.frombuffer(b"".join(fragments), dtype=np.uint8)
+    data = b"".join(fragments)
+    text = np.frombuffer(data, dtype=np.uint8)
     row = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.arange(len(text)) + LENGTH <= np.repeat(sizes.cumsum(), sizes)
     order = sorted_suffixes(text, starts, LENGTH)
@@ -108,10 +120,12 @@ def _owners(table: pa.Table) -> pa.Table:
     first, last = at[new], at[np.append(new[1:], len(at)) - 1]
     useful = owner[first] < high[row[first]]
     first, last = first[useful], last[useful]
-    rows, begin = row[first], (sizes.cumsum() - sizes)[row[first]]
+    ends = sizes.cumsum()
+    rows, begin = row[first], (ends - sizes)[row[first]]
     keys = np.array([xxhash.xxh3_64_intdigest(x) for x in fragments], dtype=np.uint64)
+    marks = _marks(data, ends - sizes, ends)
     found = repeats.packed(
-        block[rows], keys[rows], (first - begin).astype(np.uint8), (last - begin).astype(np.uint8), owner[first]
+        block[rows], marks[rows], keys[rows], (first - begin).astype(np.uint8), (last - begin).astype(np.uint8), owner[first]
     )
     return pa.table({"block": found["key"], "packed": found["packed"]})
 
@@ -121,25 +135,31 @@ def _cut(table: pa.Table, owners: pa.Table, shards: int) -> pa.Table:
     table, data, sizes, runs = _read(table, shards)
     ids = table["doc_id"].to_pylist()
     copies: dict[int, list[tuple[int, int, int]]] = {}
-    for part in repeats.unpacked(owners["packed"]):
+    marks = [np.zeros(0, dtype=np.uint32)]
+    for marked, *part in repeats.unpacked(owners["packed"]):
+        marks.append(marked)
         for key, *copy in zip(*(column.tolist() for column in part), strict=True):
             copies.setdefault(key, []).append(copy)
     spans = []
     if copies:
-        for first, last, doc in zip(runs.first.tolist(), runs.last.tolist(), runs.doc.tolist(), strict=True):
+        likely = np.isin(_marks(data, runs.first, runs.last + LENGTH), np.concatenate(marks))
+        for first, last, doc in zip(*(x[likely].tolist() for x in (runs.first, runs.last, runs.doc)), strict=True):
             for a, b, owner in copies.get(xxhash.xxh3_64_intdigest(data[first : last + LENGTH]), ()):
                 if owner < ids[doc]:
                     spans.append((first + a, first + b + LENGTH))
     removed = repeats.covered(spans, len(data))
-    array = np.frombuffer(data, dtype=np.uint8)
-    out = []
-    for end, size in zip(sizes.cumsum().tolist(), sizes.tolist(), strict=True):
-        gone = removed[end - size : end]
-        edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-        out.append((size, edges.tolist(), array[end - size : end][~gone].tobytes()))
-    columns = (ids, *zip(*out, strict=True)) if out else ((), (), (), ())
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())
-    return pa.table(list(map(pa.array, columns, kinds)), ["doc_id", "n_bytes", "removed", "kept"])
+    ends = np.append(0, sizes.cumsum())
+    kept = repeats.binaries(np.frombuffer(data, dtype=np.uint8)[~removed], np.append(0, np.cumsum(~removed))[ends])
+    # A stretch also ends with its document.
+    inner = removed[1:] & removed[:-1]
+    inner[ends[(ends > 0) & (ends < len(data))] - 1] = False
+    begin = np.flatnonzero(removed & ~np.append(False, inner)[: len(data)])
+    end = np.flatnonzero(removed & ~np.append(inner, False)[: len(data)]) + 1
+    before = ends[np.searchsorted(ends, begin, side="right") - 1]
+    pairs = np.stack([begin - before, end - before], axis=1).ravel()
+    stretches = pa.ListArray.from_arrays(np.arange(0, len(pairs) + 1, 2, dtype=np.int32), pa.array(pairs, pa.int64()))
+    cuts = pa.ListArray.from_arrays(np.searchsorted(begin, ends).astype(np.int32), stretches)
+    return pa.table([pa.array(ids, pa.int64()), pa.array(sizes), cuts, kept], ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:

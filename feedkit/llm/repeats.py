@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Bytes of text in a block.  Every step holds one block, or as much of a shard, in memory.
 BLOCK_BYTES = 2 * 1024 * 1024
 
+# Values combined at a time by ``over``, few enough to stay in a processor's cache.
+PART = 16 * 1024
+
 _LOW = np.uint64(0xFFFFFFFF)
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
@@ -73,6 +76,8 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def over(values: np.ndarray, n: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """``combine`` over every ``n`` neighbours, built from halves that may overlap."""
+    if len(values) - n >= PART:
+        return np.concatenate([over(values[i : i + PART + n - 1], n, combine) for i in range(0, len(values) - n + 1, PART)])
     done = 1
     while done < n:
         step = min(done, n - done)

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -110,6 +112,34 @@ def test_other_columns_stay_and_empty_tables_work(spark, docs):
     assert {r.n_bytes for r in byte_dedup.remove_repeated_bytes(blank).collect()} == {0}
 
 
+def test_only_stretches_that_may_repeat_are_hashed(monkeypatch):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(300)
+    texts = {1: letters(40) + passage, 2: letters(20_000) + passage + letters(20_000), 3: "", 4: passage[100:] + passage}
+    blocks = [pa.table({"doc_id": [doc], "text": [text], "block": pa.array([doc], pa.int32())}) for doc, text in texts.items()]
+    sent = []
+    for block in blocks:
+        table, data, _, runs = byte_dedup._read(block, 1)
+        sent.append(repeats.places(table, runs, table["doc_id"].to_pylist(), lambda first, last, _, data=data: data[first : last + 50]))
+    owners = byte_dedup._owners(pa.concat_tables(sent))
+    hashed = []
+    whole = byte_dedup.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(byte_dedup.xxhash, "xxh3_64_intdigest", lambda data: hashed.append(data) or whole(data))
+    expected = covered_plainly({doc: text.encode() for doc, text in texts.items()}, 50)
+    for block, (doc, text) in zip(blocks, texts.items(), strict=True):
+        found = byte_dedup._cut(block, owners.filter(pc.equal(owners["block"], doc)), 1)
+        assert found["kept"].to_pylist() == [bytes(b for b, gone in zip(text.encode(), expected[doc], strict=True) if not gone)]
+    assert 0 < len(hashed) < 100
+
+
+def test_removed_stretches_end_with_their_document(spark):
+    text = "".join(random.Random(6).choices("abcdefgh ", k=80))
+    docs = spark.createDataFrame([(i, text) for i in range(4)] + [(9, "")], "doc_id long, text string")
+    rows = {r.doc_id: (r.removed, bytes(r.kept)) for r in byte_dedup.remove_repeated_bytes(docs).collect()}
+    assert rows == {0: ([], text.encode())} | {i: ([[0, 80]], b"") for i in (1, 2, 3)} | {9: ([], b"")}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 2, 255]), max_size=60), st.data())
 def test_suffix_order(values, data):

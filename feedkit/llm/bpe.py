@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -30,6 +31,10 @@ BLOCK_BYTES = 4 * 1024 * 1024
 # How hard texts are compressed for their exchange: a fifth smaller than at level 1.
 TEXT_LEVEL = 5
 
+# Words are sent in one value per shard; no UTF-8 text holds the byte between them.
+WORD_LEVEL = 3
+_GAP = b"\xff"
+
 # Words of more bytes are long: they are cut where no merge can cross.
 LONG = 64
 
@@ -157,15 +162,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
             for text in texts:
                 pieces.update(pre_tokens(text))
         asked = asking(pieces)
-        shards = np.repeat(np.array(list(asked), dtype=np.int64), [len(part) for part in asked.values()])
-        array = np.empty(len(shards), dtype=object)
-        array[:] = [word for part in asked.values() for word in part]
-        rows = repeats.packed(shards, array)
-        block = np.full(len(rows["key"]), table["key"][0].as_py(), dtype=np.int32)
-        return pa.table({"shard": rows["key"], "block": block, "packed": rows["packed"]})
+        packed = [zstandard.compress(_GAP.join(part), WORD_LEVEL) for part in asked.values()]
+        block = np.full(len(packed), table["key"][0].as_py(), dtype=np.int32)
+        return pa.table({"shard": pa.array(list(asked), pa.int32()), "block": block, "packed": pa.array(packed, pa.binary())})
+
+    def words_of(asked: pa.Table) -> Iterator[list[bytes]]:
+        return (zstandard.decompress(value).split(_GAP) for value in asked["packed"].to_pylist())
 
     def distinct(table: pa.Table) -> pa.Table:
-        found = list({word for (part,) in repeats.unpacked(table["packed"]) for word in part})
+        found = list(set().union(*words_of(table)))
         return pa.table({"shard": np.full(len(found), table["shard"][0].as_py(), dtype=np.int32), "word": found})
 
     def answers(asked: pa.Table, encoded: pa.Table) -> pa.Table:
@@ -173,11 +178,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
         places = {word: i for i, word in enumerate(encoded["word"].to_pylist())}
         ends, ids = ids.offsets.to_numpy(), ids.flatten().to_numpy().astype(kind)
         packed = []
-        for (part,) in repeats.unpacked(asked["packed"]):
+        for part in words_of(asked):
             at = np.fromiter(map(places.__getitem__, part), dtype=np.int64, count=len(part))
             sizes = ends[at + 1] - ends[at]
             steps = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-            packed.append(repeats.pressed(sizes.astype(np.uint32), ids[np.repeat(ends[at], sizes) + steps]))
+            packed.append(repeats.pressed(sizes.astype(np.min_scalar_type(sizes.max())), ids[np.repeat(ends[at], sizes) + steps], level=WORD_LEVEL))
         return pa.table({"block": asked["block"], "shard": asked["shard"], "packed": pa.array(packed, pa.binary())})
 
     def assembled(texts: pa.Table, answered: pa.Table) -> pa.Table:
@@ -188,7 +193,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
         pieces = set().union(*split)
         asked, found = asking(pieces), {}
         for shard, (sizes, ids) in zip(answered["shard"].to_pylist(), repeats.unpacked(answered["packed"]), strict=True):
-            data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+            data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes, dtype=np.int64)).tolist()
             for word, start, end in zip(asked[shard], [0, *ends], ends, strict=False):
                 found[word] = data[start:end]
 

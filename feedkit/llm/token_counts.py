@@ -9,6 +9,7 @@ frequencies in one partition, and the products are added up per document.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -28,7 +29,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 # Characters whose class is the same in every recent Unicode version.  Texts with
 # others are split by the tokenizer library itself, which is slower.
-_SETTLED = regex.compile("[\\x00-\\u0557\\u2010-\\u2060\\u20ac\\u3041-\\u3096\\u4e00-\\u9fef\\uac00-\\ud7a3]*")
+_SETTLED = (("\x00", "\u0557"), ("\u2010", "\u2060"), ("\u20ac", "\u20ac"), ("\u3041", "\u3096"), ("\u4e00", "\u9fef"), ("\uac00", "\ud7a3"))
 
 # A partition adds up this many (document, tokens) pairs before it passes sums on.
 PENDING_PAIRS = 4_000_000
@@ -39,13 +40,31 @@ FREQUENT = 8
 SPREAD = 1024
 
 
-_find = regex.compile(PRE_TOKENS).findall
+def _settled_pattern() -> str:
+    """``PRE_TOKENS`` for settled characters, with its classes spelled out as ranges.
+
+    Python's own matcher takes ranges but no classes, and is more than twice as fast.
+    """
+    settled = " ".join("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _SETTLED)
+
+    def ranges(kind: str) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{kind}+", settled))
+
+    letter, number, space = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    return (
+        rf" ?[{letter}]+| ?[{number}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letter}{number}]+"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+_is_settled = re.compile(f"[{''.join(f'{first}-{last}' for first, last in _SETTLED)}]*").fullmatch
+_find = re.compile(_settled_pattern()).findall
 _library = pre_tokenizers.ByteLevel(add_prefix_space=False)
 
 
 def pre_tokens(text: str) -> list[str]:
     """The parts of a text that a byte-level tokenizer encodes one by one."""
-    if _SETTLED.fullmatch(text):
+    if _is_settled(text):
         return _find(text)
     return [text[a:b] for _, (a, b) in _library.pre_tokenize_str(text)]
 

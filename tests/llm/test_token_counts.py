@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from feedkit.llm import token_counts
@@ -75,3 +77,10 @@ def test_frequent_pieces_are_spread(definition):
         parts.add(sent.pop(" the"))
         assert set(sent.values()) == {0}
     assert len(parts) == 3
+
+
+def test_every_settled_character_is_split_by_its_class():
+    settled = [chr(c) for first, last in token_counts._SETTLED for c in range(ord(first), ord(last) + 1)]
+    text = "".join(c + after for c in settled for after in (" ", "a", "'s", "1", "\n \t"))
+    assert re.findall(token_counts._settled_pattern(), text) == regex.findall(token_counts.PRE_TOKENS, text)
+    assert token_counts._is_settled(text) and not token_counts._is_settled(text + "\u0558")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,32 @@ def test_sequences_are_passed_on_in_small_portions(ranks):
     assert found == [(i, made) for i, text in enumerate(texts) for made in expected[text]]
 
 
+def test_ids_equal_the_library_around_spaces(ranks):
+    """Made-up mixes of letters, marks and all kinds of spaces."""
+    library = tiktoken.Encoding("plain", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    quick = training_order._encoding(ranks)
+    parts = ["a", "bc", "7", "'s", "'", "-", "é", "中", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "<|endoftext|>"]
+    mixes = random.Random(3)
+    texts = [None, "", " ", "  ", *("".join(mixes.choices(parts, k=mixes.randrange(1, 30))) for _ in range(5000))]
+    texts += [" ".join(mixes.choices(parts[:8], k=20)) for _ in range(500)]
+    expected = [library.encode_ordinary(text or "") for text in texts]
+    for text, ids in zip(texts, expected, strict=True):
+        assert training_order._ids(text, quick).tolist() == ids, repr(text)
+    for some in (slice(None), slice(1), slice(3, 4), slice(5, 9)):
+        counts = training_order._token_counts(pa.array(texts[some], pa.string()), quick, ranks)
+        assert counts.tolist() == [len(ids) for ids in expected[some]]
+
+
+def test_sequences_are_not_stored_beside_the_shards(spark, data_root, tmp_path, monkeypatch):
+    folders = []
+    monkeypatch.setattr(training_order, "run_folder", lambda _, name: folders.append(str(tmp_path / name)) or folders[-1])
+    files = training_order.training_shards(spark, f"{data_root}/sf0.001").collect()
+    assert [os.path.basename(folder) for folder in folders] == ["shards"]
+    stored = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(tmp_path) for name in names if name.endswith((".bin", ".parquet")))
+    assert stored == sum(f.n_sequences * f.stride for f in files)
+    assert spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) is None
+
+
 def test_documents_table(spark, data_root, ranks):
     tables = f"{data_root}/sf0.001"
     files = training_order.training_shards(spark, tables).collect()

@@ -13,16 +13,18 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from feedkit.llm import repeats
-from feedkit.llm.token_counts import pre_tokens
+from feedkit.llm.token_counts import distinct_pre_tokens, pre_tokens
 from feedkit.sources import load_table
 
 # Bytes of text per block.  Larger blocks ask for fewer words in all, and hold more of them in memory.
@@ -60,43 +62,49 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
 def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     """The ids of a binary ``word`` that is no piece itself.
 
-    Each step of the fold looks for the neighbours whose joint piece has the lowest
-    rank and joins them wherever they meet, until no neighbours form a piece.
+    Each step of the fold joins the neighbours whose joint piece has the lowest rank,
+    until no neighbours form a piece.
     """
     # Named once, since Spark keeps the texts of plans, with every literal, in the driver's memory.
-    return _with(_rank_map(ranks), lambda known: _merged(word, known))
+    return _with(_rank_map(ranks), lambda known: _with(F.hex(word), lambda digits: _merged(digits, known)))
 
 
-def _merged(word: Column, known: Column) -> Column:
-    """``merged`` with the rank map as a column."""
+def _merged(digits: Column, known: Column) -> Column:
+    """``merged`` for a word in hexadecimal, with the rank map as a column.
 
-    def rank(key: Column) -> Column:
-        return F.try_element_at(F.get(known, (F.crc32(key) % _BUCKETS).cast("int")), key)
+    Parts are given by where they start in ``digits``, and the ranks of all neighbours
+    are kept, since a step changes only the two beside it.
+    """
 
-    def lowest(parts: Column) -> Column:
-        """Position of the first neighbours with the lowest rank; null if none form a piece."""
-        pairs = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part, i: rank(F.concat(part, F.get(parts, i + 1))))
-        return _with(pairs, lambda found: F.array_position(found, F.array_min(found)).cast("int") - 1)
+    def rank(start: Column, end: Column) -> Column:
+        key = F.substring(digits, start, end - start)
+        return F.try_element_at(F.get(known, (F.crc32(key) % _BUCKETS).cast("int")), key)
 
-    def joined(parts: Column, at: Column) -> Column:
-        # "<61><62>" becomes "<6162>" everywhere; the brackets keep pairs from overlapping.
-        text = F.concat(F.lit("<"), F.array_join(parts, "><"), F.lit(">"))
-        left, right = F.get(parts, at), F.get(parts, at + 1)
-        pair = F.concat(F.lit("<"), left, F.lit("><"), right, F.lit(">"))
-        return F.split(F.btrim(F.replace(text, pair, F.concat(F.lit("<"), left, right, F.lit(">"))), F.lit("<>")), "><")
+    def joined(starts: Column, ranks: Column, at: Column) -> Column:
+        """The state after the part that starts at the ``at``-th place is joined to the one before."""
+        left = rank(F.get(starts, at - 3), F.get(starts, at))
+        right = rank(F.get(starts, at - 2), F.get(starts, at + 1))
+        # Flattened, since Spark's concat is slow for arrays in a fold.
+        kept = F.flatten(F.array(F.slice(starts, F.lit(1), at - 1), F.slice(starts, at + 1, F.size(starts))))
+        around = F.flatten(F.array(F.slice(ranks, F.lit(1), at - 2), F.array(left, right), F.slice(ranks, at + 2, F.size(starts))))
+        return F.struct(kept.alias("starts"), around.alias("ranks"))
 
     def step(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        merge = _with(
-            lowest(parts),
-            lambda at: F.struct(F.when(at.isNull(), parts).otherwise(joined(parts, at)).alias("parts"), at.isNull().alias("done")),
-        )
-        return F.when(state["done"], state).otherwise(merge)
+        ranks = state["ranks"]
+        # Null if no neighbours form a piece.
+        lowest = F.array_position(ranks, F.array_min(ranks)).cast("int")
+        return _with(lowest, lambda at: F.when(at.isNull(), state).otherwise(joined(state["starts"], ranks, at)))
 
-    digits, size = F.hex(word), F.octet_length(word)
-    single = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(digits, 2 * i + 1, F.lit(2)))
-    start = F.struct(single.alias("parts"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), size), start, step, lambda state: F.transform(state["parts"], rank))
+    def parts(state: Column) -> Column:
+        starts = state["starts"]
+        return F.transform(F.slice(starts, F.lit(1), F.size(starts) - 1), lambda start, i: rank(start, F.get(starts, i + 1)))
+
+    size = F.length(digits)
+    starts = F.sequence(F.lit(1), size + 1, F.lit(2))  # with the end of the word
+    # One for each start: null for the first and the last, which begin no part that has one before it.
+    ranks = F.transform(starts, lambda start: F.when((start > 1) & (start < size), rank(start - 2, start + 2)))
+    begin = F.struct(starts.alias("starts"), ranks.alias("ranks"))
+    return F.aggregate(F.sequence(F.lit(2), size, F.lit(2)), begin, step, parts)
 
 
 def cutter(ranks: dict[bytes, int]) -> Callable[[bytes], list[bytes]]:
@@ -132,6 +140,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _taken(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` in a row, each given by its start and size."""
+    return values[np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)]
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` for every document: its token ids as little-endian unsigned 32-bit integers.
 
@@ -142,29 +155,39 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
     cut, joined = cutter(ranks), decoder(ranks)
     blocks, n = repeats.in_blocks(docs, BLOCK_BYTES)
     kind = np.uint16 if max(ranks.values(), default=0) < 2**16 else np.uint32
+    vocabulary, vocabulary_ids = pa.array(list(ranks), pa.binary()), np.array(list(ranks.values()), dtype="<u4")
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, block = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "text", "block"))
             yield pa.RecordBatch.from_pydict(repeats.packed(block, ids, texts, level=TEXT_LEVEL))
 
-    def asking(pieces: set[str]) -> dict[int, list[bytes]]:
-        """The words that are no pieces themselves, by shard, always in the same order."""
-        found: dict[int, list[bytes]] = {}
-        words = {part for piece in pieces if (word := piece.encode("utf-8")) not in ranks for part in cut(word)}
-        for word in sorted(word for word in words if word not in ranks):
-            found.setdefault(zlib.crc32(word) % n, []).append(word)
-        return found
+    def split(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words of texts, the number of each occurrence's word, and where each text ends."""
+        parts = list(map(pre_tokens, texts))
+        found = pa.array(list(chain.from_iterable(parts)), pa.string()).dictionary_encode()
+        return found.dictionary.cast(pa.binary()), found.indices.to_numpy(), np.cumsum([0, *map(len, parts)])
+
+    def asking(words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The words that are no pieces themselves, always in the same order: their shards, where each shard begins, and the words."""
+        new = words.filter(pc.invert(pc.is_in(words, vocabulary)))
+        long = pc.greater(pc.binary_length(new), LONG)
+        parts = {part for word in new.filter(long).to_pylist() for part in cut(word)} - ranks.keys()
+        if parts:
+            new = pa.concat_arrays([new.filter(pc.invert(long)), pa.array(list(parts), pa.binary())]).unique()
+        new = new.take(pc.sort_indices(new))
+        shard = np.fromiter(map(zlib.crc32, new.to_numpy(zero_copy_only=False)), dtype=np.int64, count=len(new)) % n
+        order = np.argsort(shard, kind="stable")
+        shards, starts = np.unique(shard[order], return_index=True)
+        return shards, np.append(starts, len(new)), new.take(pa.array(order))
 
     def words(table: pa.Table) -> pa.Table:
-        pieces: set[str] = set()
-        for _, texts in repeats.unpacked(table["packed"]):
-            for text in texts:
-                pieces.update(pre_tokens(text))
-        asked = asking(pieces)
-        packed = [zstandard.compress(_GAP.join(part), WORD_LEVEL) for part in asked.values()]
+        texts = [text for _, part in repeats.unpacked(table["packed"]) for text in part]
+        shards, ends, asked = asking(pa.array(distinct_pre_tokens(texts), pa.string()).cast(pa.binary()))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), asked), _GAP)
+        packed = [zstandard.compress(part, WORD_LEVEL) for part in joined.to_pylist()]
         block = np.full(len(packed), table["key"][0].as_py(), dtype=np.int32)
-        return pa.table({"shard": pa.array(list(asked), pa.int32()), "block": block, "packed": pa.array(packed, pa.binary())})
+        return pa.table({"shard": pa.array(shards, pa.int32()), "block": block, "packed": pa.array(packed, pa.binary())})
 
     def words_of(asked: pa.Table) -> Iterator[list[bytes]]:
         return (zstandard.decompress(value).split(_GAP) for value in asked["packed"].to_pylist())
@@ -175,40 +198,42 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False)
 
     def answers(asked: pa.Table, encoded: pa.Table) -> pa.Table:
         ids = encoded["ids"].combine_chunks()
-        places = {word: i for i, word in enumerate(encoded["word"].to_pylist())}
+        places = {word: i for i, word in enumerate(encoded["word"].to_numpy())}
         ends, ids = ids.offsets.to_numpy(), ids.flatten().to_numpy().astype(kind)
         packed = []
         for part in words_of(asked):
             at = np.fromiter(map(places.__getitem__, part), dtype=np.int64, count=len(part))
             sizes = ends[at + 1] - ends[at]
-            steps = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-            packed.append(repeats.pressed(sizes.astype(np.min_scalar_type(sizes.max())), ids[np.repeat(ends[at], sizes) + steps], level=WORD_LEVEL))
+            packed.append(repeats.pressed(sizes.astype(np.min_scalar_type(sizes.max())), _taken(ids, ends[at], sizes), level=WORD_LEVEL))
         return pa.table({"block": asked["block"], "shard": asked["shard"], "packed": pa.array(packed, pa.binary())})
 
     def assembled(texts: pa.Table, answered: pa.Table) -> pa.Table:
-        docs, split = [], []
-        for numbers, part in repeats.unpacked(texts["packed"]):
-            docs.extend(numbers.tolist())
-            split.extend(map(pre_tokens, part))
-        pieces = set().union(*split)
-        asked, found = asking(pieces), {}
-        for shard, (sizes, ids) in zip(answered["shard"].to_pylist(), repeats.unpacked(answered["packed"]), strict=True):
-            data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes, dtype=np.int64)).tolist()
-            for word, start, end in zip(asked[shard], [0, *ends], ends, strict=False):
-                found[word] = data[start:end]
-
-        def ids_of(word: bytes) -> bytes:
-            rank = ranks.get(word)
-            return found[word] if rank is None else rank.to_bytes(4, "little")
-
-        known = {}
-        for piece in pieces:
-            word = piece.encode("utf-8")
-            known[piece] = ids_of(word) if word in ranks else b"".join(map(ids_of, cut(word)))
-        out = [b"".join(map(known.__getitem__, part)) for part in split]
-        columns = {"doc_id": pa.array(docs, pa.int64()), "ids": pa.array(out, pa.binary())}
+        blocks = repeats.unpacked(texts["packed"])
+        docs = [doc for numbers, _ in blocks for doc in numbers.tolist()]
+        words, places, ends = split([text for _, part in blocks for text in part])
+        shards, _, asked = asking(words)
+        answers = dict(zip(answered["shard"].to_pylist(), repeats.unpacked(answered["packed"]), strict=True))
+
+        # All ids in a row: those of the vocabulary, then the answers.
+        known = pa.concat_arrays([vocabulary, asked])
+        sizes = np.concatenate([np.ones(len(vocabulary), dtype=np.int64), *(answers[shard][0] for shard in shards.tolist())])
+        ids = np.concatenate([vocabulary_ids, *(answers[shard][1] for shard in shards.tolist())])
+        starts = np.cumsum(sizes) - sizes
+        at = pc.index_in(words, known)
+        whole = at.fill_null(0).to_numpy()
+        first, size, added, end = starts[whole], sizes[whole], [ids], len(ids)
+        for i in np.flatnonzero(at.is_null()):  # the ids of words that were cut follow at the end
+            parts = pc.index_in(pa.array(cut(words[i].as_py()), pa.binary()), known).to_numpy()
+            added.append(_taken(ids, starts[parts], sizes[parts]))
+            first[i], size[i] = end, len(added[-1])
+            end += len(added[-1])
+
+        size = size[places]
+        encoded = _taken(np.concatenate(added), first[places], size).astype("<u4")
+        out = repeats.binaries(encoded, np.append(0, np.cumsum(size))[ends])
+        columns = {"doc_id": pa.array(docs, pa.int64()), "ids": out}
         if with_decoded:
-            columns["decoded"] = pa.array(map(joined, out), pa.binary())
+            columns["decoded"] = pa.array(map(joined, out.to_pylist()), pa.binary())
         return pa.table(columns)
 
     texts = blocks.mapInArrow(compressed, "key int, packed binary").groupBy("key")

@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,36 @@ def pre_tokens(text: str) -> list[str]:
     return [text[a:b] for _, (a, b) in _library.pre_tokenize_str(text)]
 
 
+def _crowded_pattern() -> str:
+    """Finds texts with unsettled characters, or with a space beside another or at either end."""
+    settled = "".join(rf"\x{{{ord(first):x}}}-\x{{{ord(last):x}}}" for first, last in _SETTLED)
+    space = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    return f"[^{settled}]|^{space}|{space}$|{space} | {space}"
+
+
+_CROWDED = _crowded_pattern()
+
+
+def distinct_pre_tokens(texts: list[str]) -> set[str]:
+    """The ``pre_tokens`` of all texts, each once.
+
+    A single space begins a pre-token, so most texts can be cut there, and each distinct
+    part is split once.
+    """
+    array = pa.array(texts, pa.string())
+    crowded = pc.match_substring_regex(array, _CROWDED)
+    found = set().union(*map(pre_tokens, array.filter(crowded).to_pylist()))
+    parts = pc.split_pattern(array.filter(pc.invert(crowded)), " ")
+    flat, starts = parts.flatten(), parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
+    found.update(*map(pre_tokens, flat.take(pa.array(starts)).to_pylist()))  # no space before these
+    spaced = np.ones(len(flat), dtype=bool)
+    spaced[starts] = False
+    distinct = flat.filter(pa.array(spaced)).unique()
+    if len(distinct):
+        found.update(pre_tokens(f" {pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), ' ')[0]}"))
+    return found
+
+
 def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     """``pre_tokens``, but with the tokenizer's special strings as pre-tokens of their own."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -40,6 +41,15 @@ def counted_whole(definition, text):
     return len(Tokenizer.from_str(definition).encode(text or "", add_special_tokens=False).ids)
 
 
+def test_distinct_pre_tokens():
+    """Made-up mixes of letters, marks and all kinds of spaces."""
+    parts = ["a", "bc", "7", "'s", "'", "-", "é", "中", " ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\U00011de0"]
+    mixes = random.Random(1)
+    for _ in range(2000):
+        texts = ["".join(mixes.choices(parts, k=mixes.randrange(12))) for _ in range(mixes.randrange(4))]
+        assert token_counts.distinct_pre_tokens(texts) == {part for text in texts for part in token_counts.pre_tokens(text)}, texts
+
+
 def test_counts_equal_the_library(spark, definition):
     ids = [7 * i**8 for i in range(len(TEXTS))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in zip(ids, TEXTS, strict=True)], "doc_id long, text string, piece int")
